@@ -170,15 +170,17 @@ def with_labels(states: DataFrame, utterances: DataFrame, label_names: DataFrame
     return decoded.withColumn("labels_ok", F.col("category").isNotNull())
 
 
-def request_ledger(tables) -> DataFrame:
+def request_ledger(
+    call_log: DataFrame, utterances: DataFrame, label_names: DataFrame, runs: DataFrame
+) -> DataFrame:
     """Request states with labels and the run's retry budget, and a settled ``state``.
 
     state is ``result`` (answered or rejected, usable labels), ``error`` (final
     attempt failed), ``bad_label`` (answered or rejected, unusable labels), or, when
     every attempt was rate limited, ``pending`` (attempts left) or ``exhausted``.
     """
-    states = with_labels(request_states(tables.call_log), tables.utterances, tables.label_names)
-    ledger = join_lookup(states, tables.runs.select("run_id", "max_retries"), "run_id", "left")
+    states = with_labels(request_states(call_log), utterances, label_names)
+    ledger = join_lookup(states, runs.select("run_id", "max_retries"), "run_id", "left")
     final_outcome = F.col("final")["outcome"]
     state = (
         F.when(F.col("final").isNull(),

@@ -22,8 +22,12 @@ def _taxonomy(t: Tables) -> Taxonomy:
     return tax
 
 
+def ledger(t: Tables) -> DataFrame:
+    return calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs)
+
+
 def _results(t: Tables) -> DataFrame:
-    return calls.results_full(calls.request_ledger(t))
+    return calls.results_full(ledger(t))
 
 
 def _label_set_counts(t: Tables) -> DataFrame:
@@ -88,7 +92,7 @@ def ingest_call_log(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def failed_requests(spark: SparkSession, tables_root: str) -> DataFrame:
-    return calls.failed_requests(calls.request_ledger(Tables(spark, tables_root)))
+    return calls.failed_requests(ledger(Tables(spark, tables_root)))
 
 
 def resume_run(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -126,7 +130,7 @@ def approx_distinct_texts(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_stats(spark: SparkSession, tables_root: str) -> DataFrame:
-    return runs.run_stats(calls.request_ledger(Tables(spark, tables_root)))
+    return runs.run_stats(ledger(Tables(spark, tables_root)))
 
 
 # --- reports ------------------------------------------------------------------------
