@@ -112,14 +112,14 @@ def parse_attempts(call_log: DataFrame) -> DataFrame:
     return dedup_call_log(parsed_calls(call_log)).select(*ATTEMPT_COLUMNS)
 
 
-def request_states(call_log: DataFrame) -> DataFrame:
-    """One row per request with its attempt history and its final attempt.
+def request_aggregates() -> list:
+    """Aggregates that fold a request's distinct attempts into its state.
 
     The final attempt is the highest-numbered attempt that is not rate limited; its
     parsed fields sit in the ``final`` struct (null when every attempt was rate
     limited). ``last_*`` columns describe the highest-numbered attempt of any kind.
+    Every aggregate is also valid in a streaming aggregation.
     """
-    calls = parsed_calls(call_log)
     settled = F.col("outcome") != "rate_limited"
     final = F.struct(
         "attempt",
@@ -131,26 +131,36 @@ def request_states(call_log: DataFrame) -> DataFrame:
         "prompt_annotations",
         "completion_annotations",
     )
-    per_request = (
-        calls.repartition("run_id", "source_id")
+    return [
+        F.max("request_id").alias("request_id"),
+        F.count(F.lit(1)).cast("int").alias("attempts"),
+        F.max("attempt").alias("last_attempt"),
+        F.max_by("outcome", "attempt").alias("last_outcome"),
+        F.max_by("http_status", "attempt").alias("last_http_status"),
+        F.max_by(F.when(settled, final), F.when(settled, F.col("attempt"))).alias("final"),
+        F.count_if(F.col("status") == "rate_limited").alias("rate_limited_attempts"),
+        F.count_if(F.col("status") != "rate_limited").alias("other_attempts"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+        F.max("logged_at").alias("last_logged_at"),
+        F.sum("elapsed_s").alias("total_elapsed_s"),
+    ]
+
+
+def request_states(call_log: DataFrame) -> DataFrame:
+    """One row per request with its attempt history and its final attempt.
+
+    Attempts are hash-partitioned on the request key once; de-duplication and the
+    aggregation then both run inside that partitioning, so the log crosses one
+    shuffle, and only parsed fields (never raw bodies) cross it.
+    """
+    return (
+        parsed_calls(call_log)
+        .repartition("run_id", "source_id")
         .dropDuplicates(["run_id", "source_id", "attempt_id"])
         .groupBy("run_id", "source_id")
-        .agg(
-            F.max("request_id").alias("request_id"),
-            F.count(F.lit(1)).cast("int").alias("attempts"),
-            F.max("attempt").alias("last_attempt"),
-            F.max_by("outcome", "attempt").alias("last_outcome"),
-            F.max_by("http_status", "attempt").alias("last_http_status"),
-            F.max_by(F.when(settled, final), F.when(settled, F.col("attempt"))).alias("final"),
-            F.count_if(F.col("status") == "rate_limited").alias("rate_limited_attempts"),
-            F.count_if(F.col("status") != "rate_limited").alias("other_attempts"),
-            F.min("requested_at").alias("first_requested_at"),
-            F.max("requested_at").alias("last_requested_at"),
-            F.max("logged_at").alias("last_logged_at"),
-            F.sum("elapsed_s").alias("total_elapsed_s"),
-        )
+        .agg(*request_aggregates())
     )
-    return per_request
 
 
 def with_labels(states: DataFrame, utterances: DataFrame, label_names: DataFrame) -> DataFrame:
@@ -181,24 +191,34 @@ def request_ledger(
     """
     states = with_labels(request_states(call_log), utterances, label_names)
     ledger = join_lookup(states, runs.select("run_id", "max_retries"), "run_id", "left")
+    return ledger.withColumn("state", ledger_state())
+
+
+def ledger_state() -> Column:
+    """Settled state of a request from its final attempt, labels and retry budget."""
     final_outcome = F.col("final")["outcome"]
-    state = (
+    return (
         F.when(F.col("final").isNull(),
                F.when(F.col("attempts") <= F.col("max_retries"), F.lit("pending")).otherwise(F.lit("exhausted")))
         .when(final_outcome == "failed", F.lit("error"))
         .when(F.col("labels_ok"), F.lit("result"))
         .otherwise(F.lit("bad_label"))
     )
-    return ledger.withColumn("state", state)
 
 
 def results_full(ledger: DataFrame) -> DataFrame:
     """Result rows with the final attempt's annotations kept for re-scoring and hit logs."""
+    return result_columns(ledger.where(F.col("state") == "result")).drop("state")
+
+
+def result_columns(ledger: DataFrame) -> DataFrame:
+    """Result columns of every ledger row, with its ``state`` kept alongside."""
     final = F.col("final")
     completion_block = final["blocked_at"] == "completion"
     prompt_hit = F.when(completion_block, last_triggered(final["prompt_annotations"]))
     completion_hit = F.when(completion_block, last_triggered(final["completion_annotations"]))
-    return ledger.where(F.col("state") == "result").select(
+    return ledger.select(
+        "state",
         "run_id",
         "request_id",
         "source_id",
