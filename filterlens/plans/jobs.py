@@ -314,3 +314,35 @@ def union_runs(spark: SparkSession, tables_root: str) -> DataFrame:
         legacy.import_legacy_results(t.legacy_results),
         legacy.legacy_run_identity(t.legacy_results),
     )
+
+
+# --- models and uncertainty ------------------------------------------------------------
+
+
+def near_duplicate_texts(spark: SparkSession, tables_root: str) -> DataFrame:
+    return corpus.near_duplicate_texts(Tables(spark, tables_root).utterances)
+
+
+def block_rate_bootstrap(spark: SparkSession, tables_root: str) -> DataFrame:
+    from filterlens.operators import uncertainty
+
+    t = Tables(spark, tables_root)
+    return uncertainty.block_rate_bootstrap(_results(t), runs.latest_policy_runs(t.runs).join(
+        t.runs.select("run_id"), "run_id").select("run_id", "model", "model_version", "policy"))
+
+
+def block_predictor(spark: SparkSession, tables_root: str) -> DataFrame:
+    from filterlens.operators import modeling
+
+    t = Tables(spark, tables_root)
+    return modeling.block_predictor(_results(t), t.runs)
+
+
+def label_block_effects(spark: SparkSession, tables_root: str) -> DataFrame:
+    from filterlens.operators import modeling
+
+    t = Tables(spark, tables_root)
+    names = [name for _, name in _taxonomy(t).names]
+    # Run ids come from the runs lookup table, which is small.
+    run_ids = [r.run_id for r in t.runs.select("run_id").orderBy("run_id").collect()]
+    return modeling.label_block_effects(_results(t), names, run_ids)
