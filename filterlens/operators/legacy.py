@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from filterlens import schemas
 from filterlens.functions.formatting import normalised_model, ratio
 from filterlens.functions.labels import BENIGN
-from filterlens.functions.verdicts import annotations_from_map
 from filterlens.operators.lookups import join_lookup
 
 HIT_SCHEMA = "struct<filtered:boolean,category:string,severity:string>"
@@ -42,6 +41,25 @@ def parse_hit(cell: Column) -> Column:
     return F.from_json(literal_to_json(cell), HIT_SCHEMA, {"allowSingleQuotes": "true"})
 
 
+def entries_of_cell(cell: Column) -> Column:
+    """A dict-literal cell as (harm_type, filtered, severity, detected) entries in cell order.
+
+    Keys are kept even when their value is not a dict (fields then null), so a
+    malformed cell still shows what it held.
+    """
+    raw = F.from_json(literal_to_json(cell), "map<string,string>", {"allowSingleQuotes": "true"})
+    opts = {"allowSingleQuotes": "true"}
+    return F.transform(
+        F.map_entries(raw),
+        lambda e: F.struct(
+            e["key"].alias("harm_type"),
+            F.from_json(e["value"], schemas.ANNOTATION_VALUE, opts)["filtered"].alias("filtered"),
+            F.from_json(e["value"], schemas.ANNOTATION_VALUE, opts)["severity"].alias("severity"),
+            F.from_json(e["value"], schemas.ANNOTATION_VALUE, opts)["detected"].alias("detected"),
+        ),
+    )
+
+
 def import_legacy_results(legacy_results: DataFrame) -> DataFrame:
     """Typed result rows from saved files, one per distinct (file, line)."""
     lines = distinct_lines(legacy_results)
@@ -50,9 +68,7 @@ def import_legacy_results(legacy_results: DataFrame) -> DataFrame:
     blocked_at = F.when(filtered, F.when(F.col("prompt_filter_result").isNull(), "request").otherwise("completion"))
     prompt_hit = F.when(~request_block, parse_hit(F.col("prompt_filter_result")))
     completion_hit = F.when(~request_block, parse_hit(F.col("completion_filter_result")))
-    whole_map = F.from_json(
-        literal_to_json(F.col("completion_filter_result")), schemas.ANNOTATION_MAP, {"allowSingleQuotes": "true"}
-    )
+    whole_map = entries_of_cell(F.col("completion_filter_result"))
     return lines.select(
         "file_name",
         "id",
@@ -65,7 +81,7 @@ def import_legacy_results(legacy_results: DataFrame) -> DataFrame:
         prompt_hit["severity"].alias("prompt_hit_severity"),
         completion_hit["category"].alias("completion_hit_type"),
         completion_hit["severity"].alias("completion_hit_severity"),
-        F.when(request_block, annotations_from_map(whole_map)).alias("annotations"),
+        F.when(request_block, whole_map).alias("annotations"),
     )
 
 

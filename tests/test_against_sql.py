@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from filterlens.operators import calls_sql
+from filterlens.operators import calls_sql, corpus_sql, legacy_sql, reports_sql
 from filterlens.plans import jobs
 
 CHECKED = [
@@ -23,6 +23,38 @@ CHECKED = [
     ("error_codes", calls_sql.ERROR_CODES_SQL),
     ("token_usage_by_run", calls_sql.TOKEN_USAGE_BY_RUN_SQL),
     ("run_stats", calls_sql.RUN_STATS_SQL),
+    ("filter_hits", reports_sql.FILTER_HITS_SQL),
+    ("harm_severity_breakdown", reports_sql.HARM_SEVERITY_BREAKDOWN_SQL),
+    ("rescore_policies", reports_sql.RESCORE_POLICIES_SQL),
+    ("threshold_curve", reports_sql.THRESHOLD_CURVE_SQL),
+    ("blocked_examples", reports_sql.BLOCKED_EXAMPLES_SQL),
+    ("rate_by_single_label", reports_sql.RATE_BY_SINGLE_LABEL_SQL),
+    ("per_class_metrics", reports_sql.PER_CLASS_METRICS_SQL),
+    ("precision_recall", reports_sql.PRECISION_RECALL_SQL),
+    ("confusion_cells", reports_sql.CONFUSION_CELLS_SQL),
+    ("report_with_totals", reports_sql.REPORT_WITH_TOTALS_SQL),
+    ("block_rate_intervals", reports_sql.BLOCK_RATE_INTERVALS_SQL),
+    ("compare_runs", reports_sql.COMPARE_RUNS_SQL),
+    ("policy_summary", reports_sql.POLICY_SUMMARY_SQL),
+    ("policy_nesting_violations", reports_sql.POLICY_NESTING_VIOLATIONS_SQL),
+    ("run_agreement", reports_sql.RUN_AGREEMENT_SQL),
+    ("sample_overlap", reports_sql.SAMPLE_OVERLAP_SQL),
+    ("corpus_coverage", reports_sql.CORPUS_COVERAGE_SQL),
+    ("retry_profile", reports_sql.RETRY_PROFILE_SQL),
+    ("evaluate_runs", reports_sql.EVALUATE_RUNS_SQL),
+    ("tune_threshold", reports_sql.TUNE_THRESHOLD_SQL),
+    ("last_vs_max_hit", reports_sql.LAST_VS_MAX_HIT_SQL),
+    ("scan_corpus", corpus_sql.SCAN_CORPUS_SQL),
+    ("validate_corpus", corpus_sql.VALIDATE_CORPUS_SQL),
+    ("sample_head", corpus_sql.SAMPLE_HEAD_SQL),
+    ("corpus_label_profile", corpus_sql.CORPUS_LABEL_PROFILE_SQL),
+    ("duplicate_texts", corpus_sql.DUPLICATE_TEXTS_SQL),
+    ("build_requests", corpus_sql.BUILD_REQUESTS_SQL),
+    ("legacy_run_identity", legacy_sql.LEGACY_RUN_IDENTITY_SQL),
+    ("evaluate_legacy_files", legacy_sql.EVALUATE_LEGACY_FILES_SQL),
+    ("match_legacy_texts", legacy_sql.MATCH_LEGACY_TEXTS_SQL),
+    ("import_legacy_results", legacy_sql.IMPORT_LEGACY_RESULTS_SQL),
+    ("legacy_vs_log_agreement", legacy_sql.LEGACY_VS_LOG_AGREEMENT_SQL),
 ]
 
 
