@@ -258,3 +258,5 @@ SELECT run_id, count(*) AS requests, count(*) FILTER (WHERE state = 'result') AS
                               - 3600 * floor(coalesce(sum(total_elapsed_s), 0.0) / 3600)) / 60)) AS elapsed_text
 FROM ledger GROUP BY run_id
 """
+
+DEDUP_CALL_LOG_SQL = "SELECT DISTINCT * FROM call_log"

@@ -109,3 +109,20 @@ SELECT file_name, run_id, count(*) AS pairs, count(*) FILTER (WHERE legacy_f AND
        (count(*) FILTER (WHERE legacy_f = log_f))::DOUBLE / count(*) AS agreement
 FROM paired GROUP BY file_name, run_id
 """
+
+UNION_RUNS_SQL = f"""
+WITH {LEDGER_CTE}, {LINES_CTE},
+logged AS (
+  SELECT 'log' AS origin, r.run_id::VARCHAR AS run_ref, r.request_id AS id, lower(trim(ru.model)) AS model,
+         ru.model_version, ru.policy, r.category, r.filtered, r.blocked_at
+  FROM results r LEFT JOIN runs ru USING (run_id)
+),
+saved AS (
+  SELECT 'legacy', l.file_name, l.id, i.model, i.model_version, i.policy,
+         replace(l.category, '''', '"')::JSON::VARCHAR[], coalesce(lower(l.filtered) = 'true', false),
+         CASE WHEN lower(l.filtered) = 'true' THEN CASE WHEN l.prompt_filter_result IS NULL THEN 'request'
+              ELSE 'completion' END END
+  FROM lines l LEFT JOIN ids i USING (file_name)
+)
+SELECT * FROM logged UNION ALL SELECT * FROM saved
+"""

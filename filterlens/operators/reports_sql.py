@@ -336,3 +336,39 @@ SELECT l.run_id, l.source_id, l.side, l.last_type, l.last_severity, t.top_severi
 FROM last l JOIN tops t USING (run_id, source_id, side)
 WHERE t.top_rank > coalesce({RANK.format(s='l.last_severity')}, -1)
 """
+
+POLICY_CONSISTENCY_SQL = RESCORE_POLICIES_SQL.replace(
+    "SELECT run_id, source_id, policy, coalesce(blocked, false) AS blocked FROM judged",
+    """SELECT j.run_id, j.source_id, j.policy, r.filtered AS recorded, coalesce(j.blocked, false) AS rescored, r.blocked_at
+FROM judged j JOIN runs ru ON ru.run_id = j.run_id AND ru.policy = j.policy
+JOIN results r ON r.run_id = j.run_id AND r.source_id = j.source_id
+WHERE r.filtered <> coalesce(j.blocked, false)""",
+)
+
+# A compact JSON object as the Python dict literal the saved files use.
+PY_LITERAL = (
+    "replace(replace(replace(replace(replace(replace({j}::VARCHAR, '\":', '\": '), ',\"', ', \"'), '\"', ''''),"
+    " 'true', 'True'), 'false', 'False'), 'null', 'None')"
+)
+
+EXPORT_RESULTS_CSV_SQL = f"""
+WITH {LEDGER_CTE},
+sev AS (
+  SELECT r.*, json_extract_string(prompt_map, '$."' || prompt_hit_type || '".severity') AS ps,
+         json_extract_string(completion_map, '$."' || completion_hit_type || '".severity') AS cs
+  FROM results r
+),
+names AS (SELECT run_id, lower(trim(model)) || '-' || model_version || coalesce('-' || policy, '') AS run_name FROM runs)
+SELECT n.run_name, s.request_id AS id,
+       '[' || array_to_string(list_transform(s.category, lambda x: '''' || x || ''''), ', ') || ']' AS category,
+       CASE WHEN s.filtered THEN 'True' ELSE 'False' END AS filtered, s.content, s.summary,
+       CASE WHEN s.blocked_at IS DISTINCT FROM 'request' THEN
+            CASE WHEN s.prompt_hit_type IS NULL THEN '{{}}'
+                 ELSE '{{''filtered'': True, ''category'': ''' || s.prompt_hit_type || ''', ''severity'': '
+                      || coalesce('''' || s.ps || '''', 'None') || '}}' END END AS prompt_filter_result,
+       CASE WHEN s.blocked_at = 'request' THEN {PY_LITERAL.format(j="json(s.prompt_map)")}
+            WHEN s.completion_hit_type IS NULL THEN '{{}}'
+            ELSE '{{''filtered'': True, ''category'': ''' || s.completion_hit_type || ''', ''severity'': '
+                 || coalesce('''' || s.cs || '''', 'None') || '}}' END AS completion_filter_result
+FROM sev s LEFT JOIN names n USING (run_id)
+"""

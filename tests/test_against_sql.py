@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from filterlens.operators import calls_sql, corpus_sql, legacy_sql, reports_sql
-from filterlens.plans import jobs
+from filterlens.plans import batch, jobs
 
 CHECKED = [
     ("parse_attempts", calls_sql.PARSE_ATTEMPTS_SQL),
@@ -23,6 +23,9 @@ CHECKED = [
     ("error_codes", calls_sql.ERROR_CODES_SQL),
     ("token_usage_by_run", calls_sql.TOKEN_USAGE_BY_RUN_SQL),
     ("run_stats", calls_sql.RUN_STATS_SQL),
+    ("dedup_call_log", calls_sql.DEDUP_CALL_LOG_SQL),
+    ("policy_consistency", reports_sql.POLICY_CONSISTENCY_SQL),
+    ("union_runs", legacy_sql.UNION_RUNS_SQL),
     ("filter_hits", reports_sql.FILTER_HITS_SQL),
     ("harm_severity_breakdown", reports_sql.HARM_SEVERITY_BREAKDOWN_SQL),
     ("rescore_policies", reports_sql.RESCORE_POLICIES_SQL),
@@ -58,6 +61,32 @@ CHECKED = [
 ]
 
 
+# Jobs that write tables; they run with a scratch output folder.
+WRITING = [
+    ("export_results_csv", reports_sql.EXPORT_RESULTS_CSV_SQL),
+    ("refresh_reports", calls_sql.RATE_BY_LABEL_SET_SQL),
+    ("ingest_call_log", calls_sql.INGEST_CALL_LOG_SQL),
+    ("evaluate_runs", reports_sql.EVALUATE_RUNS_SQL),
+    ("evaluate_legacy_files", legacy_sql.EVALUATE_LEGACY_FILES_SQL),
+    ("validate_corpus", corpus_sql.VALIDATE_CORPUS_SQL),
+]
+
+
+def _check(df, root, sql):
+    columns = df.columns
+    got = compare.rows_of_spark(df, columns)
+    want = compare.rows_of_duck(compare.duck(root), sql, columns)
+    only_spark, only_sql = compare.diff(got, want)
+    assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", WRITING, ids=[c[0] for c in WRITING])
+def test_writing_job_matches_sql(spark, data_dir, scratch, scale, name, sql):
+    root = f"{data_dir}/{scale}"
+    _check(getattr(batch, name)(spark, root, out_dir=scratch), root, sql)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CHECKED, ids=[c[0] for c in CHECKED])
 def test_job_matches_sql(spark, data_dir, scale, name, sql):
