@@ -21,7 +21,7 @@ from filterlens.functions.verdicts import (
     policy_lookup,
     rank_or_lowest,
 )
-from filterlens.operators.lookups import is_small, join_lookup
+from filterlens.operators.lookups import bounded_rows, join_lookup
 
 # Threshold levels a curve or a tuning run tries, laxest first.
 LEVELS = ("low", "medium", "high")
@@ -74,9 +74,7 @@ def harm_severity_breakdown(results: DataFrame) -> DataFrame:
 
 def policy_thresholds_map(policy_thresholds: DataFrame) -> tuple[list[str], Column]:
     """All policy names and their literal threshold map; the table must be small."""
-    if not is_small(policy_thresholds, MAX_POLICY_ROWS):
-        raise ValueError("policy_thresholds is too large to inline as a literal map")
-    rows = policy_thresholds.select("policy", "harm_type", "min_severity").distinct().collect()
+    rows = bounded_rows(policy_thresholds.select("policy", "harm_type", "min_severity").distinct(), MAX_POLICY_ROWS)
     thresholds = [(r.policy, r.harm_type, r.min_severity) for r in rows]
     return sorted({t[0] for t in thresholds}), policy_lookup(thresholds)
 

@@ -47,11 +47,21 @@ def _compatible(stored: T.DataType, expected: T.DataType) -> bool:
     return False
 
 
+# Paths whose stored schema was already checked in this process.
+_CHECKED: set[str] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table under its fixed schema, failing on a missing column."""
+    """Read one input table under its fixed schema, failing on a missing column.
+
+    The footer check runs once per path and process; the read itself always uses
+    the explicit schema.
+    """
     expected = schemas.TABLES[name]
     path = table_path(root, name)
-    check_columns(spark.read.parquet(path).schema, expected, path)
+    if path not in _CHECKED:
+        check_columns(spark.read.parquet(path).schema, expected, path)
+        _CHECKED.add(path)
     return spark.read.schema(expected).parquet(path)
 
 
