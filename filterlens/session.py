@@ -36,6 +36,9 @@ def builder(app_name: str = "filterlens", master: str | None = None) -> SparkSes
 
     Adaptive execution coalesces small shuffles and splits skewed partitions; the
     session time zone is UTC so hours and timestamps mean the same everywhere.
+    Input splits are capped at 64 MB because the call log's compressed JSON bodies
+    grow several-fold once decoded, and the per-file open cost is 1 MB so that even
+    a small table is spread over every core instead of packed into a few tasks.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +48,8 @@ def builder(app_name: str = "filterlens", master: str | None = None) -> SparkSes
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.files.maxPartitionBytes", str(64 * 1024 * 1024))
+        .config("spark.sql.files.openCostInBytes", str(1024 * 1024))
         .config("spark.speculation", "false")
         .config("spark.ui.enabled", "false")
     )
