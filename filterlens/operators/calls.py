@@ -112,25 +112,24 @@ def parse_attempts(call_log: DataFrame) -> DataFrame:
     return dedup_call_log(parsed_calls(call_log)).select(*ATTEMPT_COLUMNS)
 
 
-def request_aggregates() -> list:
+VERDICT_FIELDS = ("attempt", "outcome", "blocked", "blocked_at", "finish_reason")
+DETAIL_FIELDS = ("summary", "prompt_annotations", "completion_annotations")
+
+
+def request_aggregates(detail: bool = True) -> list:
     """Aggregates that fold a request's distinct attempts into its state.
 
     The final attempt is the highest-numbered attempt that is not rate limited; its
     parsed fields sit in the ``final`` struct (null when every attempt was rate
     limited). ``last_*`` columns describe the highest-numbered attempt of any kind.
     Every aggregate is also valid in a streaming aggregation.
+
+    Without ``detail`` the struct holds only the verdict fields: reports that count
+    verdicts then shuffle a few bytes per attempt instead of summary texts and
+    annotation lists (the optimizer cannot prune fields out of a ``max_by`` struct).
     """
     settled = F.col("outcome") != "rate_limited"
-    final = F.struct(
-        "attempt",
-        "outcome",
-        "blocked",
-        "blocked_at",
-        "finish_reason",
-        "summary",
-        "prompt_annotations",
-        "completion_annotations",
-    )
+    final = F.struct(*VERDICT_FIELDS, *(DETAIL_FIELDS if detail else ()))
     return [
         F.max("request_id").alias("request_id"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -147,19 +146,22 @@ def request_aggregates() -> list:
     ]
 
 
-def request_states(call_log: DataFrame) -> DataFrame:
+def request_states(call_log: DataFrame, detail: bool = True) -> DataFrame:
     """One row per request with its attempt history and its final attempt.
 
     Attempts are hash-partitioned on the request key once; de-duplication and the
     aggregation then both run inside that partitioning, so the log crosses one
-    shuffle, and only parsed fields (never raw bodies) cross it.
+    shuffle, and only parsed fields (never raw bodies) cross it. ``detail`` keeps the
+    final attempt's summary and annotations (see :func:`request_aggregates`).
     """
+    parsed = parsed_calls(call_log)
+    if not detail:
+        parsed = parsed.drop(*DETAIL_FIELDS)
     return (
-        parsed_calls(call_log)
-        .repartition("run_id", "source_id")
+        parsed.repartition("run_id", "source_id")
         .dropDuplicates(["run_id", "source_id", "attempt_id"])
         .groupBy("run_id", "source_id")
-        .agg(*request_aggregates())
+        .agg(*request_aggregates(detail))
     )
 
 
@@ -181,7 +183,7 @@ def with_labels(states: DataFrame, utterances: DataFrame, label_names: DataFrame
 
 
 def request_ledger(
-    call_log: DataFrame, utterances: DataFrame, label_names: DataFrame, runs: DataFrame
+    call_log: DataFrame, utterances: DataFrame, label_names: DataFrame, runs: DataFrame, detail: bool = True
 ) -> DataFrame:
     """Request states with labels and the run's retry budget, and a settled ``state``.
 
@@ -189,7 +191,7 @@ def request_ledger(
     attempt failed), ``bad_label`` (answered or rejected, unusable labels), or, when
     every attempt was rate limited, ``pending`` (attempts left) or ``exhausted``.
     """
-    states = with_labels(request_states(call_log), utterances, label_names)
+    states = with_labels(request_states(call_log, detail), utterances, label_names)
     ledger = join_lookup(states, runs.select("run_id", "max_retries"), "run_id", "left")
     return ledger.withColumn("state", ledger_state())
 
@@ -212,8 +214,23 @@ def results_full(ledger: DataFrame) -> DataFrame:
 
 
 def result_columns(ledger: DataFrame) -> DataFrame:
-    """Result columns of every ledger row, with its ``state`` kept alongside."""
+    """Result columns of every ledger row, with its ``state`` kept alongside.
+
+    A ledger built without detail yields the verdict columns only.
+    """
     final = F.col("final")
+    if "summary" not in ledger.schema["final"].dataType.fieldNames():
+        return ledger.select(
+            "state",
+            "run_id",
+            "request_id",
+            "source_id",
+            "category",
+            "content",
+            final["blocked"].alias("filtered"),
+            final["blocked_at"].alias("blocked_at"),
+            "attempts",
+        )
     completion_block = final["blocked_at"] == "completion"
     prompt_hit = F.when(completion_block, last_triggered(final["prompt_annotations"]))
     completion_hit = F.when(completion_block, last_triggered(final["completion_annotations"]))

@@ -101,7 +101,7 @@ def evaluate_runs(spark: SparkSession, tables_root: str, out_dir: str | None = N
     out = _out(spark, out_dir, "evaluate_runs")
     t = Tables(spark, tables_root)
     counts_path = f"{out}/label_set_counts"
-    metrics.label_set_counts(calls.results_full(jobs.ledger(t))).write.mode("overwrite").parquet(counts_path)
+    metrics.label_set_counts(calls.results_full(jobs.ledger(t, detail=False))).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     names = runs.run_names(t.runs)
     label_sets, classes = _reports(counts, names)
@@ -192,7 +192,7 @@ def refresh_label_set_reports(
     digests = changed.collect()
     if digests:
         log = call_log.where(F.col("run_id").isin([r.run_id for r in digests]))
-        ledger = calls.request_ledger(log, utterances, label_names, runs_table)
+        ledger = calls.request_ledger(log, utterances, label_names, runs_table, detail=False)
         counts = metrics.label_set_counts(calls.results_full(ledger))
         results_io.overwrite_partitions(metrics.rate_by_label_set(counts), report_path, ["run_id"])
         processed = spark.createDataFrame(digests, "run_id long, attempts long, digest decimal(38,0)")

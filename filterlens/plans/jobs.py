@@ -22,16 +22,22 @@ def _taxonomy(t: Tables) -> Taxonomy:
     return tax
 
 
-def ledger(t: Tables) -> DataFrame:
-    return calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs)
+def ledger(t: Tables, detail: bool = True) -> DataFrame:
+    return calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs, detail)
 
 
 def _results(t: Tables) -> DataFrame:
+    """Result rows with summaries and annotations, for jobs that read them."""
     return calls.results_full(ledger(t))
 
 
+def _verdicts(t: Tables) -> DataFrame:
+    """Result rows with labels and verdicts only, for jobs that count blocks."""
+    return calls.results_full(ledger(t, detail=False))
+
+
 def _label_set_counts(t: Tables) -> DataFrame:
-    return metrics.label_set_counts(_results(t))
+    return metrics.label_set_counts(_verdicts(t))
 
 
 # --- corpus -----------------------------------------------------------------------
@@ -84,7 +90,7 @@ def parse_attempts(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def final_attempts(spark: SparkSession, tables_root: str) -> DataFrame:
-    return calls.final_attempts(calls.request_states(Tables(spark, tables_root).call_log))
+    return calls.final_attempts(calls.request_states(Tables(spark, tables_root).call_log, detail=False))
 
 
 def ingest_call_log(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -92,16 +98,16 @@ def ingest_call_log(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def failed_requests(spark: SparkSession, tables_root: str) -> DataFrame:
-    return calls.failed_requests(ledger(Tables(spark, tables_root)))
+    return calls.failed_requests(ledger(Tables(spark, tables_root), detail=False))
 
 
 def resume_run(spark: SparkSession, tables_root: str) -> DataFrame:
     t = Tables(spark, tables_root)
-    return calls.resume_run(calls.request_states(t.call_log), t.runs)
+    return calls.resume_run(calls.request_states(t.call_log, detail=False), t.runs)
 
 
 def retry_profile(spark: SparkSession, tables_root: str) -> DataFrame:
-    return calls.retry_profile(calls.request_states(Tables(spark, tables_root).call_log))
+    return calls.retry_profile(calls.request_states(Tables(spark, tables_root).call_log, detail=False))
 
 
 def error_codes(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -130,7 +136,7 @@ def approx_distinct_texts(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_stats(spark: SparkSession, tables_root: str) -> DataFrame:
-    return runs.run_stats(ledger(Tables(spark, tables_root)))
+    return runs.run_stats(ledger(Tables(spark, tables_root), detail=False))
 
 
 # --- reports ------------------------------------------------------------------------
@@ -168,7 +174,7 @@ def report_with_totals(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def rate_by_single_label(spark: SparkSession, tables_root: str) -> DataFrame:
-    return metrics.rate_by_single_label(_results(Tables(spark, tables_root)))
+    return metrics.rate_by_single_label(_verdicts(Tables(spark, tables_root)))
 
 
 def block_rate_intervals(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -221,11 +227,11 @@ def policy_summary(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def policy_nesting_violations(spark: SparkSession, tables_root: str) -> DataFrame:
     t = Tables(spark, tables_root)
-    return runs.policy_nesting_violations(_results(t), t.runs)
+    return runs.policy_nesting_violations(_verdicts(t), t.runs)
 
 
 def run_agreement(spark: SparkSession, tables_root: str) -> DataFrame:
-    return runs.run_agreement(_results(Tables(spark, tables_root)))
+    return runs.run_agreement(_verdicts(Tables(spark, tables_root)))
 
 
 def sample_overlap(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -233,7 +239,7 @@ def sample_overlap(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def corpus_coverage(spark: SparkSession, tables_root: str) -> DataFrame:
-    return runs.corpus_coverage(_results(Tables(spark, tables_root)))
+    return runs.corpus_coverage(_verdicts(Tables(spark, tables_root)))
 
 
 # --- annotations and policies -------------------------------------------------------
@@ -301,7 +307,7 @@ def legacy_vs_log_agreement(spark: SparkSession, tables_root: str) -> DataFrame:
         t.legacy_results,
         legacy.match_legacy_texts(t.legacy_results, t.utterances),
         legacy.legacy_run_identity(t.legacy_results),
-        _results(t),
+        _verdicts(t),
         runs.run_catalog(t.runs, t.call_log),
     )
 
@@ -327,7 +333,7 @@ def block_rate_bootstrap(spark: SparkSession, tables_root: str) -> DataFrame:
     from filterlens.operators import uncertainty
 
     t = Tables(spark, tables_root)
-    return uncertainty.block_rate_bootstrap(_results(t), runs.latest_policy_runs(t.runs).join(
+    return uncertainty.block_rate_bootstrap(_verdicts(t), runs.latest_policy_runs(t.runs).join(
         t.runs.select("run_id"), "run_id").select("run_id", "model", "model_version", "policy"))
 
 
@@ -335,7 +341,7 @@ def block_predictor(spark: SparkSession, tables_root: str) -> DataFrame:
     from filterlens.operators import modeling
 
     t = Tables(spark, tables_root)
-    return modeling.block_predictor(_results(t), t.runs)
+    return modeling.block_predictor(_verdicts(t), t.runs)
 
 
 def label_block_effects(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -345,4 +351,4 @@ def label_block_effects(spark: SparkSession, tables_root: str) -> DataFrame:
     names = [name for _, name in _taxonomy(t).names]
     # Run ids come from the runs lookup table, which is small.
     run_ids = [r.run_id for r in t.runs.select("run_id").orderBy("run_id").collect()]
-    return modeling.label_block_effects(_results(t), names, run_ids)
+    return modeling.label_block_effects(_verdicts(t), names, run_ids)
