@@ -69,9 +69,15 @@ def build_requests(
     temperature: float = 0.0,
     max_tokens: int = 256,
     presence_penalty: float = -2.0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Model requests for a sample: label names, prompt and decoding parameters."""
+    """Model requests for a sample: label names, prompt and decoding parameters.
+
+    ``keep`` names sample columns carried through unchanged, such as the run a
+    request belongs to.
+    """
     return sample.select(
+        *keep,
         "id",
         "source_id",
         taxonomy.decode(F.col("label")).alias("category"),

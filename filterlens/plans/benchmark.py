@@ -154,7 +154,7 @@ def retry_failed(
     retried = None
     log = call_log
     for round_no in range(max_rounds):
-        owed = calls.resume_run(calls.request_states(log), runs_table)
+        owed = calls.resume_run(calls.request_states(log, detail=False), runs_table)
         owed = owed.join(utterances.select("source_id", "text", "label"), "source_id")
         owed = owed.where(taxonomy.valid(F.col("label")) & F.col("text").isNotNull())
         owed_path = f"{out}/owed/round={round_no}"
@@ -162,15 +162,17 @@ def retry_failed(
         owed = spark.read.parquet(owed_path)
         if owed.limit(1).count() == 0:
             break
-        base = corpus.chat_messages(corpus.build_requests(owed.withColumnRenamed("request_id", "id"), taxonomy))
-        resume = owed.select(
-            "run_id", "source_id", F.col("next_attempt").alias("first_attempt"),
-            F.timestamp_micros(F.unix_micros("last_requested_at") + F.col("wait_s") * 1_000_000).alias("not_before"),
+        # One request per owed (run, utterance): an utterance may be owed in several runs,
+        # so the run and its resume point travel with each request.
+        resumable = owed.withColumnsRenamed({"request_id": "id", "next_attempt": "first_attempt"}).withColumn(
+            "not_before",
+            F.timestamp_micros(F.unix_micros("last_requested_at") + F.col("wait_s") * 1_000_000),
         )
-        configs = runs_table.select(*[c for c in CONFIG_COLUMNS if c not in ("temperature", "max_tokens", "presence_penalty")])
-        requests = join_lookup(
-            base.drop("temperature", "max_tokens", "presence_penalty").join(resume, "source_id"), configs, "run_id"
+        base = corpus.chat_messages(
+            corpus.build_requests(resumable, taxonomy, keep=("run_id", "first_attempt", "not_before"))
         )
+        configs = runs_table.select(*[c for c in CONFIG_COLUMNS if c not in ("temperature", "max_tokens", "presence_penalty")])
+        requests = join_lookup(base.drop("temperature", "max_tokens", "presence_penalty"), configs, "run_id")
         new = inference.score_requests(requests, factory, concurrency, pacing, clock)
         new.write.mode("overwrite").parquet(f"{out}/retries/round={round_no}")
         written = spark.read.parquet(f"{out}/retries/round={round_no}").select(*call_log.columns)
@@ -178,5 +180,5 @@ def retry_failed(
         keys = written.select("run_id", "source_id").distinct()
         retried = keys if retried is None else retried.unionByName(keys).distinct()
     if retried is None:
-        return calls.final_attempts(calls.request_states(call_log)).limit(0)
-    return calls.final_attempts(calls.request_states(log)).join(retried, ["run_id", "source_id"], "left_semi")
+        return calls.final_attempts(calls.request_states(call_log, detail=False)).limit(0)
+    return calls.final_attempts(calls.request_states(log, detail=False)).join(retried, ["run_id", "source_id"], "left_semi")
