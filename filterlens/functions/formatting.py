@@ -35,6 +35,25 @@ def wilson_bounds(successes: Column, trials: Column, z: float = 1.96) -> tuple[C
     return lower, upper
 
 
+# Coefficients of the Abramowitz and Stegun 7.1.26 approximation of erfc (error below 1.5e-7).
+ERFC_P = 0.3275911
+ERFC_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+
+
+def erfc(x: Column) -> Column:
+    """Complementary error function of a non-negative argument."""
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(ERFC_P) * x)
+    poly = F.lit(0.0)
+    for a in reversed(ERFC_A):
+        poly = (poly + F.lit(a)) * t
+    return poly * F.exp(-x * x)
+
+
+def chi_square_1df_p(statistic: Column) -> Column:
+    """Upper-tail probability of a chi-square statistic with one degree of freedom."""
+    return erfc(F.sqrt(statistic.cast("double") / F.lit(2.0)))
+
+
 def timespan_text(seconds: Column) -> Column:
     """``<h> hours <m> minutes <s> seconds.`` with whole hours and minutes written as ``1.0``."""
     s = seconds.cast("double")

@@ -238,6 +238,11 @@ def sample_overlap(spark: SparkSession, tables_root: str) -> DataFrame:
     return runs.sample_overlap(Tables(spark, tables_root).call_log)
 
 
+def paired_policy_differences(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return runs.paired_policy_differences(_verdicts(t), t.runs)
+
+
 def corpus_coverage(spark: SparkSession, tables_root: str) -> DataFrame:
     return runs.corpus_coverage(_verdicts(Tables(spark, tables_root)))
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 import compare
-from builders import TableSet, annotations, answered, rejected
+from builders import RATE_LIMITED, TableSet, annotations, answered, rejected
 from filterlens.functions.labels import Taxonomy
 from filterlens.operators import calls, corpus, metrics, ordinals
 from filterlens.plans import batch, jobs
@@ -150,3 +151,70 @@ def test_models_learn_a_label_that_decides_blocking(spark, scratch):
     assert quality.accuracy >= quality.majority_accuracy and quality.auc > 0.9
     effects = {r.class_name: r.log_odds for r in jobs.label_block_effects(spark, root).collect()}
     assert effects["Race"] > 2 and all(v < effects["Race"] for k, v in effects.items() if k != "Race")
+
+
+def _paired_by_brute_force(results, runs):
+    """Pair every two chosen runs of one model on each shared utterance, in pandas."""
+    merged = results.merge(results, on="source_id", suffixes=("_a", "_b"))
+    merged = merged[merged.run_id_a < merged.run_id_b]
+    merged = merged.merge(runs.add_suffix("_a"), on="run_id_a").merge(runs.add_suffix("_b"), on="run_id_b")
+    merged = merged[(merged.model_a == merged.model_b) & (merged.model_version_a == merged.model_version_b)]
+    out = {}
+    for (ra, rb), g in merged.groupby(["run_id_a", "run_id_b"]):
+        a, b = int((g.filtered_a & ~g.filtered_b).sum()), int((~g.filtered_a & g.filtered_b).sum())
+        both = int((g.filtered_a & g.filtered_b).sum())
+        stat = max(abs(a - b) - 1, 0) ** 2 / (a + b) if a + b else None
+        p = math.erfc(math.sqrt(stat / 2)) if stat is not None else None
+        out[(ra, rb)] = (len(g), both, a, b, (a - b) / len(g), stat, p)
+    return out
+
+
+def _paired_of_spark(df):
+    return {
+        (r.run_a, r.run_b): (r.shared, r.both_blocked, r.only_a, r.only_b, r.rate_diff, r.mcnemar_chi2, r.p_value)
+        for r in df.collect()
+    }
+
+
+def _assert_paired_equal(got, want):
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key][:4] == row[:4]
+        for g, w in zip(got[key][4:], row[4:]):
+            assert (g is None and w is None) or g == pytest.approx(w, abs=2e-7)
+
+
+def test_paired_policy_differences_on_hand_built_runs(spark, scratch):
+    ts = TableSet(spark, scratch)
+    ts.run(run_id=1, policy="low").run(run_id=2, policy="high").run(run_id=3, model="other", policy="low")
+    blocked = answered(finish="content_filter")
+    verdicts = {1: [True, True, True, False, False, True], 2: [True, False, False, False, False, None],
+                3: [True, True, True, True, True, True]}
+    for source_id in range(1, 7):
+        ts.utterance(source_id, [8] if source_id % 2 else [3])
+        for run_id, row in verdicts.items():
+            v = row[source_id - 1]
+            if v is None:
+                ts.call(source_id, "rate_limited", RATE_LIMITED, run_id=run_id)
+            else:
+                ts.call(source_id, "ok", blocked if v else answered(), run_id=run_id)
+    got = _paired_of_spark(jobs.paired_policy_differences(spark, ts.write()))
+    # Utterance 6 is unanswered in run 2, so five utterances are shared; run 3 is another model.
+    stat = (abs(2 - 0) - 1) ** 2 / 2
+    assert got.keys() == {(1, 2)}
+    assert got[(1, 2)][:5] == (5, 1, 2, 0, pytest.approx(0.4))
+    assert got[(1, 2)][5] == pytest.approx(stat)
+    assert got[(1, 2)][6] == pytest.approx(math.erfc(math.sqrt(stat / 2)), abs=2e-7)
+
+
+def test_paired_policy_differences_match_brute_force(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    from filterlens.operators import runs as run_ops
+
+    chosen = run_ops.latest_policy_runs(t.runs).toPandas()
+    results = calls.results_full(jobs.ledger(t, detail=False)).select("source_id", "run_id", "filtered").toPandas()
+    results = results[results.run_id.isin(chosen.run_id)]
+    want = _paired_by_brute_force(results, chosen)
+    got = _paired_of_spark(jobs.paired_policy_differences(spark, f"{data_dir}/sf0.01"))
+    assert want
+    _assert_paired_equal(got, want)
