@@ -26,6 +26,7 @@ from filterlens.streaming import changelog
 
 REQUEST_KEY = ("run_id", "source_id")
 HOURLY_KEY = ("run_id", "hour", "status")
+FAILURE_COLUMNS = ("run_id", "source_id", "request_id", "reason", "attempts", "last_http_status")
 
 
 def read_log_stream(spark: SparkSession, log_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,8 +49,11 @@ class ResultsSink:
 
     Every changed request is written with its settled ``state``; a request that
     stops being a result (a later attempt failed) is written too, so the latest
-    view drops it. With ``rates_path`` set, the block rates of the runs touched by
-    the batch are recomputed from the latest results and replaced.
+    view drops it. With ``failures_path`` set, the same requests are upserted into
+    the failures table, where a request leaves once a later attempt settles it and
+    its reason changes as attempts arrive. With ``rates_path`` set, the block rates
+    of the runs touched by the batch are recomputed from the latest results and
+    replaced.
     """
 
     utterances: DataFrame
@@ -57,14 +61,30 @@ class ResultsSink:
     runs: DataFrame
     results_path: str
     rates_path: str | None = None
+    failures_path: str | None = None
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         labelled = calls.with_labels(changed, self.utterances, self.label_names)
         ledger = join_lookup(labelled, self.runs.select("run_id", "max_retries"), "run_id", "left")
         ledger = ledger.withColumn("state", calls.ledger_state())
-        rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
-        changelog.append_batch(rows, self.results_path, batch_id)
+        if self.failures_path:
+            # Read twice (results and failures); keep the batch's ledger instead of re-deriving it.
+            ledger = ledger.persist()
+        try:
+            rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
+            changelog.append_batch(rows, self.results_path, batch_id)
+            if self.failures_path:
+                failures = ledger.select(
+                    *FAILURE_COLUMNS[:3],
+                    F.col("state").alias("reason"),
+                    *FAILURE_COLUMNS[4:],
+                    (F.col("state") != "result").alias("is_failed"),
+                )
+                changelog.append_batch(failures, self.failures_path, batch_id)
+        finally:
+            if self.failures_path:
+                ledger.unpersist()
         if self.rates_path:
             touched = [r.run_id for r in changed.select("run_id").distinct().collect()]
             current = current_results(spark, self.results_path).where(F.col("run_id").isin(touched))
@@ -78,6 +98,12 @@ def current_results(spark: SparkSession, results_path: str) -> DataFrame:
     return view.where(F.col("is_result")).drop("is_result")
 
 
+def current_failures(spark: SparkSession, failures_path: str) -> DataFrame:
+    """The failures table as of the last completed batch."""
+    view = changelog.latest(spark, failures_path, REQUEST_KEY)
+    return view.where(F.col("is_failed")).select(*FAILURE_COLUMNS)
+
+
 def current_rates(spark: SparkSession, rates_path: str) -> DataFrame:
     return changelog.latest(spark, rates_path, ("run_id", "category_big")).select(
         "run_id", "category_big", "rows", "filtered_count", "filtered_mean"
@@ -94,11 +120,21 @@ def start_results_stream(
     with_rates: bool = False,
     available_now: bool = True,
     files_per_trigger: int | None = None,
+    with_failures: bool = False,
 ) -> StreamingQuery:
-    """Start (or resume from its checkpoint) the stream that keeps results current."""
+    """Start (or resume from its checkpoint) the stream that keeps results current.
+
+    Writes ``results`` under ``out_dir``, plus ``block_rates`` and
+    ``failed_requests`` when asked for.
+    """
     out = out_dir.rstrip("/")
     sink = ResultsSink(
-        utterances, label_names, runs, f"{out}/results", f"{out}/block_rates" if with_rates else None
+        utterances,
+        label_names,
+        runs,
+        f"{out}/results",
+        f"{out}/block_rates" if with_rates else None,
+        f"{out}/failed_requests" if with_failures else None,
     )
     states = streaming_request_states(read_log_stream(spark, log_dir, files_per_trigger))
     writer = (
