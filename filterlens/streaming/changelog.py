@@ -17,14 +17,38 @@ from pyspark.sql import functions as F
 from filterlens.sources import results_io
 
 
-def append_batch(changes: DataFrame, path: str, batch_id: int) -> None:
-    results_io.overwrite_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
-
-
-def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the most recent batch."""
+# Folder-level copy of a grouping column (such as the run), so readers can skip folders.
+GROUP_PART = "_group"
+
+
+def append_batch(changes: DataFrame, path: str, batch_id: int, group: str | None = None) -> None:
+    """Write one batch's changes; with ``group``, one folder per value of that column too."""
+    changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if group is None:
+        results_io.overwrite_partitions(changes, path, ["batch_id"])
+    else:
+        results_io.overwrite_partitions(changes.withColumn(GROUP_PART, F.col(group)), path, [GROUP_PART, "batch_id"])
+
+
+def latest(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    groups: Sequence | None = None,
+) -> DataFrame:
+    """The current value of every key: its row from the most recent batch.
+
+    ``columns`` limits the values carried: the newest row is picked with ``max_by``
+    over a struct, whose fields the optimizer cannot prune, so a caller that needs a
+    few columns names them instead of shuffling whole rows. ``groups`` reads only the
+    folders of those group values (for a log written with ``group``).
+    """
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    if groups is not None:
+        log = log.where(F.col(GROUP_PART).isin(list(groups)))
+    skip = {*keys, "batch_id", GROUP_PART}
+    values = [c for c in (columns or log.columns) if c not in skip]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 

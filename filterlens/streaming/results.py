@@ -26,6 +26,8 @@ from filterlens.streaming import changelog
 
 REQUEST_KEY = ("run_id", "source_id")
 HOURLY_KEY = ("run_id", "hour", "status")
+# Result columns the block rates read.
+RATE_COLUMNS = ("category", "filtered")
 FAILURE_COLUMNS = ("run_id", "source_id", "request_id", "reason", "attempts", "last_http_status")
 
 
@@ -68,12 +70,13 @@ class ResultsSink:
         labelled = calls.with_labels(changed, self.utterances, self.label_names)
         ledger = join_lookup(labelled, self.runs.select("run_id", "max_retries"), "run_id", "left")
         ledger = ledger.withColumn("state", calls.ledger_state())
-        if self.failures_path:
-            # Read twice (results and failures); keep the batch's ledger instead of re-deriving it.
+        reused = bool(self.failures_path or self.rates_path)
+        if reused:
+            # Read more than once (results, failures, touched runs); keep the batch's ledger.
             ledger = ledger.persist()
         try:
             rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
-            changelog.append_batch(rows, self.results_path, batch_id)
+            changelog.append_batch(rows, self.results_path, batch_id, group="run_id")
             if self.failures_path:
                 failures = ledger.select(
                     *FAILURE_COLUMNS[:3],
@@ -82,19 +85,23 @@ class ResultsSink:
                     (F.col("state") != "result").alias("is_failed"),
                 )
                 changelog.append_batch(failures, self.failures_path, batch_id)
+            if self.rates_path:
+                # One row per run touched by the batch: bounded by the runs table.
+                touched = [r.run_id for r in ledger.select("run_id").distinct().collect()]
+                # Only the touched runs' folders are read; untouched runs keep their rates.
+                current = current_results(spark, self.results_path, RATE_COLUMNS, runs=touched)
+                rates = metrics.rate_by_class(metrics.label_set_counts(current))
+                changelog.append_batch(rates, self.rates_path, batch_id)
         finally:
-            if self.failures_path:
+            if reused:
                 ledger.unpersist()
-        if self.rates_path:
-            touched = [r.run_id for r in changed.select("run_id").distinct().collect()]
-            current = current_results(spark, self.results_path).where(F.col("run_id").isin(touched))
-            rates = metrics.rate_by_class(metrics.label_set_counts(current))
-            changelog.append_batch(rates, self.rates_path, batch_id)
 
 
-def current_results(spark: SparkSession, results_path: str) -> DataFrame:
-    """The results table as of the last completed batch."""
-    view = changelog.latest(spark, results_path, REQUEST_KEY)
+def current_results(
+    spark: SparkSession, results_path: str, columns: tuple[str, ...] | None = None, runs: list | None = None
+) -> DataFrame:
+    """The results table as of the last completed batch, optionally some columns or runs."""
+    view = changelog.latest(spark, results_path, REQUEST_KEY, (*columns, "is_result") if columns else None, runs)
     return view.where(F.col("is_result")).drop("is_result")
 
 
