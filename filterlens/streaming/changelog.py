@@ -44,9 +44,16 @@ def latest(
     few columns names them instead of shuffling whole rows. ``groups`` reads only the
     folders of those group values (for a log written with ``group``).
     """
-    log = spark.read.parquet(path)
-    if groups is not None:
-        log = log.where(F.col(GROUP_PART).isin(list(groups)))
+    if groups is None:
+        log = spark.read.parquet(path)
+    else:
+        # List only the asked groups' folders, not every folder of the log.
+        root = path.rstrip("/")
+        folders = [f"{root}/{GROUP_PART}={g}" for g in groups]
+        folders = [f for f in folders if results_io.path_exists(spark, f)]
+        if not folders:
+            return spark.read.parquet(path).limit(0).select(*keys, *(columns or []))
+        log = spark.read.option("basePath", root).parquet(*folders)
     skip = {*keys, "batch_id", GROUP_PART}
     values = [c for c in (columns or log.columns) if c not in skip]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))

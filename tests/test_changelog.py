@@ -25,3 +25,5 @@ def test_latest_takes_newest_batch_per_key_and_reads_only_asked_groups(spark, sc
     narrow = changelog.latest(spark, path, keys, columns=("filtered",), groups=[1])
     assert narrow.columns == ["run_id", "source_id", "filtered"]
     assert sorted(map(tuple, narrow.collect())) == [(1, 1, True), (1, 2, True)]
+
+    assert changelog.latest(spark, path, keys, columns=("filtered",), groups=[99]).count() == 0
