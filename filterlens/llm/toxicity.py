@@ -74,8 +74,8 @@ def _frequent_ratios(table):
 def text_ratios(texts: DataFrame, ratios: DataFrame, unseen: float) -> DataFrame:
     """``mean`` and ``most``, the log-likelihood ratios of each ``row_key`` with its ``words``."""
     floor = frequency_floor(ratios)
-    frequent = ratios.filter(F.col("n") >= floor).select("word", "ratio").toPandas().sort_values("word")
-    table = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["ratio"].to_numpy(np.float64)))
+    frequent = ratios.filter(F.col("n") >= floor).select("word", "ratio").toArrow().sort_by("word")
+    table = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy().astype(np.int64), frequent["ratio"].to_numpy().astype(np.float64)))
     part = store(texts.mapInArrow(_frequent_ratios(table), "row_key long, n long, total double, most double, rare array<long>"), "frequent_ratios")
     others = ratios.filter(F.col("n") < floor)
     rare = part.select("row_key", F.explode("rare").alias("word")).join(others, "word").groupBy("row_key").agg(F.count("*").alias("seen"), F.sum("ratio").alias("rare_total"), F.max("ratio").alias("rare_most"))
@@ -121,10 +121,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), words.alias("words")), ratios, unseen), "text_ratios")
 
     fitting = slim.select("row_key", "id").filter(fold(F.col("id")) == 2).join(known, F.col("id") == F.col("label_id")).join(scored, "row_key")
-    rows = fitting.orderBy(F.xxhash64("row_key"), "row_key").limit(fit_rows).select("mean", "most", F.col("toxic").cast("double")).toPandas()
-    if rows["toxic"].nunique() < 2:
+    rows = fitting.orderBy(F.xxhash64("row_key"), "row_key").limit(fit_rows).select("mean", "most", F.col("toxic").cast("double")).toArrow()
+    if len(rows["toxic"].unique()) < 2:
         return docs.withColumn(score, F.lit(0.0))
-    w = fit_curve(rows[["mean", "most"]].to_numpy(), rows["toxic"].to_numpy())
+    w = fit_curve(np.column_stack([rows["mean"].to_numpy(), rows["most"].to_numpy()]), rows["toxic"].to_numpy())
     value = 1 / (1 + F.exp(-(F.lit(float(w[0])) + F.col("mean") * float(w[1]) + F.col("most") * float(w[2]))))
     result = scored.select(F.col("row_key").alias("scored_key"), value.alias("scored_value"))
     return keyed.join(result, keyed[key] == result["scored_key"], "left").select(*[keyed[f"`{c}`"] for c in docs.columns], F.col("scored_value").alias(score))
