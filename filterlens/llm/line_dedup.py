@@ -4,7 +4,9 @@ Distinct lines meet through a segment-partition join: a line cut into ``max_edit
 segments keeps at least one of them unchanged under ``max_edits`` edits, so it is indexed
 by its segments, and every line probes the index with the few substrings that could be
 such a segment for each length in reach. Pairs that meet are verified with a banded
-bit-parallel edit distance. Everything is a DataFrame expression.
+bit-parallel edit distance. With one edit allowed, pairs meet only if short hashes show
+that their differences lie close together; this spares large groups of lines that share
+much but differ in several places. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -21,35 +23,65 @@ CHARS_PER_EDIT = 20
 MIN_WORDS = 5
 
 
-def _cut(length: Column, k: int, edits: int) -> Column:
-    return F.floor(length * k / (edits + 1)).cast("int")
+def _entries(line: Column, length: Column, places: list[tuple[int, int, int]], edits: int) -> Column:
+    """A ``key`` and ``traits`` for each place: how much shorter the indexed line is, the segment's number and its shift.
+
+    The places are data and not separate expressions, which keeps the generated code small.
+    """
+
+    def segment(p: Column) -> Column:
+        other = length - p["shorter"]
+        first = F.floor(other * p["k"] / (edits + 1)).cast("int")
+        end = F.floor(other * (p["k"] + 1) / (edits + 1)).cast("int")
+        return F.struct(other.alias("other"), p["k"].alias("k"), (first + p["shift"]).alias("start"), (end - first).alias("size"))
+
+    def entry(g: Column) -> Column:
+        key = F.xxhash64(F.substring(line, g["start"] + 1, g["size"]), g["k"], g["other"])
+        rest = F.struct(F.when(g["k"] == 0, g["size"]).otherwise(0).alias("start"), (length - g["size"]).alias("size"), (g["other"] - g["size"]).alias("other"))
+        traits = let(rest, lambda r: _traits(line, r)) if edits == 1 else F.lit(0).cast("long")
+        return F.when((g["start"] >= 0) & (g["start"] + g["size"] <= length), F.struct(key.alias("key"), traits.alias("traits")))
+
+    table = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("shorter", "k", "shift"), p, strict=True)]) for p in places])
+    return F.filter(F.transform(F.transform(table, segment), entry), lambda e: e.isNotNull())
+
+
+def _traits(line: Column, rest: Column) -> Column:
+    """Short hashes of the first one, two and three quarters of a part of the line, and of the last three, two and one."""
+
+    def quarter(total: Column, q: Column) -> Column:
+        cut = F.floor(rest["other"] * q / 4).cast("int")
+        head = F.substring(line, rest["start"] + 1, cut)
+        tail = F.substring(line, rest["start"] + rest["size"] - rest["other"] + cut + 1, rest["other"] - cut)
+        return total * (1 << 20) + F.pmod(F.hash(head), F.lit(1024)) * 1024 + F.pmod(F.hash(tail), F.lit(1024))
+
+    return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), F.lit(0).cast("long"), quarter)
 
 
-def _segment_key(line: Column, start: Column, size: Column, k: int, length: Column) -> Column:
-    return F.xxhash64(F.substring(line, start + 1, size), F.lit(k), length)
+def one_quarter_apart(a: Column, b: Column) -> Column:
+    """Whether traits allow that all differences lie in one quarter, as those of a single edit do."""
+    unlike = a.bitwiseXOR(b)
+    head, tail = ([1023 << (20 * (3 - quarter) + shift) for quarter in (1, 2, 3)] for shift in (10, 0))
+    around = (tail[0], head[0] | tail[1], head[1] | tail[2], head[2])
+    return reduce(lambda x, y: x | y, [unlike.bitwiseAND(F.lit(mask).cast("long")) == 0 for mask in around])
 
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """The index entries of a line: a key for each of its ``edits`` + 1 segments."""
-    return F.array(*[_segment_key(line, _cut(length, k, edits), _cut(length, k + 1, edits) - _cut(length, k, edits), k, length) for k in range(edits + 1)])
+    """The index entries of a line, one for each of its ``edits`` + 1 segments."""
+    return _entries(line, length, [(0, k, 0) for k in range(edits + 1)], edits)
 
 
 def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys under which indexed lines of the same or a smaller length within ``edits`` are found.
+    """Entries that meet those of lines of the same or a smaller length within ``edits``.
 
     With k segments before it, a segment is shifted by at most k characters, seen from
     the left, and by at most ``edits`` - k seen from the right end.
     """
-    keys = []
+    places = []
     for shorter in range(edits + 1):
-        other = length - shorter
         for k in range(edits + 1):
-            start, size = _cut(other, k, edits), _cut(other, k + 1, edits) - _cut(other, k, edits)
-            low, high = max(-k, shorter - (edits - k)), min(k, shorter + (edits - k))
-            for shift in range(low, high + 1):
-                inside = (start + shift >= 0) & (start + shift + size <= length)
-                keys.append(F.when(inside, _segment_key(line, start + shift, size, k, other)))
-    return F.array_compact(F.array(*keys))
+            shifts = range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
+            places += [(shorter, k, shift) for shift in shifts]
+    return _entries(line, length, places, edits)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -109,7 +141,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     row_key = F.xxhash64(F.col(f"`{id_col}`"), text)
     occurrences = docs.select(F.col(f"`{id_col}`").alias("id"), row_key.alias("row_key"), F.posexplode(F.split(text, "\n")).alias("pos", "line")).filter(has_words(F.col("line")))
-    line, length = F.col("line"), F.length("line")
+    occurrences = occurrences.withColumn("length", F.length("line"))
+    line, length = F.col("line"), F.col("length")
     long_enough = length >= chars_per_edit * max_edits
     order = [F.col("id").isNull().alias("none"), F.col("id"), F.col("row_key"), F.col("pos")]
     sketched = occurrences.select(
@@ -119,9 +152,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     owners = store(sketched.groupBy("line_key").agg(F.min("first").alias("first")).select("line_key", "first.*"), "lines")
 
     place = F.struct("none", "id", "row_key", "pos")
-    indexed = owners.select(F.explode("segments").alias("key"), F.col("line_key").alias("a"))
-    probing = owners.select(F.explode("probes").alias("key"), F.col("line_key").alias("b"))
-    pairs = store(indexed.join(probing, "key").filter("a != b").select("a", "b").distinct(), "line_pairs")
+    indexed = owners.select(F.explode("segments").alias("s"), F.col("line_key").alias("a")).select("s.key", "a", F.col("s.traits").alias("a_traits"))
+    probing = owners.select(F.explode("probes").alias("s"), F.col("line_key").alias("b")).select(F.col("s.key").alias("probe"), "b", F.col("s.traits").alias("b_traits"))
+    alike = one_quarter_apart(F.col("a_traits"), F.col("b_traits")) if max_edits == 1 else F.lit(True)
+    pairs = store(indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
     wanted = store(owners.join(wanted, "line_key").select("line_key", place.alias("place")), "line_owners")
     found = occurrences.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
