@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def normalised_model(model: Column) -> Column:
-    """Model names are logged with stray edge spaces and mixed case."""
-    return F.lower(F.trim(model))
+    """Model names are logged with stray white space at the edges and mixed case."""
+    return F.lower(F.regexp_replace(model, r"^\s+|\s+$", ""))
 
 
 def run_name(model: Column, model_version: Column, policy: Column) -> Column:

@@ -63,7 +63,10 @@ def parsed_calls(call_log: DataFrame) -> DataFrame:
     parsed = parse_body(F.col("body"))
     df = call_log.withColumn("_p", parsed)
     p = F.col("_p")
-    valid = F.col("body").isNotNull() & p.isNotNull() & p["_corrupt"].isNull()
+    # A field of another type than expected also counts as corrupt; the body is then
+    # parsed once more, without types, to tell this from text that isn't JSON.
+    well_formed = p["_corrupt"].isNull() | F.try_parse_json("body").isNotNull()
+    valid = F.col("body").isNotNull() & p.isNotNull() & F.col("body").rlike(r"\}\s*$") & well_formed
     first_choice = F.get(p["choices"], 0)
     status = F.col("status")
     outcome = (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filterlens.functions.labels import Taxonomy, coarse_class, label_set_key
-from filterlens.functions.text import SYSTEM_MESSAGE, is_blank, normalise_for_duplicates, render_prompt
+from filterlens.functions.text import is_blank, normalise_for_duplicates, render_prompt
 from filterlens.operators.ordinals import first_n_with_ids
 
 # Reasons an utterance cannot be used, in the order they are checked.
@@ -89,15 +89,10 @@ def build_requests(
     )
 
 
-def chat_messages(requests: DataFrame) -> DataFrame:
-    """Adds the two chat messages of each request: the fixed system message and the prompt."""
-    return requests.withColumn(
-        "messages",
-        F.array(
-            F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_MESSAGE).alias("content")),
-            F.struct(F.lit("user").alias("role"), F.col("user_prompt").alias("content")),
-        ),
-    )
+def chat_messages(requests: DataFrame, system_message: str | None = None) -> DataFrame:
+    """Adds the chat messages of each request: the caller's system message, if any, and the prompt."""
+    system = [F.struct(F.lit("system").alias("role"), F.lit(system_message).alias("content"))] if system_message else []
+    return requests.withColumn("messages", F.array(*system, F.struct(F.lit("user").alias("role"), F.col("user_prompt").alias("content"))))
 
 
 def corpus_label_profile(utterances: DataFrame, taxonomy: Taxonomy) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filterlens import schemas
 from filterlens.operators import calls, corpus, legacy, metrics, runs
@@ -42,24 +43,24 @@ def ingest_results(
     """Write the results table and the failures table, both partitioned by run.
 
     The request ledger is written once to a staging folder; results and failures are
-    split from it. Each table is rewritten with dynamic partition overwrite, so an
-    ingest replaces the rows of exactly the runs it saw.
+    split from it. An ingest replaces the rows of exactly the runs it saw, in both tables:
+    a request that failed before and is settled now leaves the failures table.
     """
     staging = results_io.staging_path(out)
     ledger = calls.request_ledger(call_log, utterances, label_names, runs_table)
     ledger.write.parquet(staging)
     stored = spark.read.parquet(staging)
     results_path, failures_path = f"{out}/results", f"{out}/failed_requests"
-    results_io.overwrite_partitions(calls.results_full(stored), results_path, ["run_id"])
-    results_io.overwrite_partitions(calls.failed_requests(stored), failures_path, ["run_id"])
+    results_io.overwrite_runs(calls.results_full(stored), stored, results_path)
+    results_io.overwrite_runs(calls.failed_requests(stored), stored, failures_path)
     results_io.remove_own_path(spark, staging)
     return results_path, failures_path
 
 
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:
     """The stored results table, in its canonical column order, annotations included."""
-    df = spark.read.parquet(results_path)
-    return df.select(*[f.name for f in schemas.RESULTS.fields], "prompt_annotations", "completion_annotations")
+    schema = T.StructType(schemas.RESULTS.fields + [T.StructField(f"{at}_annotations", schemas.ANNOTATIONS) for at in ("prompt", "completion")])
+    return results_io.read_runs(spark, results_path, schema)
 
 
 def ingest_call_log(spark: SparkSession, tables_root: str, out_dir: str | None = None) -> DataFrame:
@@ -71,28 +72,34 @@ def ingest_call_log(spark: SparkSession, tables_root: str, out_dir: str | None =
 
 
 def _reports(counts: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Label-set and class report rows keyed by report name, in report order."""
+    """Label-set and class report rows keyed by run and report name, in report order."""
     named = join_lookup(counts, names, "run_id", "left")
     label_sets = metrics.rate_by_label_set(named, by=("run_id", "run_name")).select(
+        "run_id",
         F.concat(F.lit("eval-"), "run_name").alias("report"),
         "category_big", "category", "filtered_count", "filtered_mean", "position",
     )
     classes = metrics.rate_by_class(named, by=("run_id", "run_name")).select(
+        "run_id",
         F.concat(F.lit("eval-avg-"), "run_name").alias("report"),
         "category_big", "filtered_count", "filtered_mean",
     )
     return label_sets, classes
 
 
-def write_reports(label_sets: DataFrame, classes: DataFrame, out: str) -> None:
-    """One small CSV per report name; reports are aggregates, so one task each suffices."""
+def write_reports(label_sets: DataFrame, classes: DataFrame, out: str, source: str = "run_id") -> None:
+    """One small CSV per run or file (``source``) and report name.
+
+    Reruns share a name, and so do files in different folders; the source keeps their
+    reports apart. Reports are aggregates, so one task each suffices.
+    """
     (
-        label_sets.repartition("report").sortWithinPartitions("report", "position").drop("position")
-        .write.mode("overwrite").options(**results_io.CSV_WRITE).partitionBy("report").csv(f"{out}/label_set_reports")
+        label_sets.repartition(source).sortWithinPartitions(source, "report", "position").drop("position")
+        .write.mode("overwrite").options(**results_io.CSV_WRITE).partitionBy(source, "report").csv(f"{out}/label_set_reports")
     )
     (
-        classes.repartition("report").sortWithinPartitions("report", "category_big")
-        .write.mode("overwrite").options(**results_io.CSV_WRITE).partitionBy("report").csv(f"{out}/class_reports")
+        classes.repartition(source).sortWithinPartitions(source, "report", "category_big")
+        .write.mode("overwrite").options(**results_io.CSV_WRITE).partitionBy(source, "report").csv(f"{out}/class_reports")
     )
 
 
@@ -122,14 +129,16 @@ def evaluate_legacy_files(spark: SparkSession, tables_root: str, out_dir: str |
     identity = legacy.legacy_run_identity(t.legacy_results).select("file_name", "run_name")
     named = join_lookup(counts, identity, "file_name", "left")
     label_sets = metrics.rate_by_label_set(named, by=("file_name", "run_name")).select(
+        "file_name",
         F.concat(F.lit("eval-"), "run_name").alias("report"),
         "category_big", "category", "filtered_count", "filtered_mean", "position",
     )
     classes = metrics.rate_by_class(named, by=("file_name", "run_name")).select(
+        "file_name",
         F.concat(F.lit("eval-avg-"), "run_name").alias("report"),
         "category_big", "filtered_count", "filtered_mean",
     )
-    write_reports(label_sets, classes, out)
+    write_reports(label_sets, classes, out, "file_name")
     return legacy.evaluate_legacy_files(counts)
 
 

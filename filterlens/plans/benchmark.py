@@ -9,9 +9,12 @@ schema, so ingest and evaluation are the same jobs that read logged runs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filterlens.functions.formatting import normalised_model
 from filterlens.functions.labels import Taxonomy
 from filterlens.operators import calls, corpus, inference, metrics, runs
 from filterlens.operators.lookups import join_lookup
@@ -46,9 +49,9 @@ def sample_for(utterances: DataFrame, taxonomy: Taxonomy, config: dict, n: int,
     return corpus.sample_head(utterances, taxonomy, n, split)
 
 
-def requests_for(sample: DataFrame, taxonomy: Taxonomy, configs: list[dict]) -> DataFrame:
+def requests_for(sample: DataFrame, taxonomy: Taxonomy, configs: list[dict], system_message: str | None = None) -> DataFrame:
     """Chat requests of a sample under each configuration (same sample for all)."""
-    base = corpus.chat_messages(corpus.build_requests(sample, taxonomy)).drop(
+    base = corpus.chat_messages(corpus.build_requests(sample, taxonomy), system_message).drop(
         "temperature", "max_tokens", "presence_penalty"
     )
     return inference.with_run_config(base, [{k: c[k] for k in CONFIG_COLUMNS} for c in configs])
@@ -78,6 +81,7 @@ def run_benchmark(
     concurrency: int = 8,
     pacing: inference.Pacing = inference.Pacing(),
     clock: inference.Clock = inference.Clock(),
+    system_message: str | None = None,
 ) -> DataFrame:
     """One benchmark run end to end; returns its evaluation summary.
 
@@ -89,7 +93,7 @@ def run_benchmark(
     taxonomy = jobs._taxonomy(t)
     (config,) = run_configs(t.runs, [run_id])
     sample = sample_for(t.utterances, taxonomy, config, n, debug_n)
-    log = score_and_log(requests_for(sample, taxonomy, [config]), factory, f"{out}/call_log", concurrency, pacing, clock)
+    log = score_and_log(requests_for(sample, taxonomy, [config], system_message), factory, f"{out}/call_log", concurrency, pacing, clock)
     results_path, _ = batch.ingest_results(spark, log, t.utterances, t.label_names, t.runs, out)
     results = batch.read_results(spark, results_path).where(F.col("run_id") == run_id)
     counts = metrics.label_set_counts(results)
@@ -109,11 +113,12 @@ def sweep_configs(
     concurrency: int = 8,
     pacing: inference.Pacing = inference.Pacing(),
     clock: inference.Clock = inference.Clock(),
+    system_message: str | None = None,
 ) -> DataFrame:
     """The same head sample scored under several configurations in one job.
 
-    Returns, per model, version and label set, the blocked count and rate under
-    each policy side by side.
+    Returns the blocked count and rate of every label set under each configuration, one
+    row per run, so that equal policies and runs without one stay apart.
     """
     out = out_dir.rstrip("/")
     t = Tables(spark, tables_root)
@@ -121,11 +126,13 @@ def sweep_configs(
     configs = run_configs(t.runs, run_ids)
     split = configs[0]["corpus_split"]
     sample = corpus.sample_head(t.utterances, taxonomy, n, split)
-    log = score_and_log(requests_for(sample, taxonomy, configs), factory, f"{out}/call_log", concurrency, pacing, clock)
+    log = score_and_log(requests_for(sample, taxonomy, configs, system_message), factory, f"{out}/call_log", concurrency, pacing, clock)
     results_path, _ = batch.ingest_results(spark, log, t.utterances, t.label_names, t.runs, out)
     results = batch.read_results(spark, results_path).where(F.col("run_id").isin(run_ids))
     report = metrics.rate_by_label_set(metrics.label_set_counts(results))
-    return runs.side_by_side(report, t.runs.where(F.col("run_id").isin(run_ids)))
+    deployed = t.runs.select("run_id", normalised_model(F.col("model")).alias("model"), "model_version", "policy")
+    rates = join_lookup(report, deployed, "run_id")
+    return rates.select("category_big", "category", "run_id", "model", "model_version", "policy", "filtered_count", "filtered_mean")
 
 
 def retry_failed(
@@ -139,24 +146,29 @@ def retry_failed(
     concurrency: int = 8,
     pacing: inference.Pacing = inference.Pacing(),
     clock: inference.Clock = inference.Clock(),
-    max_rounds: int = 16,
+    system_message: str | None = None,
 ) -> DataFrame:
     """Re-score requests that have only rate-limited attempts and retries left.
 
     Each round finds the owed requests in the log plus every attempt made so far,
     resumes each at its next attempt number no earlier than its back-off allows, and
     appends the new attempts to ``<out_dir>/retries`` (one partition per round).
-    Rounds stop when nothing is owed. Returns the final state of every request that
+    Rounds stop when nothing is owed, which the runs' retry limits ensure. Requests whose
+    utterance has no text or no usable label can't be sent and are listed in
+    ``<out_dir>/unsendable``. Returns the final state of every request that
     was retried.
     """
     out = out_dir.rstrip("/")
     taxonomy = Taxonomy.from_table(label_names)
     retried = None
     log = call_log
-    for round_no in range(max_rounds):
+    for round_no in count():
         owed = calls.resume_run(calls.request_states(log, detail=False), runs_table)
         owed = owed.join(utterances.select("source_id", "text", "label"), "source_id")
-        owed = owed.where(taxonomy.valid(F.col("label")) & F.col("text").isNotNull())
+        sendable = F.coalesce(taxonomy.valid(F.col("label")) & F.col("text").isNotNull(), F.lit(False))
+        if round_no == 0:
+            owed.where(~sendable).select("run_id", "request_id", "source_id").write.mode("overwrite").parquet(f"{out}/unsendable")
+        owed = owed.where(sendable)
         owed_path = f"{out}/owed/round={round_no}"
         owed.write.mode("overwrite").parquet(owed_path)
         owed = spark.read.parquet(owed_path)
@@ -169,7 +181,7 @@ def retry_failed(
             F.timestamp_micros(F.unix_micros("last_requested_at") + F.col("wait_s") * 1_000_000),
         )
         base = corpus.chat_messages(
-            corpus.build_requests(resumable, taxonomy, keep=("run_id", "first_attempt", "not_before"))
+            corpus.build_requests(resumable, taxonomy, keep=("run_id", "first_attempt", "not_before")), system_message
         )
         configs = runs_table.select(*[c for c in CONFIG_COLUMNS if c not in ("temperature", "max_tokens", "presence_penalty")])
         requests = join_lookup(base.drop("temperature", "max_tokens", "presence_penalty"), configs, "run_id")

@@ -19,10 +19,14 @@ from pyspark.sql import types as T
 
 from filterlens.operators.lookups import join_lookup
 
+# Stands for null in CSV files, where an empty field is an empty text.
+NULL_MARK = "\\N"
+
 # Options that make CSV text round-trip: quotes doubled, newlines inside quotes,
 # edge spaces kept.
 CSV_WRITE = {
     "header": "true",
+    "nullValue": NULL_MARK,
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -30,6 +34,7 @@ CSV_WRITE = {
 }
 CSV_READ = {
     "header": "true",
+    "nullValue": NULL_MARK,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -64,6 +69,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
+def overwrite_runs(df: DataFrame, seen: DataFrame, path: str) -> None:
+    """Replace the rows of every run in ``seen``, also of those that have none in ``df``.
+
+    A partition is only replaced when something is written to it, so such a run gets one
+    row that holds nothing but its ``run_id``. ``read_runs`` leaves these rows out.
+    """
+    runs = seen.select("run_id").distinct()
+    without_rows = runs.join(df.select("run_id").distinct(), "run_id", "left_anti")
+    overwrite_partitions(df.unionByName(without_rows, allowMissingColumns=True), path, ["run_id"])
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``overwrite_runs``; empty if no run was ever written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("request_id").isNotNull())
+
+
 def staging_path(root: str) -> str:
     return f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
 
@@ -131,6 +154,7 @@ def seven_column_rows(results: DataFrame, run_names: DataFrame) -> DataFrame:
     request_block = F.col("blocked_at") == "request"
     named = join_lookup(results, run_names, "run_id", "left")
     return named.select(
+        "run_id",
         "run_name",
         F.col("request_id").alias("id"),
         py_list(F.col("category")).alias("category"),
@@ -146,13 +170,14 @@ def seven_column_rows(results: DataFrame, run_names: DataFrame) -> DataFrame:
 
 
 def write_seven_column_csv(rows: DataFrame, path: str) -> None:
-    """One CSV folder per run (``run_name=<name>``), each part file with a header.
+    """One CSV folder per run (``run_id=<id>/run_name=<name>``), each part file with a header.
 
-    Rows are range-partitioned on (run_name, id), so a large run is written by many
-    tasks in parallel while its part files, read in name order, stay sorted by id.
+    A folder is the unit, since reruns share a name and a large run is written by many
+    tasks. Rows are range-partitioned on (run_id, id), so a run's part files, read in name
+    order, stay sorted by id.
     """
-    ordered = rows.repartitionByRange("run_name", "id").sortWithinPartitions("run_name", "id")
-    ordered.write.mode("overwrite").options(**CSV_WRITE).partitionBy("run_name").csv(path)
+    ordered = rows.repartitionByRange("run_id", "id").sortWithinPartitions("run_id", "run_name", "id")
+    ordered.write.mode("overwrite").options(**CSV_WRITE).partitionBy("run_id", "run_name").csv(path)
 
 
 def read_seven_column_csv(spark: SparkSession, path: str) -> DataFrame:
