@@ -23,6 +23,8 @@ CUTOFF = 0.7
 FIT_ROWS = 200_000
 FOLDS = 3
 HELD_OUT = 1
+#: Counts that every word gets in both classes, in proportion to their size.
+BACKOFF_COUNTS = 5
 
 
 def fold(id_: Column) -> Column:
@@ -30,21 +32,20 @@ def fold(id_: Column) -> Column:
     return F.pmod(F.crc32(id_.cast("string")), F.lit(FOLDS))
 
 
-def word_ratios(training: DataFrame) -> tuple[DataFrame, float]:
-    """``word``, ``n`` and ``ratio`` from rows of ``toxic`` and ``words`` (hashes), and the ratio of an unseen word."""
+def word_ratios(training: DataFrame) -> DataFrame:
+    """``word``, ``n`` and ``ratio`` from rows of ``toxic`` and ``words`` (hashes); an unseen word has the ratio 0."""
     pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), (F.hash(F.get("words", i - 1)).cast("long") * 2 + F.col("toxic")).alias("after")))
     contexts = training.select(F.explode(pairs).alias("p")).select("p.*").distinct()
     counts = store(contexts.groupBy("word").agg(F.sum(F.pmod("after", F.lit(2))).alias("toxic"), F.sum(1 - F.pmod("after", F.lit(2))).alias("plain")), "word_contexts")
     total = counts.agg(*[f(c).alias(f"{c}_{n}") for c in ("toxic", "plain") for n, f in {"all": F.sum, "types": lambda c: F.count_if(F.col(c) > 0), "one": lambda c: F.count_if(F.col(c) == 1), "two": lambda c: F.count_if(F.col(c) == 2)}.items()]).first()
-    shared = (F.col("toxic") + F.col("plain")) / max(sum(total[f"{c}_all"] or 0 for c in ("toxic", "plain")), 1)
-    logs, backoffs = [], []
+    everything = max(sum(total[f"{c}_all"] or 0 for c in ("toxic", "plain")), 1)
+    shared, logs = (F.col("toxic") + F.col("plain")) / everything, []
     for c in ("toxic", "plain"):
         n, one, two = max(total[f"{c}_all"] or 0, 1), total[f"{c}_one"], total[f"{c}_two"]
         discount = min(max(one / max(one + 2 * two, 1), 0.5), 0.95)
         backoff = max(discount * total[f"{c}_types"], 1) / n
-        logs.append(F.log(F.greatest(F.col(c) - discount, F.lit(0.0)) / n + backoff * shared))
-        backoffs.append(np.log(backoff))
-    return counts.select("word", (F.col("toxic") + F.col("plain")).alias("n"), (logs[0] - logs[1]).alias("ratio")), float(backoffs[0] - backoffs[1])
+        logs.append(F.log(F.greatest(F.col(c) - discount, F.lit(0.0)) / n + backoff * shared + BACKOFF_COUNTS / everything))
+    return counts.select("word", (F.col("toxic") + F.col("plain")).alias("n"), (logs[0] - logs[1]).alias("ratio"))
 
 
 def _frequent_ratios(table):
@@ -71,7 +72,7 @@ def _frequent_ratios(table):
     return run
 
 
-def text_ratios(texts: DataFrame, ratios: DataFrame, unseen: float) -> DataFrame:
+def text_ratios(texts: DataFrame, ratios: DataFrame, unseen: float = 0.0) -> DataFrame:
     """``mean`` and ``most``, the log-likelihood ratios of each ``row_key`` with its ``words``."""
     floor = frequency_floor(ratios)
     frequent = ratios.filter(F.col("n") >= floor).select("word", "ratio").toArrow().sort_by("word")
@@ -89,11 +90,17 @@ def text_ratios(texts: DataFrame, ratios: DataFrame, unseen: float) -> DataFrame
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
     """Weights of a logistic regression with a small penalty, the constant first."""
     x, w = np.column_stack([np.ones(len(x)), x]), np.zeros(x.shape[1] + 1)
-    for _ in range(50):
+    ridge = np.diag([0.0] + [penalty] * (len(w) - 1))
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + w @ ridge @ w / 2)
+
+    for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        ridge = np.diag([0.0] + [penalty] * (len(w) - 1))
         step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge + 1e-9 * np.eye(len(w)), x.T @ (y - p) - ridge @ w)
-        w = w + np.clip(step, -5, 5)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        w = w + step
         if np.abs(step).max() < 1e-6:
             break
     return w
@@ -116,9 +123,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     words = hashed(plain_words(F.lower(text)))
     slim = keyed.select(F.col(key).alias("row_key"), id_.alias("id"), text.alias("text"))
     labelled = slim.filter(fold(F.col("id")) == 0).join(known.filter(fold(F.col("label_id")) == 0), F.col("id") == F.col("label_id"))
-    ratios, unseen = word_ratios(labelled.select("toxic", hashed(plain_words(F.lower("text"))).alias("words")))
+    ratios = word_ratios(labelled.select("toxic", hashed(plain_words(F.lower("text"))).alias("words")))
     ratios = store(ratios, "word_ratios")
-    scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), words.alias("words")), ratios, unseen), "text_ratios")
+    scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), words.alias("words")), ratios), "text_ratios")
 
     fitting = slim.select("row_key", "id").filter(fold(F.col("id")) == 2).join(known, F.col("id") == F.col("label_id")).join(scored, "row_key")
     rows = fitting.orderBy(F.xxhash64("row_key"), "row_key").limit(fit_rows).select("mean", "most", F.col("toxic").cast("double")).toArrow()
