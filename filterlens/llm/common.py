@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from filterlens.session import work_dir
 
+KEY_BITS = 1 << 25
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``root``."""
@@ -26,6 +28,24 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be among ``keys``, a table of one column of 64-bit hashes.
+
+    No match is lost, and few other rows stay while ``keys`` has far fewer than KEY_BITS
+    rows, so a join that follows shuffles little. Every task gets a bit map of the keys,
+    which has at most KEY_BITS / 64 rows however many keys there are.
+    """
+
+    def slot(k: Column) -> Column:
+        return F.pmod(k, F.lit(KEY_BITS))
+
+    held = keys.select(slot(F.col(keys.columns[0])).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bits = held.groupBy(F.shiftright("slot", 6).alias("bits_at")).agg(F.bit_or(bit).alias("bits"))
+    near = rows.join(F.broadcast(bits), F.shiftright(slot(key), 6) == F.col("bits_at"))
+    return near.filter(F.getbit("bits", (slot(key) % 64).cast("int")) == 1).drop("bits_at", "bits")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

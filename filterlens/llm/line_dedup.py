@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filterlens.llm.common import let, own_name, read, store
+from filterlens.llm.common import let, maybe_among, own_name, read, store
 
 MAX_EDITS = 1
 CHARS_PER_EDIT = 20
@@ -158,7 +158,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = store(indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
     wanted = store(owners.join(wanted, "line_key").select("line_key", place.alias("place")), "line_owners")
-    found = occurrences.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
+    candidates = maybe_among(occurrences, F.xxhash64("line"), wanted.select("line_key"))
+    found = candidates.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
     texts = store(found.select("line_key", "place", "line").dropDuplicates(["line_key"]), "line_texts")
     left, right = (texts.select(F.col("line_key").alias(x), F.struct("place", "line").alias(f"{x}_")) for x in "ab")
     near = pairs.join(left, "a").join(right, "b").filter(within_edits(F.col("a_.line"), F.col("b_.line"), max_edits))
