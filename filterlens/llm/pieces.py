@@ -100,15 +100,31 @@ class Model:
         rows = [(t, i, s) for i, (t, s, k) in enumerate(zip(self.texts, self.scores, self.kinds, strict=True)) if k == NORMAL]
         return spark.createDataFrame(rows, "piece string, id int, score double")
 
+    def apart(self) -> str:
+        """ASCII characters that no piece puts together with any character but these and the mark.
+
+        A word can be cut where a run of them begins or ends, since no piece reaches over it.
+        """
+        found = {chr(c) for c in range(128) if not chr(c).isalpha()} - {" "}
+        joined = [set(t) - {MARK} for t, k in zip(self.texts, self.kinds, strict=True) if k == NORMAL]
+        while mixed := set().union(*[chars & found for chars in joined if chars & found and chars - found]):
+            found -= mixed
+        return "".join(sorted(found))
+
     def bytes_of(self) -> tuple[np.ndarray, np.ndarray]:
         """What each id decodes to, end to end, and where each begins."""
         parts = [bytes([int(t[3:5], 16)]) if k == BYTE else t.replace(MARK, " ").encode() if k == NORMAL else " ⁇ ".encode() if k == UNKNOWN else b"" for t, k in zip(self.texts, self.kinds, strict=True)]
         return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
-def marked_words(text: Column) -> Column:
-    """The words of a text, each with the spaces before it; one space is put before the text."""
-    return F.when(F.length(text) > 0, F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" *[^ ]++| ++$"), 0)).otherwise(F.array().cast("array<string>"))
+def marked_words(text: Column, apart: str = "") -> Column:
+    """The words of a text, each with the spaces before it; one space is put before the text.
+
+    Runs of the characters in ``apart`` are words of their own.
+    """
+    own = "".join(f"\\x{ord(c):02X}" for c in apart)
+    word = f"(?:[{own}]++|[^ {own}]++)" if own else "[^ ]++"
+    return F.when(F.length(text) > 0, F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f" *+{word}| ++$"), 0)).otherwise(F.array().cast("array<string>"))
 
 
 def lattice(words: DataFrame, model: Model) -> DataFrame:
@@ -120,18 +136,50 @@ def lattice(words: DataFrame, model: Model) -> DataFrame:
     starts = words.withColumn("marked", F.translate("word", " ", MARK)).withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
     cuts = starts.withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("word")))))
     cuts = cuts.select(*words.columns, "start", "end", F.substring(F.col("marked"), F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
-    # The piece table is part of the model and holds at most MOST_PIECES rows.
-    edges = cuts.join(F.broadcast(model.pieces(words.sparkSession)), "piece", "left").filter("id is not null or end = start + 1")
+    # The piece table is part of the model and holds at most MOST_PIECES rows. Numbers are looked up faster than strings.
+    table = F.broadcast(model.pieces(words.sparkSession).select(F.xxhash64("piece").alias("key"), F.col("piece").alias("text"), "id", "score"))
+    edges = cuts.join(table, (F.xxhash64("piece") == F.col("key")) & (F.col("piece") == F.col("text")), "left").filter("id is not null or end = start + 1")
     return edges.groupBy(*words.columns).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
 
 
 def _merged(edges: Column, length: Column) -> Column:
-    """The edges left after merging neighbours, best score first and leftmost among equals.
+    """The edges left after merging neighbours, best score first and leftmost among equals."""
+    return F.when(length < 62, _merged_in_bits(edges, length)).otherwise(_merged_in_list(edges, length))
+
+
+def _merged_in_bits(edges: Column, length: Column) -> Column:
+    """The merging for words of fewer than 62 characters: the ends of the current pieces are the bits of a number."""
+
+    def bit(value: int, place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(value).cast("long"), place)
+
+    def held(ends: Column, e: Column, count: int) -> Column:
+        return (ends.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(ends.bitwiseAND(e["span"])) == count)
+
+    def with_bits(e: Column) -> Column:
+        ends, span = bit(1, e["start"]) + bit(1, e["end"]), bit(2, e["end"]) - bit(1, e["start"])
+        return F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), ends.alias("ends"), span.alias("span"), e.alias("edge"))
+
+    def fold(ranked: Column) -> Column:
+        merges = F.filter(ranked, lambda e: e["cost"].isNotNull() & (F.bit_count(e["span"]) > 2))
+
+        def step(ends: Column, merges: Column) -> Column:
+            best = F.get(F.filter(merges, lambda e: held(ends, e, 3)), F.lit(0))
+            return F.coalesce(ends.bitwiseAND(F.bitwise_not(best["span"]).bitwiseOR(best["ends"])), ends)
+
+        rounds = let(merges, lambda m: F.aggregate(F.slice(F.sequence(F.lit(0), length), 1, F.least(length - 1, F.size(m))), bit(2, length) - 1, lambda ends, _: step(ends, m)))
+        return let(rounds, lambda ends: F.transform(F.filter(ranked, lambda e: held(ends, e, 2)), lambda e: e["edge"]))
+
+    return let(F.sort_array(F.transform(edges, with_bits)), fold)
+
+
+def _merged_in_list(edges: Column, length: Column) -> Column:
+    """The merging for words of any length.
 
     The state numbers the ends of the current pieces by position and has -1 elsewhere, so
     an edge can be merged if the numbers of its two ends differ by 2.
     """
-    ranked = F.transform(F.array_sort(F.transform(F.filter(edges, lambda e: e["id"].isNotNull() & (e["end"] > e["start"] + 1)), lambda e: F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), e["end"].alias("end")))), lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end")))
+    ranked = F.transform(F.sort_array(F.transform(F.filter(edges, lambda e: e["id"].isNotNull() & (e["end"] > e["start"] + 1)), lambda e: F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), e["end"].alias("end")))), lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end")))
 
     def fold(merges: Column) -> Column:
         def step(ends: Column, _: Column) -> Column:
@@ -163,7 +211,7 @@ def encode_words(words: DataFrame, model: Model) -> DataFrame:
     length = F.length("word")
     unknown = min(s for s, k in zip(model.scores, model.kinds, strict=True) if k == NORMAL) - UNKNOWN_PENALTY
     path = _merged(F.col("edges"), length) if model.kind == BYTE_PAIR else _likeliest(F.col("edges"), length, unknown)
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
+    in_order = F.sort_array(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     byte_ids = model.byte_ids()
 
     def ids_of(word: Column, edge: Column) -> Column:
@@ -227,8 +275,8 @@ def encode_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col
     Characters without a piece are spelled in bytes, or are unknown in a model that has no
     byte pieces. Rows that repeat are encoded alike. Texts are never cut.
     """
-    text = F.col(f"`{text_col}`")
-    words = docs.select(F.explode(marked_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    text, apart = F.col(f"`{text_col}`"), model.apart()
+    words = docs.select(F.explode(marked_words(text, apart)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     encoded = store(encode_words(words, model).select(F.xxhash64("word").alias("key"), "n", "ids"), "encoded_words")
     floor = frequency_floor(encoded)
     frequent = encoded.filter(F.col("n") >= floor).select("key", "ids").toArrow().sort_by("key").combine_chunks()
@@ -237,12 +285,12 @@ def encode_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col
     table = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy().astype(np.int64), ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype(np.int32)))
 
     row_key = F.xxhash64(F.col(f"`{id_col}`"), text)
-    places = docs.select(row_key.alias("row_key"), hashed(marked_words(text)).alias("words")).mapInArrow(_rare_places(table), "row_key long, place int, key long")
+    places = docs.select(row_key.alias("row_key"), hashed(marked_words(text, apart)).alias("words")).mapInArrow(_rare_places(table), "row_key long, place int, key long")
     rare = places.join(encoded.filter(F.col("n") < floor), "key").groupBy("row_key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     joined = docs.select(doc, row_key.alias("row_key")).join(rare, "row_key", "left")
     none = F.array().cast("array<struct<place:int,ids:array<int>>>")
-    ready = joined.select(*[F.col(f"doc.`{c}`") for c in docs.columns], hashed(marked_words(F.col(f"doc.`{text_col}`"))).alias(own_name(docs, "words")), F.coalesce("rare", none).alias(own_name(docs, "rare")))
+    ready = joined.select(*[F.col(f"doc.`{c}`") for c in docs.columns], hashed(marked_words(F.col(f"doc.`{text_col}`"), apart)).alias(own_name(docs, "words")), F.coalesce("rare", none).alias(own_name(docs, "rare")))
     schema = T.StructType([*docs.schema.fields, T.StructField(own_name(docs, "ids"), T.ArrayType(T.IntegerType()))])
     return ready.mapInArrow(_assembled(table, len(docs.columns), schema.names), schema)
 
