@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filterlens.llm.common import hashed, own_name, plain_words, read, store
+from filterlens.llm.common import hashed, maybe_among, own_name, plain_words, read, store
 from filterlens.llm.lexicon import find, frequency_floor
 
 CUTOFF = 0.7
@@ -122,7 +122,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.filter(label.isNotNull()).groupBy(F.col(f"`{label_id_col}`").alias("label_id")).agg(F.max(label.cast("int")).alias("toxic"))
     words = hashed(plain_words(F.lower(text)))
     slim = keyed.select(F.col(key).alias("row_key"), id_.alias("id"), text.alias("text"))
-    labelled = slim.filter(fold(F.col("id")) == 0).join(known.filter(fold(F.col("label_id")) == 0), F.col("id") == F.col("label_id"))
+    teaching = known.filter(fold(F.col("label_id")) == 0)
+    # Only texts that may have a label are shuffled.
+    near = maybe_among(slim.filter(fold(F.col("id")) == 0), F.xxhash64(F.col("id").cast("string")), teaching.select(F.xxhash64(F.col("label_id").cast("string"))))
+    labelled = near.join(teaching, F.col("id") == F.col("label_id"))
     ratios = word_ratios(labelled.select("toxic", hashed(plain_words(F.lower("text"))).alias("words")))
     ratios = store(ratios, "word_ratios")
     scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), words.alias("words")), ratios), "text_ratios")
