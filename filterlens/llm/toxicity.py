@@ -4,7 +4,8 @@ A word's probability in a class follows the number of different words that it co
 there, not its bare count, so a passage copied many times says no more than once. Rare
 words fall back on what both classes share and then say little. A text is scored by the
 log-likelihood ratio per word, over the whole text and in its most telling word; a
-logistic curve fitted on other labelled rows turns both into a probability.
+logistic curve turns both into a probability. The curve is fitted on the same labelled
+texts, each scored by word models that learned from the other parts only.
 """
 
 from __future__ import annotations
@@ -23,29 +24,50 @@ CUTOFF = 0.7
 FIT_ROWS = 200_000
 FOLDS = 3
 HELD_OUT = 1
+#: Labelled texts are cut into so many parts; the curve sees each part as models of the others score it.
+PARTS = 4
 #: Counts that every word gets in both classes, in proportion to their size.
 BACKOFF_COUNTS = 5
 
 
 def fold(id_: Column) -> Column:
-    """Which of three parts an id falls in: 0 trains the word models, 2 the curve, 1 is held out."""
+    """Which third of all ids an id falls in: HELD_OUT never teaches, the others do."""
     return F.pmod(F.crc32(id_.cast("string")), F.lit(FOLDS))
 
 
+def part(id_: Column) -> Column:
+    """Which of the PARTS an id falls in, whatever its fold."""
+    return F.pmod(F.floor(F.crc32(id_.cast("string")) / FOLDS), F.lit(PARTS)).cast("int")
+
+
 def word_ratios(training: DataFrame) -> DataFrame:
-    """``word``, ``n`` and ``ratio`` from rows of ``toxic`` and ``words`` (hashes); an unseen word has the ratio 0."""
+    """``word``, ``n`` and ``ratios`` from rows of ``toxic``, ``part`` and ``words`` (hashes).
+
+    The first ratio is that of all rows, ratio k + 1 that of the rows outside part k. A word
+    unseen there has the ratio 0.
+    """
     pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), (F.hash(F.get("words", i - 1)).cast("long") * 2 + F.col("toxic")).alias("after")))
-    contexts = training.select(F.explode(pairs).alias("p")).select("p.*").distinct()
-    counts = store(contexts.groupBy("word").agg(F.sum(F.pmod("after", F.lit(2))).alias("toxic"), F.sum(1 - F.pmod("after", F.lit(2))).alias("plain")), "word_contexts")
-    total = counts.agg(*[f(c).alias(f"{c}_{n}") for c in ("toxic", "plain") for n, f in {"all": F.sum, "types": lambda c: F.count_if(F.col(c) > 0), "one": lambda c: F.count_if(F.col(c) == 1), "two": lambda c: F.count_if(F.col(c) == 2)}.items()]).first()
-    everything = max(sum(total[f"{c}_all"] or 0 for c in ("toxic", "plain")), 1)
-    shared, logs = (F.col("toxic") + F.col("plain")) / everything, []
-    for c in ("toxic", "plain"):
-        n, one, two = max(total[f"{c}_all"] or 0, 1), total[f"{c}_one"], total[f"{c}_two"]
-        discount = min(max(one / max(one + 2 * two, 1), 0.5), 0.95)
-        backoff = max(discount * total[f"{c}_types"], 1) / n
-        logs.append(F.log(F.greatest(F.col(c) - discount, F.lit(0.0)) / n + backoff * shared + BACKOFF_COUNTS / everything))
-    return counts.select("word", (F.col("toxic") + F.col("plain")).alias("n"), (logs[0] - logs[1]).alias("ratio"))
+    seen = training.select(F.explode(pairs).alias("p"), F.expr("shiftleft(1, part)").alias("parts")).select("p.*", "parts")
+    contexts = seen.groupBy("word", "after").agg(F.bit_or("parts").alias("parts"))
+    is_toxic, models = F.pmod("after", F.lit(2)) == 1, range(PARTS + 1)
+    # A context is missing outside a part if it occurs in that part only.
+    inside = [F.lit(True), *[F.col("parts") != 1 << k for k in range(PARTS)]]
+    sums = [F.count_if(inside[m] & (is_toxic if c == "toxic" else ~is_toxic)).alias(f"{c}{m}") for m in models for c in ("toxic", "plain")]
+    counts = store(contexts.groupBy("word").agg(*sums), "word_contexts")
+    figures = {"all": F.sum, "types": lambda c: F.count_if(F.col(c) > 0), "one": lambda c: F.count_if(F.col(c) == 1), "two": lambda c: F.count_if(F.col(c) == 2)}
+    total = counts.agg(*[f(f"{c}{m}").alias(f"{c}{m}_{n}") for m in models for c in ("toxic", "plain") for n, f in figures.items()]).first()
+
+    def ratio(m: int) -> Column:
+        everything = max(sum(total[f"{c}{m}_all"] or 0 for c in ("toxic", "plain")), 1)
+        shared, logs = (F.col(f"toxic{m}") + F.col(f"plain{m}")) / everything, []
+        for c in (f"toxic{m}", f"plain{m}"):
+            n, one, two = max(total[f"{c}_all"] or 0, 1), total[f"{c}_one"], total[f"{c}_two"]
+            discount = min(max(one / max(one + 2 * two, 1), 0.5), 0.95)
+            backoff = max(discount * total[f"{c}_types"], 1) / n
+            logs.append(F.log(F.greatest(F.col(c) - discount, F.lit(0.0)) / n + backoff * shared + BACKOFF_COUNTS / everything))
+        return F.when(F.col(f"toxic{m}") + F.col(f"plain{m}") > 0, logs[0] - logs[1]).otherwise(0.0)
+
+    return counts.select("word", (F.col("toxic0") + F.col("plain0")).alias("n"), F.array(*[ratio(m) for m in models]).alias("ratios"))
 
 
 def _frequent_ratios(table):
@@ -56,35 +78,48 @@ def _frequent_ratios(table):
             starts, flat = words.offsets.to_numpy(), words.values.to_numpy(zero_copy_only=False)
             flat, starts = flat[starts[0] : starts[-1]], starts - starts[0]
             at = find(keys, flat)
-            known = at >= 0
-            value = np.where(known, ratios[at] if len(keys) else 0.0, 0.0)
+            known, full = at >= 0, np.diff(starts) > 0
             ends = np.concatenate([[0], np.cumsum(~known)])[starts].astype(np.int32)
-            total = np.concatenate([[0.0], np.cumsum(value)])
-            most = np.full(len(batch), -np.inf)
-            full = np.diff(starts) > 0
-            if full.any():
-                most[full] = np.maximum.reduceat(np.where(known, value, -np.inf), starts[:-1][full])
+            sums = []
+            for model in (0, np.repeat(batch.column("part").to_numpy() + 1, np.diff(starts))):
+                value = np.where(known, ratios[at, model] if len(keys) else 0.0, 0.0)
+                total = np.concatenate([[0.0], np.cumsum(value)])
+                most = np.full(len(batch), -np.inf)
+                if full.any():
+                    most[full] = np.maximum.reduceat(np.where(known, value, -np.inf), starts[:-1][full])
+                sums += [pa.array(total[starts[1:]] - total[starts[:-1]]), pa.array(most)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key"), pa.array(np.diff(starts).astype(np.int64)), pa.array(total[starts[1:]] - total[starts[:-1]]), pa.array(most), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat[~known]))],
-                ["row_key", "n", "total", "most", "rare"],
+                [batch.column("row_key"), batch.column("part"), pa.array(np.diff(starts).astype(np.int64)), *sums, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat[~known]))],
+                ["row_key", "part", "n", "total", "most", "other_total", "other_most", "rare"],
             )
 
     return run
 
 
 def text_ratios(texts: DataFrame, ratios: DataFrame, unseen: float = 0.0) -> DataFrame:
-    """``mean`` and ``most``, the log-likelihood ratios of each ``row_key`` with its ``words``."""
+    """The log-likelihood ratios of each ``row_key`` with its ``part`` and ``words``.
+
+    ``mean`` and ``most`` follow the models of all rows, ``other_mean`` and ``other_most``
+    those of the rows outside the text's own part.
+    """
     floor = frequency_floor(ratios)
-    frequent = ratios.filter(F.col("n") >= floor).select("word", "ratio").toArrow().sort_by("word")
-    table = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy().astype(np.int64), frequent["ratio"].to_numpy().astype(np.float64)))
-    part = store(texts.mapInArrow(_frequent_ratios(table), "row_key long, n long, total double, most double, rare array<long>"), "frequent_ratios")
+    frequent = ratios.filter(F.col("n") >= floor).select("word", "ratios").toArrow().sort_by("word").combine_chunks()
+    values = frequent["ratios"].combine_chunks().flatten().to_numpy().reshape(-1, PARTS + 1)
+    table = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy().astype(np.int64), values))
+    schema = "row_key long, part int, n long, total double, most double, other_total double, other_most double, rare array<long>"
+    scored = store(texts.select("row_key", "part", "words").mapInArrow(_frequent_ratios(table), schema), "frequent_ratios")
     others = ratios.filter(F.col("n") < floor)
-    rare = part.select("row_key", F.explode("rare").alias("word")).join(others, "word").groupBy("row_key").agg(F.count("*").alias("seen"), F.sum("ratio").alias("rare_total"), F.max("ratio").alias("rare_most"))
-    joined = part.select("row_key", "n", "total", "most", F.size("rare").alias("n_rare")).dropDuplicates(["row_key"]).join(rare, "row_key", "left")
+    models = {"": F.col("ratios")[0], "other_": F.get("ratios", F.col("part") + 1)}
+    sums = [f(ratio).alias(f"rare_{m}{n}") for m, ratio in models.items() for n, f in (("total", F.sum), ("most", F.max))]
+    rare = scored.select("row_key", "part", F.explode("rare").alias("word")).join(others, "word").groupBy("row_key").agg(F.count("*").alias("seen"), *sums)
+    joined = scored.withColumn("n_rare", F.size("rare")).drop("rare").dropDuplicates(["row_key"]).join(rare, "row_key", "left")
     missing = F.col("n_rare") - F.coalesce("seen", F.lit(0))
-    total = F.col("total") + F.coalesce("rare_total", F.lit(0.0)) + missing * unseen
-    most = F.greatest("most", "rare_most", F.when(missing > 0, F.lit(unseen)))
-    return joined.select("row_key", F.when(F.col("n") > 0, total / F.col("n")).otherwise(unseen).alias("mean"), F.when(F.col("n") > 0, most).otherwise(unseen).alias("most"))
+    columns = []
+    for m in models:
+        total = F.col(f"{m}total") + F.coalesce(f"rare_{m}total", F.lit(0.0)) + missing * unseen
+        most = F.greatest(f"{m}most", f"rare_{m}most", F.when(missing > 0, F.lit(unseen)))
+        columns += [F.when(F.col("n") > 0, total / F.col("n")).otherwise(unseen).alias(f"{m}mean"), F.when(F.col("n") > 0, most).otherwise(unseen).alias(f"{m}most")]
+    return joined.select("row_key", *columns)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -109,8 +144,8 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_id_col: str = "doc_id", label_col: str = "toxic", fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` with ``score``, the probability that a text is toxic.
 
-    The word models learn from all labelled rows of fold 0, the curve from at most
-    ``fit_rows`` labelled rows of fold 2; rows of fold 1 never teach anything. An id with
+    The word models learn from all labelled rows outside the held-out fold, the curve from
+    at most ``fit_rows`` of them, each as models of the other parts score it. An id with
     several labels is toxic if any says so; null ids and labels are left out. Null and
     wordless texts get the score of a text of unknown words. Where there are no labels of
     both kinds to learn from, every score is 0. A taken name gets a trailing underscore.
@@ -122,19 +157,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.filter(label.isNotNull()).groupBy(F.col(f"`{label_id_col}`").alias("label_id")).agg(F.max(label.cast("int")).alias("toxic"))
     words = hashed(plain_words(F.lower(text)))
     slim = keyed.select(F.col(key).alias("row_key"), id_.alias("id"), text.alias("text"))
-    teaching = known.filter(fold(F.col("label_id")) == 0)
+    teaching = known.filter(fold(F.col("label_id")) != HELD_OUT)
     # Only texts that may have a label are shuffled.
-    near = maybe_among(slim.filter(fold(F.col("id")) == 0), F.xxhash64(F.col("id").cast("string")), teaching.select(F.xxhash64(F.col("label_id").cast("string"))))
+    near = maybe_among(slim.filter(fold(F.col("id")) != HELD_OUT), F.xxhash64(F.col("id").cast("string")), teaching.select(F.xxhash64(F.col("label_id").cast("string"))))
     labelled = near.join(teaching, F.col("id") == F.col("label_id"))
-    ratios = word_ratios(labelled.select("toxic", hashed(plain_words(F.lower("text"))).alias("words")))
+    ratios = word_ratios(labelled.select("toxic", part(F.col("id")).alias("part"), hashed(plain_words(F.lower("text"))).alias("words")))
     ratios = store(ratios, "word_ratios")
-    scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), words.alias("words")), ratios), "text_ratios")
+    scored = store(text_ratios(keyed.select(F.col(key).alias("row_key"), F.coalesce(part(id_), F.lit(0)).alias("part"), words.alias("words")), ratios), "text_ratios")
 
-    fitting = slim.select("row_key", "id").filter(fold(F.col("id")) == 2).join(known, F.col("id") == F.col("label_id")).join(scored, "row_key")
-    rows = fitting.orderBy(F.xxhash64("row_key"), "row_key").limit(fit_rows).select("mean", "most", F.col("toxic").cast("double")).toArrow()
+    fitting = slim.select("row_key", "id").join(teaching, F.col("id") == F.col("label_id")).join(scored, "row_key")
+    rows = fitting.orderBy(F.xxhash64("row_key"), "row_key").limit(fit_rows).select("other_mean", "other_most", F.col("toxic").cast("double")).toArrow()
     if len(rows["toxic"].unique()) < 2:
         return docs.withColumn(score, F.lit(0.0))
-    w = fit_curve(np.column_stack([rows["mean"].to_numpy(), rows["most"].to_numpy()]), rows["toxic"].to_numpy())
+    w = fit_curve(np.column_stack([rows["other_mean"].to_numpy(), rows["other_most"].to_numpy()]), rows["toxic"].to_numpy())
     value = 1 / (1 + F.exp(-(F.lit(float(w[0])) + F.col("mean") * float(w[1]) + F.col("most") * float(w[2]))))
     result = scored.select(F.col("row_key").alias("scored_key"), value.alias("scored_value"))
     return keyed.join(result, keyed[key] == result["scored_key"], "left").select(*[keyed[f"`{c}`"] for c in docs.columns], F.col("scored_value").alias(score))

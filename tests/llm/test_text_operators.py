@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from math import comb
 
@@ -81,6 +82,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).filter("score != 0").count() == 0
 
 
+def test_toxicity_learns_words_from_every_fold_but_the_held_out_one(spark):
+    # Made-up texts: "vile" and "nasty" stand for insults; "vile" is labelled in fold 2 only.
+    # Every text has words of its own, so an unknown word says nothing.
+    rng = random.Random(2)
+    folds = {i: zlib.crc32(str(i).encode()) % toxicity.FOLDS for i in range(900)}
+    insult = {i: "nasty" if folds[i] == 0 or (folds[i] == 2 and i % 8 == 0) else "vile" for i in folds}
+    rows = [(i, " ".join([rng.choice("abcdefghij") * 3 for _ in range(30)] + [f"own{i}", f"more{i}"] + [insult[i]] * (i % 4 == 0))) for i in folds]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in folds], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    held = [r for r in scored if folds[r["doc_id"]] == toxicity.HELD_OUT]
+    assert held and all((r["score"] >= toxicity.CUTOFF) == (r["doc_id"] % 4 == 0) for r in held)
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, monkeypatch):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
