@@ -31,7 +31,7 @@ def _intervals(replicates: int, confidence: float, seed: int):
     tail = (1.0 - confidence) / 2.0
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("policy", na_position="first").reset_index(drop=True)
+        pdf = pdf.sort_values(["policy", "run_id"], na_position="first").reset_index(drop=True)
         key = f"{seed}|{pdf.model[0]}|{pdf.model_version[0]}|{pdf.category_big[0]}"
         rng = np.random.default_rng(zlib.crc32(key.encode()))
         draws = {}
@@ -42,7 +42,7 @@ def _intervals(replicates: int, confidence: float, seed: int):
             lo, hi = np.quantile(draws[row.run_id], [tail, 1 - tail])
             out.append((row.model, row.model_version, row.category_big, row.policy, None, row.run_id, None,
                         p, float(lo), float(hi), replicates))
-        rows = list(pdf.itertuples(index=False))
+        rows = list(pdf[pdf.compared].itertuples(index=False))
         for i, a in enumerate(rows):
             for b in rows[i + 1:]:
                 diff = draws[a.run_id] - draws[b.run_id]
@@ -56,15 +56,19 @@ def _intervals(replicates: int, confidence: float, seed: int):
 
 
 def block_rate_bootstrap(
-    results: DataFrame, runs: DataFrame, replicates: int = 2000, confidence: float = 0.95, seed: int = 17
+    results: DataFrame, runs: DataFrame, compared: DataFrame, replicates: int = 2000, confidence: float = 0.95, seed: int = 17
 ) -> DataFrame:
     """Percentile bootstrap intervals per run and class, and for policy differences.
 
-    Rows with ``policy_b`` null are one run's block rate; the others are the
-    difference ``rate(policy_a) - rate(policy_b)`` between two runs of the same model
-    and version (runs are independent samples).
+    Rows with ``policy_b`` null are one run's block rate, for each of ``runs``; the others
+    are the difference ``rate(policy_a) - rate(policy_b)`` between two runs of the same
+    model and version (runs are independent samples). Only the runs in ``compared``, one
+    per policy, enter the differences.
     """
-    config = runs.select("run_id", normalised_model(F.col("model")).alias("model"), "model_version", "policy")
+    chosen = compared.select("run_id", F.lit(True).alias("compared"))
+    config = runs.join(chosen, "run_id", "left").select(
+        "run_id", normalised_model(F.col("model")).alias("model"), "model_version", "policy",
+        F.coalesce("compared", F.lit(False)).alias("compared"))
     counts = (
         results.select("run_id", coarse_class(F.col("category")).alias("category_big"), "filtered")
         .groupBy("run_id", "category_big")

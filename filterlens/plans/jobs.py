@@ -338,8 +338,7 @@ def block_rate_bootstrap(spark: SparkSession, tables_root: str) -> DataFrame:
     from filterlens.operators import uncertainty
 
     t = Tables(spark, tables_root)
-    return uncertainty.block_rate_bootstrap(_verdicts(t), runs.latest_policy_runs(t.runs).join(
-        t.runs.select("run_id"), "run_id").select("run_id", "model", "model_version", "policy"))
+    return uncertainty.block_rate_bootstrap(_verdicts(t), t.runs, runs.latest_policy_runs(t.runs))
 
 
 def block_predictor(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import compare
 from builders import RATE_LIMITED, TableSet, annotations, answered, rejected
 from filterlens.functions.labels import Taxonomy
-from filterlens.operators import calls, corpus, metrics, ordinals
+from filterlens.operators import calls, corpus, metrics, ordinals, runs
 from filterlens.plans import batch, jobs
 from filterlens.sources import results_io
 from filterlens.sources.tables import Tables
@@ -136,6 +136,16 @@ def test_bootstrap_intervals_hold_their_estimates(spark, data_dir):
             assert 0.0 <= r.lower <= r.upper <= 1.0
 
 
+def test_bootstrap_covers_reruns_and_other_splits(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = jobs.block_rate_bootstrap(spark, root).collect()
+    answered_runs = {r.run_id for r in jobs.rate_by_class(spark, root).select("run_id").distinct().collect()}
+    assert {r.run_a for r in rows if r.policy_b is None} == answered_runs
+    latest = {r.run_id for r in runs.latest_policy_runs(Tables(spark, root).runs).collect()}
+    assert latest < answered_runs
+    assert {x for r in rows if r.policy_b is not None for x in (r.run_a, r.run_b)} <= latest
+
+
 def test_models_learn_a_label_that_decides_blocking(spark, scratch):
     ts = TableSet(spark, scratch)
     for sid in range(400):
