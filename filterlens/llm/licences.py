@@ -8,14 +8,22 @@ licence file.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files as package_files
+from itertools import groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filterlens.llm.common import hashed, own_name, store
 
 SIMILARITY = 0.6
-#: Lines with such a word can be licence statements.
-STATEMENT = r"(?i)\b(?:un)?licen[sc]|\bcopyright|\bpublic domain"
+#: Lines and headers with such words can be licence statements.
+STATEMENT = r"(?i)\b(?:un)?licen[sc]|\bcopyright|\bpublic\W+domain|\bpermission\W+is\W+hereby\W+granted|\bredistribution\W+and\W+use\b|\bfree\W+software\b"
+#: What a line of a comment begins with.
+COMMENT = re.compile(r"\s*(//+|/?\*+/?|#+|--+|;+|%+|)")
 #: Names of files that hold for their directory.
 LICENCE_FILE = r"(?i)(?:^|/)(?:un)?(?:licen[sc]e|copying|copyright)(?:[.-][^/]*)?$"
 
@@ -41,7 +49,48 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+    Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""),
 ]
+#: The GNU licences by the name and version that their source headers give.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+GNU_GRANT = "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+GNU_REST = " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details. You should have received a copy of the {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
+#: What the Affero licence adds to the text of GPL-3.0; without it such files would pass for GPL-3.0.
+AFFERO = """GNU AFFERO GENERAL PUBLIC LICENSE. Remote Network Interaction. If you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such interaction)
+an opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software."""
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """Licence identifiers with notices, source headers and full texts."""
+    folder = package_files("filterlens.llm") / "licence_texts"
+    texts = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+    headers = [(licence, form.format(*names)) for licence, names in GNU.items() for form in (GNU_GRANT, GNU_GRANT + GNU_REST)]
+    return [*NOTICES, *headers, *texts, ("AGPL-3.0", dict(texts)["GPL-3.0"] + AFFERO)]
+
+
+def statements(text: str) -> list[str]:
+    """The lines, paragraphs and whole comments of a text that can state a licence."""
+
+    def kind(line: str) -> str:
+        mark = COMMENT.match(line)[1]
+        return mark.strip("/")[:1] or mark[:1]
+
+    found = []
+    for mark, run in groupby(text.split("\n"), kind):
+        lines = list(run)
+        paragraphs = ["\n".join(p) for words, p in groupby(lines, lambda line: re.search(r"\w", line) is not None) if words]
+        found += [*lines, *paragraphs, *(["\n".join(lines)] if mark else [])]
+    return [t for t in dict.fromkeys(found) if re.search(STATEMENT, t)]
 
 
 def _words(text):
@@ -76,21 +125,29 @@ def matched(texts: DataFrame, templates: DataFrame, similarity: float = SIMILARI
 def scan_licences(files: DataFrame, templates: DataFrame | None = None, path_col: str = "path", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``files`` with the ``licence`` each falls under, its ``score`` and where it was found.
 
-    Every line of every text that mentions a licence or copyright is compared with the
-    templates (columns ``licence`` and ``text``), and so is the whole text of a licence
-    file. ``licence_from`` is the file's own path if it states the licence, or the
+    Every line, paragraph and comment that mentions a licence or copyright is compared with
+    the templates (columns ``licence`` and ``text``; by default notices, source headers and
+    full texts of common licences), and so is the whole text of a licence file. ``licence_from`` is the file's own path if it states the licence, or the
     directory it is inherited from. Files without either, and rows without a path or text
     that inherit nothing, get nulls. Rows that repeat a path and text are treated alike. A
     taken name gets a trailing underscore.
     """
+
+    @F.pandas_udf("array<string>")
+    def stated_in(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield batch.map(statements)
+
     spark, path, text = files.sparkSession, F.col(f"`{path_col}`"), F.col(f"`{text_col}`")
-    templates = templates if templates is not None else spark.createDataFrame(NOTICES, "licence string, text string")
+    templates = templates if templates is not None else spark.createDataFrame(known_licences(), "licence string, text string")
     is_licence = F.coalesce(path.rlike(LICENCE_FILE), F.lit(False))
     row_key, folder = F.xxhash64(path, text), F.regexp_extract(path, "^(.*)/[^/]*$", 1)
-    mentioned = files.filter(text.rlike(STATEMENT)).select(row_key.alias("row_key"), path.alias("path"), F.when(is_licence, folder).alias("folder"), F.explode(F.concat(F.filter(F.split(text, "\n"), lambda line: line.rlike(STATEMENT)), F.when(is_licence, F.array(text)).otherwise(F.array().cast("array<string>")))).alias("text"))
+    mentioned = files.filter(text.rlike(STATEMENT)).select(row_key.alias("row_key"), path.alias("path"), F.when(is_licence, folder).alias("folder"), F.explode(F.concat(stated_in(text), F.when(is_licence, F.array(text)).otherwise(F.array().cast("array<string>")))).alias("text"), text.alias("whole"))
+    # Licence texts name other licences, so a file's whole text counts before what is in it.
+    mentioned = mentioned.withColumn("part", F.when(F.col("text") == F.col("whole"), 0).otherwise(1)).drop("whole")
     mentioned = store(mentioned.withColumn("key", F.xxhash64("text")), "licence_statements")
     known = store(matched(mentioned.select("key", "text").dropDuplicates(["key"]), templates, similarity), "licence_matches")
-    best = F.min(F.struct((-F.col("score")).alias("cost"), "licence"))
+    best = F.min(F.struct("part", (-F.col("score")).alias("cost"), "licence"))
     stated = mentioned.join(known, "key")
     own = stated.groupBy("row_key").agg(best.alias("own"))
     holders = store(stated.filter("folder is not null").groupBy("folder").agg(best.alias("held")), "licence_folders")

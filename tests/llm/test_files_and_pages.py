@@ -87,6 +87,33 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert html_text.main_text("<p>open <b>and <i>unclosed") == "open and unclosed"
 
 
+def test_licence_files_and_wrapped_headers(spark):
+    # Made-up files with the usual wording of real licences.
+    header = """# tool.py - a tool
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+import os"""
+    grant = """/* Permission is hereby granted, free of charge, to any person obtaining
+ * a copy of this software and associated documentation files */
+int main() {}"""
+    texts = dict(t for t in licences.known_licences() if len(t[1]) > 1000)
+    rows = [("x/tool.py", header), ("x/main.c", grant)]
+    for licence, text in texts.items():
+        rows += [(f"{licence}/LICENSE", "Copyright (c) 2020 Some Name\n\n" + text), (f"{licence}/src/a.py", "code")]
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert (got.pop("x/tool.py"), got.pop("x/main.c")) == ("GPL-3.0", "MIT")
+    assert {"MIT", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    assert all(licence == path.split("/")[0] for path, licence in got.items())
+
+
 def test_licences_are_stated_or_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "no statement"), ("a/b/y.py", "code\nLicensed under CC BY-NC 4.0."),
