@@ -5,7 +5,8 @@ length, its share of links and the tags around it. Text-to-tag ratios, smoothed
 Gaussian over neighbouring lines, are cut at their spread into content and the rest. The
 article is the element marked as such, or else the smallest one, that holds nearly all
 dense lines; its lines are returned in order, without those in elements that are never
-part of it.
+part of it. Names such as "sidebar" mark an element as surroundings only while there is
+dense text outside it: layouts give such names to what wraps the article, too.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SURROUNDINGS = re.compile(
 )
 SPREAD = 1.0
 HOLDS = 0.9
+#: The least share of the dense text that lies outside all surroundings, if none of them wraps the article.
+PLAIN = 0.1
 
 
 @dataclass
@@ -46,6 +49,7 @@ class Line:
     """A block's text, how much of it is links, its tags and the elements around it."""
 
     path: tuple[tuple[int, str], ...]
+    named: frozenset[int] = frozenset()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     tags: int = 1
@@ -61,14 +65,16 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []
+        self.named: set[int] = set()
         self.count = 0
         self.lines = [Line(())]
 
     def _break(self) -> None:
-        self.lines.append(Line(tuple((n, tag) for tag, n, _ in self.open if tag in CONTAINERS)))
+        named = frozenset(n for _, n, _ in self.open if n in self.named)
+        self.lines.append(Line(tuple((n, tag) for tag, n, _ in self.open if tag in CONTAINERS), named))
 
     def _close(self, at: int) -> None:
-        block = any(tag in BLOCKS for tag, _, _ in self.open[at:])
+        block = any(tag in BLOCKS or n in self.named for tag, n, _ in self.open[at:])
         del self.open[at:]
         if block:
             self._break()
@@ -90,10 +96,15 @@ class Lines(HTMLParser):
         given = {k: v or "" for k, v in attrs}
         around = " ".join(given.get(k, "") for k in ("class", "id", "role"))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        outside = bool(self.open and self.open[-1][2]) or tag in OUTSIDE or hidden or (tag not in ("html", "body", "article", "main") and bool(SURROUNDINGS.search(around)))
+        outside = bool(self.open and self.open[-1][2]) or tag in OUTSIDE or hidden
         self.count += 1
+        if tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(around):
+            if tag in BLOCKS or "-" in tag:
+                self.named.add(self.count)
+            else:
+                outside = True
         self.open.append((tag, self.count, outside))
-        if tag in BLOCKS:
+        if tag in BLOCKS or self.count in self.named:
             self._break()
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,17 +131,45 @@ def smoothed(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), weights)[reach : reach + len(ratios)]
 
 
+def without_surroundings(lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
+    """The lines outside elements named as surroundings, except those that wrap the article.
+
+    While nearly all dense text is in such elements, the one that holds most of it counts
+    as part of the page, and what is in it is looked at in the same way.
+    """
+    dense = dense_sizes(lines)
+    wrapping: set[int] = set()
+    while True:
+        mass: dict[int, float] = {}
+        for (line, _), size in zip(lines, dense, strict=True):
+            for element in line.named - wrapping:
+                mass[element] = mass.get(element, 0.0) + size
+        plain = sum(size for (line, _), size in zip(lines, dense, strict=True) if line.named <= wrapping)
+        if plain >= PLAIN * dense.sum() or not mass:
+            return [(line, text) for line, text in lines if line.named <= wrapping]
+        wrapping.add(max(mass, key=lambda element: (mass[element], -element)))
+
+
+def dense_sizes(lines: list[tuple[Line, str]]) -> np.ndarray:
+    """The length of each line that is dense text, 0 for the others; lines that are mostly links are not dense."""
+    sizes = np.zeros(len(lines))
+    at = [i for i, (line, text) in enumerate(lines) if line.linked <= len(text) / 2]
+    if at:
+        lengths = np.array([len(lines[i][1]) for i in at], float)
+        ratios = smoothed(lengths / np.array([lines[i][0].tags for i in at]))
+        sizes[at] = np.where(ratios >= min(ratios.std(), ratios.max()), lengths, 0.0)
+    return sizes
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(line, text) for line in parser.lines if (text := line.text) and line.linked <= len(text) / 2]
-    if not lines:
+    lines = without_surroundings([(line, text) for line in parser.lines if (text := line.text)])
+    dense = dense_sizes(lines)
+    if not dense.any():
         return ""
-    sizes = np.array([len(text) for _, text in lines], float)
-    ratios = smoothed(sizes / np.array([line.tags for line, _ in lines]))
-    dense = np.where(ratios >= min(ratios.std(), ratios.max()), sizes, 0.0)
     mass: dict[tuple[int, str], float] = {}
     for (line, _), size in zip(lines, dense, strict=True):
         for element in line.path:
@@ -139,8 +178,7 @@ def main_text(html: str | None) -> str:
     holding = sorted(element for element, size in mass.items() if size >= HOLDS * dense.sum())
     marked = [element for kind in ("article", "main") for element in holding if element[1] == kind]
     article = (marked or holding[-1:] or [None])[0]
-    inside = [text for line, text in lines if article is None or article in line.path]
-    return "\n".join(inside)
+    return "\n".join(text for line, text in lines if article is None or article in line.path)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -87,6 +87,14 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert html_text.main_text("<p>open <b>and <i>unclosed") == "open and unclosed"
 
 
+def test_names_and_links_do_not_cost_an_article_its_text():
+    text = "A sentence of the article that is long enough to count as text."
+    for name in ("site has-sidebar", "content no-sidebar", "elementor-widget elementor-widget-theme-post-content"):
+        page = f"""<body><div class="menu"><a href=a>Home</a></div><div class="{name}"><h1>Title</h1><p>{text}<p>{text} <span class="share">Share</span> More.
+        <ul><li><a href=b>First reference</a><li><a href=c>Second reference</a></ul></div><div class="sidebar"><p>Short note</p></div></body>"""
+        assert html_text.main_text(page) == f"Title\n{text}\n{text} More.\nFirst reference\nSecond reference"
+
+
 def test_licence_files_and_wrapped_headers(spark):
     # Made-up files with the usual wording of real licences.
     header = """# tool.py - a tool
