@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filterlens.session import work_dir
 
 KEY_BITS = 1 << 25
+LARGE_SHARE = 1000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,6 +47,24 @@ def maybe_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return near.filter(F.getbit("bits", (slot(key) % 64).cast("int")) == 1).drop("bits_at", "bits")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, row_id: Column) -> tuple[DataFrame, list[str]]:
+    """``rows``, each with the row of ``groups`` that has its ``keys``, or nulls without one.
+
+    ``size`` is the column of ``groups`` that counts the rows of a group. Groups with a
+    thousandth of all rows or more, of which there can't be more than a thousand, are dealt
+    over all partitions by ``row_id``. Also returns the columns by which the result is dealt.
+    """
+    part, large = own_name(rows, "part_"), own_name(rows, "large_")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * LARGE_SHARE >= total
+    names = groups.filter(is_large).select(*keys, F.lit(True).alias(large))
+    own_part = F.when(F.col(large), F.pmod(F.xxhash64(row_id), F.lit(parts))).otherwise(0).cast("int")
+    dealt = rows.join(F.broadcast(names), keys, "left").withColumn(part, own_part).drop(large)
+    everywhere = F.when(is_large, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(groups.withColumn(part, F.explode(everywhere)), [*keys, part], "left"), [*keys, part]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
