@@ -27,7 +27,7 @@ BEST = 2000
 SCALE = 2_000_000
 CONTAINED = (80, 100)
 MAP_BITS = 25
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Separators end a piece and become a full stop; tabs become spaces.
@@ -85,8 +85,8 @@ def _among(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 def _counted(lang: str, texts: list[bytes], size: int, maps: np.ndarray | None) -> pa.RecordBatch:
-    clean = b".".join(texts).lower().translate(CLEAN).replace(b".", b" . ").split()
-    words = pa.array(clean, pa.binary()).dictionary_encode()
+    clean = b".".join(texts).lower().translate(CLEAN).replace(b".", b" . ")
+    words = pa.array(clean.split(), pa.binary()).dictionary_encode()
     codes, names = words.indices.to_numpy(zero_copy_only=False), words.dictionary
     inside = (codes != pc.index(names, pa.scalar(b".", pa.binary())).as_py()).astype(np.int64)
     # A phrase may start wherever all of its words lie before the next separator.
@@ -196,7 +196,8 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     counted = store(count_phrases(texts, 1).groupBy("lang", frequent.alias("phrase")).agg(F.sum("a").alias("a")), "words")
     totals, words = counted.groupBy("lang").agg(F.sum("a").alias("n")), counted.filter("phrase is not null")
     maps = bit_maps(words.withColumns({"grows": F.lit(True), "ends": F.lit(True)}))
-    pairs = store(score_phrases(count_phrases(texts, 2, maps).filter(F.col("a") >= least), 2, words), "phrases")
+    counted = store(count_phrases(texts, 2, maps).filter(F.col("a") >= least), "phrase_counts")
+    pairs = store(score_phrases(counted, 2, words), "phrases")
 
     wanted = 2 * best
     while True:
@@ -205,8 +206,8 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         found = pairs
         for size in range(3, longest + 1):
             marked = grown.join(floors, "lang").withColumns({"grows": F.col("grow_bound") >= F.col("floor"), "ends": F.col("end_bound") >= F.col("floor")})
-            longer = count_phrases(texts, size, bit_maps(marked)).filter(F.col("a") >= least)
-            grown = store(score_phrases(longer, size, known), "phrases")
+            counted = store(count_phrases(texts, size, bit_maps(marked)).filter(F.col("a") >= least), "phrase_counts")
+            grown = store(score_phrases(counted, size, known), "phrases")
             known, found = known.unionByName(grown.select(*words.columns)), found.unionByName(grown)
         settled = store(surviving(found).join(floors, "lang").filter(F.col("score") >= F.col("floor")), "settled_phrases")
         survivors = settled.groupBy("lang").agg(F.count("*").alias("survivors"))
