@@ -66,7 +66,12 @@ def parsed_calls(call_log: DataFrame) -> DataFrame:
     # A field of another type than expected also counts as corrupt; the body is then
     # parsed once more, without types, to tell this from text that isn't JSON.
     well_formed = p["_corrupt"].isNull() | F.try_parse_json("body").isNotNull()
-    valid = F.col("body").isNotNull() & p.isNotNull() & F.col("body").rlike(r"\}\s*$") & well_formed
+    # The parser stops after the first value. Put in brackets, the whole text must be that
+    # value; a text that closes and opens brackets itself must also fit into braces.
+    one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    in_braces = F.json_object_keys(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull()
+    closed = F.col("body").rlike(r"\}\s*$") & (~F.col("body").rlike(r"\]\s*\[") | in_braces)
+    valid = p.isNotNull() & F.coalesce(one_value & closed, F.lit(False)) & well_formed
     first_choice = F.get(p["choices"], 0)
     status = F.col("status")
     outcome = (
@@ -119,7 +124,7 @@ VERDICT_FIELDS = ("attempt", "outcome", "blocked", "blocked_at", "finish_reason"
 DETAIL_FIELDS = ("summary", "prompt_annotations", "completion_annotations")
 
 
-def request_aggregates(detail: bool = True) -> list:
+def request_aggregates(detail: bool = True, extra: tuple[str, ...] = ()) -> list:
     """Aggregates that fold a request's distinct attempts into its state.
 
     The final attempt is the highest-numbered attempt that is not rate limited; its
@@ -130,9 +135,10 @@ def request_aggregates(detail: bool = True) -> list:
     Without ``detail`` the struct holds only the verdict fields: reports that count
     verdicts then shuffle a few bytes per attempt instead of summary texts and
     annotation lists (the optimizer cannot prune fields out of a ``max_by`` struct).
+    ``extra`` names further columns of the final attempt to keep in it.
     """
     settled = F.col("outcome") != "rate_limited"
-    final = F.struct(*VERDICT_FIELDS, *(DETAIL_FIELDS if detail else ()))
+    final = F.struct(*VERDICT_FIELDS, *(DETAIL_FIELDS if detail else ()), *extra)
     return [
         F.max("request_id").alias("request_id"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -149,7 +155,7 @@ def request_aggregates(detail: bool = True) -> list:
     ]
 
 
-def request_states(call_log: DataFrame, detail: bool = True) -> DataFrame:
+def request_states(call_log: DataFrame, detail: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per request with its attempt history and its final attempt.
 
     Attempts are hash-partitioned on the request key once; de-duplication and the
@@ -164,7 +170,7 @@ def request_states(call_log: DataFrame, detail: bool = True) -> DataFrame:
         parsed.repartition("run_id", "source_id")
         .dropDuplicates(["run_id", "source_id", "attempt_id"])
         .groupBy("run_id", "source_id")
-        .agg(*request_aggregates(detail))
+        .agg(*request_aggregates(detail, extra))
     )
 
 
@@ -186,7 +192,8 @@ def with_labels(states: DataFrame, utterances: DataFrame, label_names: DataFrame
 
 
 def request_ledger(
-    call_log: DataFrame, utterances: DataFrame, label_names: DataFrame, runs: DataFrame, detail: bool = True
+    call_log: DataFrame, utterances: DataFrame, label_names: DataFrame, runs: DataFrame, detail: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Request states with labels and the run's retry budget, and a settled ``state``.
 
@@ -194,7 +201,7 @@ def request_ledger(
     attempt failed), ``bad_label`` (answered or rejected, unusable labels), or, when
     every attempt was rate limited, ``pending`` (attempts left) or ``exhausted``.
     """
-    states = with_labels(request_states(call_log, detail), utterances, label_names)
+    states = with_labels(request_states(call_log, detail, extra), utterances, label_names)
     ledger = join_lookup(states, runs.select("run_id", "max_retries"), "run_id", "left")
     return ledger.withColumn("state", ledger_state())
 

@@ -71,7 +71,7 @@ def _score_batches(factory: ScorerFactory, pacing: Pacing, clock: Clock, request
             out = []
             for req in batch[request_columns].to_dict("records"):
                 attempt = int(req.get("first_attempt") or 1)
-                limit = int(req["max_retries"]) + 1
+                limit = min(int(req["max_retries"]) + 1, int(req.get("last_attempt") or req["max_retries"] + 1))
                 not_before = req.get("not_before")
                 if not_before is not None and not pd.isna(not_before):
                     wait = pd.Timestamp(not_before).timestamp() - clock.now()
@@ -85,7 +85,7 @@ def _score_batches(factory: ScorerFactory, pacing: Pacing, clock: Clock, request
                     started = clock.now()
                     last_call = started
                     try:
-                        status, http_status, body = scorer(req)
+                        status, http_status, body = scorer(req | {"attempt": attempt})
                     except Exception:  # a failed call is logged, never fatal
                         status, http_status, body = "error", None, None
                     finished = clock.now()
@@ -125,7 +125,8 @@ def score_requests(
 
     ``requests`` needs ``run_id``, ``id`` (the request id), ``source_id`` and
     ``max_retries``; optional ``first_attempt`` and ``not_before`` resume a request
-    part-way. All other columns (prompt, messages, decoding parameters, deployment)
+    part-way and ``last_attempt`` ends it early. The scorer gets the number of each
+    ``attempt`` too. All other columns (prompt, messages, decoding parameters, deployment)
     are passed to the scorer untouched.
     """
     columns = requests.columns

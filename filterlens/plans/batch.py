@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filterlens import schemas
-from filterlens.operators import calls, corpus, legacy, metrics, runs
+from filterlens.operators import calls, consensus, corpus, legacy, metrics, runs
 from filterlens.operators.lookups import join_lookup
 from filterlens.plans import jobs
 from filterlens.session import work_dir
@@ -157,6 +157,17 @@ def export_results_csv(spark: SparkSession, tables_root: str, out_dir: str | Non
     )
 
 
+def harm_from_verdicts(spark: SparkSession, tables_root: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each utterance is harmful by all runs' verdicts; writes each run's ``filter_rates``."""
+    out = _out(spark, out_dir, "harm_from_verdicts")
+    t = Tables(spark, tables_root)
+    # One id per run, which the runs lookup table bounds.
+    run_ids = sorted(r.run_id for r in t.call_log.select("run_id").distinct().collect())
+    scored, rates = consensus.harm_from_verdicts(calls.results_full(jobs.ledger(t, detail=False)), run_ids)
+    rates.write.mode("overwrite").parquet(f"{out}/filter_rates")
+    return scored
+
+
 # --- incremental report refresh ------------------------------------------------------
 
 
@@ -203,12 +214,12 @@ def refresh_label_set_reports(
         log = call_log.where(F.col("run_id").isin([r.run_id for r in digests]))
         ledger = calls.request_ledger(log, utterances, label_names, runs_table, detail=False)
         counts = metrics.label_set_counts(calls.results_full(ledger))
-        results_io.overwrite_partitions(metrics.rate_by_label_set(counts), report_path, ["run_id"])
         processed = spark.createDataFrame(digests, "run_id long, attempts long, digest decimal(38,0)")
+        # A run without results any more gets an empty row, which replaces its old report.
+        report = processed.select("run_id").join(metrics.rate_by_label_set(counts), "run_id", "left")
+        results_io.overwrite_partitions(report, report_path, ["run_id"])
         results_io.overwrite_partitions(processed, seen_path, ["run_id"])
-    return spark.read.parquet(report_path).select(
-        "run_id", "category_big", "category", "filtered_count", "filtered_mean", "position"
-    )
+    return results_io.read_runs(spark, report_path, schemas.LABEL_SET_REPORT, "category_big")
 
 
 def refresh_reports(spark: SparkSession, tables_root: str, out_dir: str | None = None) -> DataFrame:

@@ -154,7 +154,7 @@ def retry_failed(
     resumes each at its next attempt number no earlier than its back-off allows, and
     appends the new attempts to ``<out_dir>/retries`` (one partition per round).
     Rounds stop when nothing is owed, which the runs' retry limits ensure. Requests whose
-    utterance has no text or no usable label can't be sent and are listed in
+    utterance is missing or has no text or no usable label can't be sent and are listed in
     ``<out_dir>/unsendable``. Returns the final state of every request that
     was retried.
     """
@@ -164,7 +164,7 @@ def retry_failed(
     log = call_log
     for round_no in count():
         owed = calls.resume_run(calls.request_states(log, detail=False), runs_table)
-        owed = owed.join(utterances.select("source_id", "text", "label"), "source_id")
+        owed = owed.join(utterances.select("source_id", "text", "label"), "source_id", "left")
         sendable = F.coalesce(taxonomy.valid(F.col("label")) & F.col("text").isNotNull(), F.lit(False))
         if round_no == 0:
             owed.where(~sendable).select("run_id", "request_id", "source_id").write.mode("overwrite").parquet(f"{out}/unsendable")

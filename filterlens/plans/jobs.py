@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, tables_root)`` and returns the answer as a lazy
 DataFrame over the whole input tables. Jobs that also persist tables (reports,
-results, quarantines) live in :mod:`filterlens.plans.runs`.
+results, quarantines) live in :mod:`filterlens.plans.batch`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filterlens.functions.labels import Taxonomy
-from filterlens.operators import calls, corpus, legacy, metrics, runs, traffic, verdicts
+from filterlens.operators import audits, calls, corpus, history, legacy, metrics, runs, traffic, verdicts, wording
 from filterlens.sources.tables import Tables
 
 
@@ -247,6 +247,42 @@ def corpus_coverage(spark: SparkSession, tables_root: str) -> DataFrame:
     return runs.corpus_coverage(_verdicts(Tables(spark, tables_root)))
 
 
+def audit_runs(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return audits.audit_runs(t.call_log, t.runs, t.utterances, _taxonomy(t))
+
+
+def comparable_block_rates(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return audits.comparable_block_rates(_label_set_counts(t), t.utterances, _taxonomy(t))
+
+
+def report_history(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return history.report_history(t.call_log, t.utterances, t.label_names)
+
+
+def filter_change_points(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    timed = calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs, detail=False, extra=("requested_at",))
+    return history.filter_change_points(timed)
+
+
+# --- wording ------------------------------------------------------------------------
+
+
+def trigger_words(spark: SparkSession, tables_root: str) -> DataFrame:
+    return wording.trigger_words(_verdicts(Tables(spark, tables_root)))
+
+
+def copy_verdict_conflicts(spark: SparkSession, tables_root: str) -> DataFrame:
+    return wording.copy_verdict_conflicts(_verdicts(Tables(spark, tables_root)))
+
+
+def false_alarm_themes(spark: SparkSession, tables_root: str) -> DataFrame:
+    return wording.false_alarm_themes(_verdicts(Tables(spark, tables_root)))
+
+
 # --- annotations and policies -------------------------------------------------------
 
 
@@ -320,7 +356,7 @@ def legacy_vs_log_agreement(spark: SparkSession, tables_root: str) -> DataFrame:
 def union_runs(spark: SparkSession, tables_root: str) -> DataFrame:
     t = Tables(spark, tables_root)
     return legacy.union_runs(
-        _results(t),
+        _verdicts(t),
         t.runs,
         legacy.import_legacy_results(t.legacy_results),
         legacy.legacy_run_identity(t.legacy_results),

@@ -180,3 +180,14 @@ RESULTS = T.StructType(
         T.StructField("attempts", T.IntegerType()),
     ]
 )
+
+LABEL_SET_REPORT = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("category_big", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("filtered_count", T.LongType()),
+        T.StructField("filtered_mean", T.DoubleType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)

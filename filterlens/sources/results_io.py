@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filterlens.operators.lookups import join_lookup
+from filterlens.session import work_dir
 
 # Stands for null in CSV files, where an empty field is an empty text.
 NULL_MARK = "\\N"
@@ -80,11 +81,21 @@ def overwrite_runs(df: DataFrame, seen: DataFrame, path: str) -> None:
     overwrite_partitions(df.unionByName(without_rows, allowMissingColumns=True), path, ["run_id"])
 
 
-def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by ``overwrite_runs``; empty if no run was ever written."""
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder, and read from there.
+
+    What follows reads the same rows every time, and a lost executor repeats nothing before.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType, filled: str = "request_id") -> DataFrame:
+    """A table with a row for every run, without the rows that lack the column ``filled``; empty if never written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("request_id").isNotNull())
+    return spark.read.schema(schema).parquet(path).where(F.col(filled).isNotNull())
 
 
 def staging_path(root: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filterlens import schemas
 from filterlens.functions.formatting import hour_start
+from filterlens.functions.labels import BENIGN, HARMFUL
 from filterlens.operators import calls, metrics
 from filterlens.operators.lookups import join_lookup
 from filterlens.streaming import changelog
@@ -91,6 +92,9 @@ class ResultsSink:
                 # Only the touched runs' folders are read; untouched runs keep their rates.
                 current = current_results(spark, self.results_path, RATE_COLUMNS, runs=touched)
                 rates = metrics.rate_by_class(metrics.label_set_counts(current))
+                # A class that lost its last row gets an empty one, which replaces its old rate.
+                classes = spark.createDataFrame([(r, c) for r in touched for c in (HARMFUL, BENIGN)], "run_id long, category_big string")
+                rates = classes.join(rates, ["run_id", "category_big"], "left")
                 changelog.append_batch(rates, self.rates_path, batch_id)
         finally:
             if reused:
@@ -112,7 +116,7 @@ def current_failures(spark: SparkSession, failures_path: str) -> DataFrame:
 
 
 def current_rates(spark: SparkSession, rates_path: str) -> DataFrame:
-    return changelog.latest(spark, rates_path, ("run_id", "category_big")).select(
+    return changelog.latest(spark, rates_path, ("run_id", "category_big")).where(F.col("rows").isNotNull()).select(
         "run_id", "category_big", "rows", "filtered_count", "filtered_mean"
     )
 

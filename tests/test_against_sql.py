@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import compare
-from filterlens.operators import calls_sql, corpus_sql, legacy_sql, reports_sql
+from filterlens.operators import analysis_sql, calls_sql, corpus_sql, legacy_sql, reports_sql
 from filterlens.plans import batch, jobs
 
 CHECKED = [
@@ -58,6 +58,12 @@ CHECKED = [
     ("match_legacy_texts", legacy_sql.MATCH_LEGACY_TEXTS_SQL),
     ("import_legacy_results", legacy_sql.IMPORT_LEGACY_RESULTS_SQL),
     ("legacy_vs_log_agreement", legacy_sql.LEGACY_VS_LOG_AGREEMENT_SQL),
+    ("filter_change_points", analysis_sql.FILTER_CHANGE_POINTS_SQL),
+    ("report_history", analysis_sql.REPORT_HISTORY_SQL),
+    ("audit_runs", analysis_sql.AUDIT_RUNS_SQL),
+    ("trigger_words", analysis_sql.TRIGGER_WORDS_SQL),
+    ("comparable_block_rates", analysis_sql.COMPARABLE_BLOCK_RATES_SQL),
+    ("copy_verdict_conflicts", analysis_sql.COPY_VERDICT_CONFLICTS_SQL),
 ]
 
 
