@@ -58,10 +58,13 @@ def comparable_block_rates(counts: DataFrame, utterances: DataFrame, taxonomy: T
     mix = corpus.usable(utterances, taxonomy, split).groupBy(coarse_class(names).alias("category_big"), label_set_key(names).alias("category")).agg(F.count("*").alias("utterances"))
     share = F.col("utterances") / F.sum("utterances").over(Window.partitionBy("category_big"))
     weighted = counts.join(mix.withColumn("weight", share), ["category_big", "category"], "left")
+    rate = F.col("filtered_count") / F.col("rows")
     rates = weighted.groupBy("run_id", "category_big").agg(
         F.sum("rows").alias("rows"), F.sum("filtered_count").alias("filtered"),
         F.coalesce(F.sum("weight"), F.lit(0.0)).alias("coverage"),
-        F.sum(F.col("weight") * F.col("filtered_count") / F.col("rows")).alias("weighted"),
+        F.sum(F.col("weight") * rate).alias("weighted"), F.min(rate).alias("lowest"), F.max(rate).alias("highest"),
     )
-    standard = F.when(F.col("coverage") > 0, F.col("weighted") / F.nullif(F.col("coverage"), F.lit(0.0)))
+    # Rounding must not take a mean beyond the rates that it is made of.
+    mean = F.greatest("lowest", F.least(F.col("highest"), F.col("weighted") / F.nullif(F.col("coverage"), F.lit(0.0))))
+    standard = F.when(F.col("coverage") > 0, mean)
     return rates.select("run_id", "category_big", ratio(F.col("filtered"), F.col("rows")).alias("raw_rate"), standard.alias("standard_rate"), "coverage")

@@ -119,56 +119,3 @@ def duplicate_texts(utterances: DataFrame) -> DataFrame:
     )
     return groups.where(F.col("members") >= 2)
 
-
-def _shingles(text, width: int):
-    """Distinct character shingles of a normalised text."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, width)))
-
-
-def near_duplicate_texts(
-    utterances: DataFrame, threshold: float = 0.8, width: int = 4, bands: int = 16, rows_per_band: int = 4
-) -> DataFrame:
-    """Pairs of utterances whose normalised texts are highly similar but not identical.
-
-    MinHash over character shingles, computed in the JVM, with locality-sensitive
-    banding: utterances sharing a band bucket are candidates. Each bucket links its
-    members to one representative (its smallest id) instead of pairing all members,
-    so a huge bucket costs linear work. Every candidate is then verified with the
-    exact Jaccard similarity of the two shingle sets. Output pairs are
-    (representative, member); members of one near-duplicate cluster are connected
-    through representatives.
-    """
-    hashes = bands * rows_per_band
-    docs = (
-        utterances.select("source_id", normalise_for_duplicates(F.col("text")).alias("norm_text"))
-        .where(F.col("norm_text").isNotNull() & (F.length("norm_text") >= width))
-        .withColumn("shingles", _shingles(F.col("norm_text"), width))
-    )
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(hashes - 1)),
-        lambda h: F.array_min(F.transform(F.col("shingles"), lambda s: F.xxhash64(h, s))),
-    )
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)),
-    )
-    banded = docs.withColumn("sig", signature).select("source_id", F.posexplode(keys).alias("band", "bucket"))
-    reps = banded.groupBy("band", "bucket").agg(F.min("source_id").alias("rep"), F.count(F.lit(1)).alias("size"))
-    candidates = (
-        banded.join(reps.where(F.col("size") > 1), ["band", "bucket"])
-        .where(F.col("source_id") != F.col("rep"))
-        .select(F.col("rep").alias("source_id_a"), F.col("source_id").alias("source_id_b"))
-        .distinct()
-    )
-    a = docs.select(F.col("source_id").alias("source_id_a"), F.col("norm_text").alias("text_a"),
-                    F.col("shingles").alias("sh_a"))
-    b = docs.select(F.col("source_id").alias("source_id_b"), F.col("norm_text").alias("text_b"),
-                    F.col("shingles").alias("sh_b"))
-    verified = candidates.join(a, "source_id_a").join(b, "source_id_b").select(
-        "source_id_a",
-        "source_id_b",
-        (F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))).alias("jaccard"),
-        (F.col("text_a") == F.col("text_b")).alias("same_text"),
-    )
-    return verified.where((F.col("jaccard") >= threshold) & ~F.col("same_text")).drop("same_text")

@@ -1,17 +1,20 @@
 """Models of the filter's behaviour: a block predictor and per-run label effects.
 
-Both train with Spark ML on the results table, so fitting is distributed. Held-out
-evaluation splits by utterance (a hash of ``source_id``), so no utterance is seen in
+The predictor trains with Spark ML on the results table, the effects on counts per label
+set. Held-out evaluation splits by utterance (a hash of ``source_id``), so no utterance is seen in
 training under one run and tested under another.
 """
 
 from __future__ import annotations
 
+from math import erfc, sqrt
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,6 @@ from filterlens.operators.lookups import join_lookup
 HOLDOUT_FIFTHS = 1
 # Probability bins used to compute a per-run AUC without ranking a whole run in one task.
 AUC_BINS = 1000
-# GLM design width limit of Spark's IRLS solver.
-MAX_GLM_FEATURES = 4096
 
 
 def _held_out() -> F.Column:
@@ -111,62 +112,44 @@ def binned_auc(scored: DataFrame) -> DataFrame:
     )
 
 
-def label_block_effects(results: DataFrame, class_names: list[str], run_ids: list[int]) -> DataFrame:
-    """Per run and class, the log-odds change of being blocked when the class is present.
-
-    One binomial GLM is fitted for all runs at once: each run has its own intercept
-    and its own coefficient per class (run x class indicator features). The design
-    is block-diagonal, so the fit equals separate per-run fits, in one distributed
-    job. Coefficients hold the other labels of the utterance fixed.
+def _effects(prior_sd: float):
+    def fit(sets: pd.DataFrame) -> pd.DataFrame:
+        """A logistic fit of one run's label sets, weighted by their rows."""
+        names = sorted({c for classes in sets["classes"] for c in classes})
+        has = np.array([[c in classes for c in names] for classes in sets["classes"]], float).reshape(len(sets), -1)
+        x, n, k = np.column_stack([np.ones(len(sets)), has]), sets["n"].to_numpy(float), sets["k"].to_numpy(float)
+        prior, w = np.diag([1e-6, *[prior_sd**-2] * len(names)]), np.zeros(len(names) + 1)
+
+        def loss(w: np.ndarray) -> float:
+            return float(n @ np.logaddexp(0, x @ w) - k @ (x @ w) + w @ prior @ w / 2)
+
+        while True:
+            p = 1 / (1 + np.exp(-(x @ w)))
+            curvature = x.T @ (x * (n * p * (1 - p))[:, None]) + prior
+            step = np.linalg.solve(curvature, x.T @ (k - n * p) - prior @ w)
+            while loss(w + step) > loss(w) and np.abs(step).max() > 1e-8:
+                step /= 2
+            w = w + step
+            if np.abs(step).max() <= 1e-8:
+                break
+        errors = np.sqrt(np.diag(np.linalg.inv(curvature)))[1:]
+        return pd.DataFrame({
+            "run_id": sets["run_id"].iat[0], "class_name": names, "log_odds": w[1:], "std_error": errors,
+            "p_value": [erfc(abs(z) / sqrt(2)) for z in w[1:] / errors], "rows_with_class": (has.T @ n).astype(int), "odds_ratio": np.exp(w[1:]),
+        })
+
+    return fit
+
+
+def label_block_effects(results: DataFrame, prior_sd: float = 3.0) -> DataFrame:
+    """Per run and class that it has, how much the class raises the log-odds of being blocked.
+
+    Other labels of the utterance are held fixed. Rows with the same classes are counted
+    first, so a run's fit reads at most one row per set of classes. Effects are drawn
+    towards 0 by a normal prior with standard deviation ``prior_sd``, which keeps them
+    finite where a class is always blocked, and settles what overlapping classes leave open.
     """
-    n_classes = len(class_names)
-    width = len(run_ids) * (n_classes + 1)
-    if width > MAX_GLM_FEATURES:
-        raise ValueError(f"{width} run x class features exceed the GLM solver's {MAX_GLM_FEATURES}")
-    run_index = F.create_map(*[F.lit(x) for i, r in enumerate(run_ids) for x in (r, i)])
-    class_index = F.create_map(*[F.lit(x) for i, c in enumerate(class_names) for x in (c, i)])
-    base = F.element_at(run_index, F.col("run_id")) * (n_classes + 1)
-    active = F.array_union(
-        F.array(base),
-        F.transform(
-            F.filter(F.array_distinct("category"), lambda c: F.map_contains_key(class_index, c)),
-            lambda c: base + 1 + F.element_at(class_index, c),
-        ),
-    )
-    design = results.where(F.col("run_id").isin(run_ids)).select(
-        F.col("filtered").cast("double").alias("label"),
-        array_to_vector(
-            F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.array_contains(active, i).cast("double"))
-        ).alias("features"),
-    )
-    glm = GeneralizedLinearRegression(
-        family="binomial", link="logit", fitIntercept=False, regParam=1e-4, maxIter=50, solver="irls"
-    )
-    fitted = glm.fit(design)
-    coefficients = fitted.coefficients.toArray().tolist()
-    try:
-        errors = fitted.summary.coefficientStandardErrors
-        p_values = fitted.summary.pValues
-    except Exception:  # standard errors need a non-singular design
-        errors, p_values = [None] * width, [None] * width
-    spark = results.sparkSession
-    rows = []
-    for i, r in enumerate(run_ids):
-        for j, c in enumerate(class_names):
-            k = i * (n_classes + 1) + 1 + j
-            rows.append((r, c, float(coefficients[k]), errors[k], p_values[k]))
-    table = spark.createDataFrame(
-        rows, "run_id long, class_name string, log_odds double, std_error double, p_value double"
-    )
-    support = (
-        results.where(F.col("run_id").isin(run_ids))
-        .select("run_id", F.explode(F.array_distinct("category")).alias("class_name"))
-        .groupBy("run_id", "class_name")
-        .agg(F.count(F.lit(1)).alias("rows_with_class"))
-    )
-    return (
-        table.join(support, ["run_id", "class_name"], "left")
-        .withColumn("rows_with_class", F.coalesce("rows_with_class", F.lit(0)))
-        .where(F.col("rows_with_class") > 0)
-        .withColumn("odds_ratio", F.exp("log_odds"))
-    )
+    classes = F.sort_array(F.array_distinct("category"))
+    sets = results.groupBy("run_id", classes.alias("classes")).agg(F.count("*").alias("n"), F.count_if("filtered").alias("k"))
+    schema = "run_id long, class_name string, log_odds double, std_error double, p_value double, rows_with_class long, odds_ratio double"
+    return sets.groupBy("run_id").applyInPandas(_effects(prior_sd), schema)

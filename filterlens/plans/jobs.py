@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filterlens.functions.labels import Taxonomy
-from filterlens.operators import audits, calls, corpus, history, legacy, metrics, runs, traffic, verdicts, wording
+from filterlens.operators import audits, calls, corpus, history, legacy, metrics, near_copies, runs, traffic, verdicts, wording
 from filterlens.sources.tables import Tables
 
 
@@ -367,7 +367,7 @@ def union_runs(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, tables_root: str) -> DataFrame:
-    return corpus.near_duplicate_texts(Tables(spark, tables_root).utterances)
+    return near_copies.near_duplicate_texts(Tables(spark, tables_root).utterances)
 
 
 def block_rate_bootstrap(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -388,7 +388,4 @@ def label_block_effects(spark: SparkSession, tables_root: str) -> DataFrame:
     from filterlens.operators import modeling
 
     t = Tables(spark, tables_root)
-    names = [name for _, name in _taxonomy(t).names]
-    # Run ids come from the runs lookup table, which is small.
-    run_ids = [r.run_id for r in t.runs.select("run_id").orderBy("run_id").collect()]
-    return modeling.label_block_effects(_verdicts(t), names, run_ids)
+    return modeling.label_block_effects(_verdicts(t))

@@ -78,7 +78,9 @@ def overwrite_runs(df: DataFrame, seen: DataFrame, path: str) -> None:
     """
     runs = seen.select("run_id").distinct()
     without_rows = runs.join(df.select("run_id").distinct(), "run_id", "left_anti")
-    overwrite_partitions(df.unionByName(without_rows, allowMissingColumns=True), path, ["run_id"])
+    rows = df.unionByName(without_rows, allowMissingColumns=True)
+    # Rows of a run go to as many tasks as their size needs, not a file of every run from each task.
+    overwrite_partitions(rows.hint("rebalance", F.col("run_id")), path, ["run_id"])
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import compare
 from builders import RATE_LIMITED, TableSet, annotations, answered, rejected
 from filterlens.functions.labels import Taxonomy
-from filterlens.operators import calls, corpus, metrics, ordinals, runs
+from filterlens.operators import calls, corpus, metrics, modeling, near_copies, ordinals, runs, uncertainty
 from filterlens.plans import batch, jobs
 from filterlens.sources import results_io
 from filterlens.sources.tables import Tables
@@ -127,6 +127,47 @@ def test_near_duplicates_against_brute_force(spark, scratch):
     assert members <= linked
 
 
+def test_chains_of_edits_are_connected_and_every_near_copy_is_listed(spark):
+    # Made-up words; each text changes one more word of the one before.
+    words = [f"wort{i}" for i in range(40)]
+    chains = [" ".join([f"neu{c}x{i}" if i < edits else f"{c}{w}" for i, w in enumerate(words)]) for c in range(3) for edits in range(12)]
+    rows = [(i, t) for i, t in enumerate(chains + [chains[5].upper(), chains[20] + " ", "ab", "AB", "abc", "", None])]
+    found = near_copies.near_duplicate_texts(spark.createDataFrame(rows, "source_id long, text string"), block=4).collect()
+    norm = {i: t.lower().strip() for i, t in rows if t}
+    truth = {(a, b) for a, b in itertools.combinations(norm, 2) if norm[a] != norm[b] and _jaccard(norm[a], norm[b]) >= 0.8}
+    pairs = {(r.source_id_a, r.source_id_b) for r in found}
+
+    def families(links):
+        root = {i: i for i in norm}
+        for _ in norm:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    assert pairs <= truth and len(pairs) == len(found)
+    assert families(pairs) == families(truth) and {x for p in pairs for x in p} == {x for p in truth for x in p}
+
+
+def test_label_effects_have_errors_and_follow_the_odds(spark):
+    rows = [(run, ["Age"] if i % 2 else ["Race", "Age"], i % 20 < (12 if i % 2 == 0 else 3)) for run in (1, 2) for i in range(2000 * run)]
+    rows += [(3, ["Age"], True)]
+    got = {(r.run_id, r.class_name): r for r in modeling.label_block_effects(spark.createDataFrame(rows, "run_id long, category array<string>, filtered boolean")).collect()}
+    assert set(got) == {(1, "Age"), (1, "Race"), (2, "Age"), (2, "Race"), (3, "Age")}
+    odds = math.log((6 / 4) / (1 / 9))
+    assert got[1, "Race"].log_odds == pytest.approx(odds, abs=0.02) and got[1, "Race"].rows_with_class == 1000
+    assert got[1, "Race"].std_error == pytest.approx(math.sqrt(1 / 600 + 1 / 400 + 1 / 100 + 1 / 900), rel=0.02)
+    assert got[1, "Race"].p_value < 1e-9 and all(r.std_error > 0 for r in got.values())
+
+
+def test_differences_are_drawn_from_paired_verdicts(spark):
+    # Both policies agree on every utterance, so no draw of utterances can tell them apart.
+    results = spark.createDataFrame([(run, i, ["Age"], i % 3 == 0) for run in (1, 2) for i in range(90)], "run_id long, source_id long, category array<string>, filtered boolean")
+    configs = spark.createDataFrame([(1, "m", "v", "low"), (2, "M ", "v", "high")], "run_id long, model string, model_version string, policy string")
+    rows = uncertainty.block_rate_bootstrap(results, configs, configs).collect()
+    assert [(r.estimate, r.lower, r.upper) for r in rows if r.policy_b is not None] == [(0.0, 0.0, 0.0)]
+    assert all(r.lower < 1 / 3 < r.upper for r in rows if r.policy_b is None)
+
+
 def test_bootstrap_intervals_hold_their_estimates(spark, data_dir):
     rows = jobs.block_rate_bootstrap(spark, f"{data_dir}/sf0.01").collect()
     assert rows
