@@ -21,7 +21,8 @@ from filterlens.llm.common import hashed, maybe_among, own_name, plain_words, re
 from filterlens.llm.lexicon import find, frequency_floor
 
 CUTOFF = 0.7
-FIT_ROWS = 200_000
+#: Labelled texts to learn from, at most: enough for the expressions in use, whatever the size of the corpus.
+FIT_ROWS = 30_000
 FOLDS = 3
 HELD_OUT = 1
 #: Labelled texts are cut into so many parts; the curve sees each part as models of the others score it.
@@ -144,8 +145,8 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_id_col: str = "doc_id", label_col: str = "toxic", fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` with ``score``, the probability that a text is toxic.
 
-    The word models learn from all labelled rows outside the held-out fold, the curve from
-    at most ``fit_rows`` of them, each as models of the other parts score it. An id with
+    The word models and the curve learn from ``fit_rows`` labelled ids outside the held-out
+    fold, or all if there are fewer, each scored by models of the other parts. An id with
     several labels is toxic if any says so; null ids and labels are left out. Null and
     wordless texts get the score of a text of unknown words. Where there are no labels of
     both kinds to learn from, every score is 0. A taken name gets a trailing underscore.
@@ -157,7 +158,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.filter(label.isNotNull()).groupBy(F.col(f"`{label_id_col}`").alias("label_id")).agg(F.max(label.cast("int")).alias("toxic"))
     words = hashed(plain_words(F.lower(text)))
     slim = keyed.select(F.col(key).alias("row_key"), id_.alias("id"), text.alias("text"))
-    teaching = known.filter(fold(F.col("label_id")) != HELD_OUT)
+    spread = F.xxhash64(F.col("label_id").cast("string"))
+    teaching = store(known.filter(fold(F.col("label_id")) != HELD_OUT).orderBy(spread, "label_id").limit(fit_rows), "teaching_labels")
     # Only texts that may have a label are shuffled.
     near = maybe_among(slim.filter(fold(F.col("id")) != HELD_OUT), F.xxhash64(F.col("id").cast("string")), teaching.select(F.xxhash64(F.col("label_id").cast("string"))))
     labelled = near.join(teaching, F.col("id") == F.col("label_id"))
