@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filterlens.functions.labels import Taxonomy
-from filterlens.operators import audits, calls, corpus, history, legacy, metrics, near_copies, runs, traffic, verdicts, wording
+from filterlens.operators import audits, calls, corpus, history, legacy, merging, metrics, near_copies, planning, runs, traffic, tuning, verdicts, wording
 from filterlens.sources.tables import Tables
 
 
@@ -26,6 +26,11 @@ def ledger(t: Tables, detail: bool = True) -> DataFrame:
     return calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs, detail)
 
 
+def _timed_ledger(t: Tables) -> DataFrame:
+    """The ledger with the time of each final attempt."""
+    return calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs, detail=False, extra=("requested_at",))
+
+
 def _results(t: Tables) -> DataFrame:
     """Result rows with summaries and annotations, for jobs that read them."""
     return calls.results_full(ledger(t))
@@ -264,8 +269,35 @@ def report_history(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def filter_change_points(spark: SparkSession, tables_root: str) -> DataFrame:
     t = Tables(spark, tables_root)
-    timed = calls.request_ledger(t.call_log, t.utterances, t.label_names, t.runs, detail=False, extra=("requested_at",))
-    return history.filter_change_points(timed)
+    return history.filter_change_points(_timed_ledger(t))
+
+
+def merge_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    matches, identity = legacy.match_legacy_texts(t.legacy_results, t.utterances), legacy.legacy_run_identity(t.legacy_results)
+    return merging.merge_verdicts(_timed_ledger(t), t.runs, t.legacy_results, matches, identity)
+
+
+# --- the next run -------------------------------------------------------------------
+
+
+def plan_next_sample(spark: SparkSession, tables_root: str, n: int = 2000) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return planning.plan_next_sample(_verdicts(t), t.runs, t.utterances, _taxonomy(t), n)
+
+
+def rate_limit_load(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return planning.rate_limit_load(t.call_log, t.runs)
+
+
+def choose_filter_levels(spark: SparkSession, tables_root: str) -> DataFrame:
+    t = Tables(spark, tables_root)
+    return tuning.choose_filter_levels(_results(t), t.runs)
+
+
+def build_blocklist(spark: SparkSession, tables_root: str, size: int = 20) -> DataFrame:
+    return tuning.build_blocklist(_verdicts(Tables(spark, tables_root)), size)
 
 
 # --- wording ------------------------------------------------------------------------
@@ -279,6 +311,10 @@ def copy_verdict_conflicts(spark: SparkSession, tables_root: str) -> DataFrame:
     return wording.copy_verdict_conflicts(_verdicts(Tables(spark, tables_root)))
 
 
+def single_word_flips(spark: SparkSession, tables_root: str) -> DataFrame:
+    return wording.single_word_flips(_verdicts(Tables(spark, tables_root)))
+
+
 def false_alarm_themes(spark: SparkSession, tables_root: str) -> DataFrame:
     return wording.false_alarm_themes(_verdicts(Tables(spark, tables_root)))
 

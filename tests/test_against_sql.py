@@ -64,6 +64,11 @@ CHECKED = [
     ("trigger_words", analysis_sql.TRIGGER_WORDS_SQL),
     ("comparable_block_rates", analysis_sql.COMPARABLE_BLOCK_RATES_SQL),
     ("copy_verdict_conflicts", analysis_sql.COPY_VERDICT_CONFLICTS_SQL),
+    ("rate_limit_load", analysis_sql.RATE_LIMIT_LOAD_SQL),
+    ("plan_next_sample", analysis_sql.PLAN_NEXT_SAMPLE_SQL),
+    ("choose_filter_levels", analysis_sql.CHOOSE_FILTER_LEVELS_SQL),
+    ("merge_verdicts", analysis_sql.MERGE_VERDICTS_SQL),
+    ("single_word_flips", analysis_sql.SINGLE_WORD_FLIPS_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from math import prod
 import pytest
 
 from builders import RATE_LIMITED, T0, TableSet, answered
-from filterlens.operators import consensus, corpus, inference, wording
+from filterlens.operators import consensus, corpus, inference, tuning, wording
 from filterlens.plans import batch, benchmark, jobs, resumable
 from filterlens.sources.tables import Tables
 from filterlens.streaming import results as streams
@@ -190,3 +190,22 @@ def test_history_follows_late_and_replaced_verdicts(spark, scratch):
     got = sorted((r["day"], r["rows"], r["filtered_count"]) for r in jobs.report_history(spark, ts.write()).collect())
     first = T0.date()
     assert got == [(first + dt.timedelta(days=d), n, b) for d, n, b in ((0, 1, 1), (2, 2, 1), (3, 1, 0), (5, 2, 0))]
+
+
+def test_blocklist_equals_greedy_choice_by_hand(spark):
+    texts = ["bad day", "bad BAD luck", "good day", "worse luck", "worse day", "good luck worse", "bad", None, "a b c"]
+    rows = [(run, i, texts[(i * 5 + run) % 9], ["Age" if (i + run) % 3 else "Not Hate Speech"], i % 7 == 0) for run in (1, 2, 3) for i in range(50)]
+    rows += [(4, 1, "only harmless words", ["Not Hate Speech"], False)]
+    results = spark.createDataFrame(rows, "run_id long, source_id long, content string, category array<string>, filtered boolean")
+    want = []
+    for run in (1, 2, 3, 4):
+        left = [(set((c or "").lower().split()), "Age" in k) for r, _, c, k, f in rows if r == run and not f]
+        for position in range(1, 5):
+            gains = {w: sum((1 if harmful else -1) for words, harmful in left if w in words) for w in set().union(*[words for words, _ in left])}
+            word = min(gains, key=lambda w: (-gains[w], w), default=None)
+            if word is None or gains[word] <= 0:
+                break
+            caught = [harmful for words, harmful in left if word in words]
+            want.append((run, position, word, sum(caught), len(caught) - sum(caught)))
+            left = [(words, harmful) for words, harmful in left if word not in words]
+    assert sorted(tuple(r) for r in tuning.build_blocklist(results, size=4).collect()) == want
