@@ -5,9 +5,9 @@ A repeated delivery repeats a row exactly, so attempts are de-duplicated on
 ``attempt_id``. Every body is parsed once, on the map side, into the few fields the
 evaluation reads; the body itself never crosses a shuffle.
 
-A request is ``(run_id, source_id)``. Its attempts meet in one hash shuffle on that
-pair (fine-grained, so a run holding a tenth of the log does not skew it), where
-duplicates are dropped and the request's state is aggregated in the same stage.
+A request is ``(run_id, source_id)``. Its attempts meet in one hash shuffle on the
+utterance (fine-grained, so a run holding a tenth of the log does not skew it), where
+duplicates are dropped, the request's state is aggregated and the corpus is joined.
 """
 
 from __future__ import annotations
@@ -158,7 +158,7 @@ def request_aggregates(detail: bool = True, extra: tuple[str, ...] = ()) -> list
 def request_states(call_log: DataFrame, detail: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per request with its attempt history and its final attempt.
 
-    Attempts are hash-partitioned on the request key once; de-duplication and the
+    Attempts are hash-partitioned on the utterance once; de-duplication and the
     aggregation then both run inside that partitioning, so the log crosses one
     shuffle, and only parsed fields (never raw bodies) cross it. ``detail`` keeps the
     final attempt's summary and annotations (see :func:`request_aggregates`).
@@ -167,7 +167,7 @@ def request_states(call_log: DataFrame, detail: bool = True, extra: tuple[str, .
     if not detail:
         parsed = parsed.drop(*DETAIL_FIELDS)
     return (
-        parsed.repartition("run_id", "source_id")
+        parsed.repartition("source_id")
         .dropDuplicates(["run_id", "source_id", "attempt_id"])
         .groupBy("run_id", "source_id")
         .agg(*request_aggregates(detail, extra))
