@@ -12,9 +12,11 @@ dense text outside it: layouts give such names to what wraps the article, too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -46,10 +48,13 @@ PLAIN = 0.1
 
 @dataclass
 class Line:
-    """A block's text, how much of it is links, its tags and the elements around it."""
+    """A block's text, how much of it is links, its tags, and the innermost elements around it.
 
-    path: tuple[tuple[int, str], ...]
-    named: frozenset[int] = frozenset()
+    ``inside`` is one that can hold an article, ``named`` one named as surroundings; 0 is none.
+    """
+
+    inside: int = 0
+    named: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     tags: int = 1
@@ -59,26 +64,49 @@ class Line:
         return " ".join("".join(self.parts).split())
 
 
+class Element(NamedTuple):
+    """An open element: whether its text is left out or linked, and what lines in it lie in."""
+
+    tag: str
+    outside: bool
+    linked: bool
+    inside: int
+    named: int
+    breaks: bool
+
+
 class Lines(HTMLParser):
-    """Collects the lines of a page that lie outside menus, forms and the like."""
+    """Collects the lines of a page that lie outside menus, forms and the like.
+
+    Elements that can hold an article, and those named as surroundings, are numbered as they
+    open. ``around`` has the number of the next one of the same sort around each, so that
+    deeply nested pages take no more time and memory than others of their length.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
-        self.named: set[int] = set()
+        self.open = [Element("", False, False, 0, 0, True)]
+        self.still_open: Counter[str] = Counter()
+        self.around: dict[int, int] = {}
+        self.tags: dict[int, str] = {}
         self.count = 0
-        self.lines = [Line(())]
+        self.lines = [Line()]
 
     def _break(self) -> None:
-        named = frozenset(n for _, n, _ in self.open if n in self.named)
-        self.lines.append(Line(tuple((n, tag) for tag, n, _ in self.open if tag in CONTAINERS), named))
+        self.lines.append(Line(self.open[-1].inside, self.open[-1].named))
 
     def _close(self, at: int) -> None:
-        block = any(tag in BLOCKS or n in self.named for tag, n, _ in self.open[at:])
+        closed = self.open[at:]
         del self.open[at:]
-        if block:
+        self.still_open.subtract(element.tag for element in closed)
+        if any(element.breaks for element in closed):
             self._break()
 
+    def _number(self, around: int) -> int:
+        self.count += 1
+        self.around[self.count] = around
+        return self.count
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
         if tag in EMPTY:
@@ -87,39 +115,48 @@ class Lines(HTMLParser):
             elif tag == "br":
                 self.lines[-1].parts.append(" ")
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            if tag in ENDED_BY.get(self.open[at][0], ()):
-                self._close(at)
-                break
-            if self.open[at][0] in BLOCKS:
-                break
-        given = {k: v or "" for k, v in attrs}
+        if tag in BLOCKS:
+            for at in range(len(self.open) - 1, 0, -1):
+                if tag in ENDED_BY.get(self.open[at].tag, ()):
+                    self._close(at)
+                    break
+                if self.open[at].tag in BLOCKS:
+                    break
+        given, parent = {k: v or "" for k, v in attrs}, self.open[-1]
         around = " ".join(given.get(k, "") for k in ("class", "id", "role"))
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        outside = bool(self.open and self.open[-1][2]) or tag in OUTSIDE or hidden
-        self.count += 1
+        # An article's own header has its title.
+        own_header = tag == "header" and self.still_open["article"] > 0
+        outside = parent.outside or (tag in OUTSIDE and not own_header) or hidden
+        inside, named, breaks = parent.inside, parent.named, tag in BLOCKS
+        if tag in CONTAINERS:
+            inside = self._number(inside)
+            self.tags[inside] = tag
         if tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(around):
             if tag in BLOCKS or "-" in tag:
-                self.named.add(self.count)
+                named, breaks = self._number(named), True
             else:
                 outside = True
-        self.open.append((tag, self.count, outside))
-        if tag in BLOCKS or self.count in self.named:
+        self.open.append(Element(tag, outside, parent.linked or tag == "a", inside, named, breaks))
+        self.still_open[tag] += 1
+        if breaks:
             self._break()
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        if not self.still_open[tag]:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
                 self._close(at)
                 return
-            if self.open[at][0] in ("article", "body", "main", "td") and tag not in BLOCKS:
+            if self.open[at].tag in ("article", "body", "main", "td") and tag not in BLOCKS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][2]:
+        if self.open[-1].outside:
             return
         self.lines[-1].parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open):
+        if self.open[-1].linked:
             self.lines[-1].linked += len(data.strip())
 
 
@@ -131,23 +168,42 @@ def smoothed(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), weights)[reach : reach + len(ratios)]
 
 
-def without_surroundings(lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
+def masses(elements: list[int], sizes: np.ndarray, around: dict[int, int]) -> dict[int, float]:
+    """The size of the lines in each element, also in those inside it, given each line's innermost one."""
+    mass: dict[int, float] = {}
+    for element, size in zip(elements, sizes.tolist(), strict=True):
+        mass[element] = mass.get(element, 0.0) + size
+    missing = [around[e] for e in mass if e]
+    while missing:
+        if (element := missing.pop()) and element not in mass:
+            mass[element] = 0.0
+            missing.append(around[element])
+    # Elements are numbered in the order they open, so inner ones come before those around them.
+    for element in sorted(mass, reverse=True):
+        if element and around[element]:
+            mass[around[element]] += mass[element]
+    mass.pop(0, None)
+    return mass
+
+
+def without_surroundings(lines: list[tuple[Line, str]], around: dict[int, int]) -> list[tuple[Line, str]]:
     """The lines outside elements named as surroundings, except those that wrap the article.
 
     While nearly all dense text is in such elements, the one that holds most of it counts
-    as part of the page, and what is in it is looked at in the same way.
+    as part of the page; what is in it is looked at next.
     """
     dense = dense_sizes(lines)
-    wrapping: set[int] = set()
-    while True:
-        mass: dict[int, float] = {}
-        for (line, _), size in zip(lines, dense, strict=True):
-            for element in line.named - wrapping:
-                mass[element] = mass.get(element, 0.0) + size
-        plain = sum(size for (line, _), size in zip(lines, dense, strict=True) if line.named <= wrapping)
-        if plain >= PLAIN * dense.sum() or not mass:
-            return [(line, text) for line, text in lines if line.named <= wrapping]
-        wrapping.add(max(mass, key=lambda element: (mass[element], -element)))
+    own: dict[int, float] = {}
+    for (line, _), size in zip(lines, dense.tolist(), strict=True):
+        own[line.named] = own.get(line.named, 0.0) + size
+    mass = masses([line.named for line, _ in lines], dense, around)
+    plain, part_of_page = own.get(0, 0.0), {0}
+    for element in sorted(mass, key=lambda e: (-mass[e], e)):
+        if plain >= PLAIN * dense.sum():
+            break
+        part_of_page.add(element)
+        plain += own.get(element, 0.0)
+    return [(line, text) for line, text in lines if line.named in part_of_page]
 
 
 def dense_sizes(lines: list[tuple[Line, str]]) -> np.ndarray:
@@ -166,19 +222,20 @@ def main_text(html: str | None) -> str:
     parser = Lines()
     parser.feed(html or "")
     parser.close()
-    lines = without_surroundings([(line, text) for line in parser.lines if (text := line.text)])
+    lines = without_surroundings([(line, text) for line in parser.lines if (text := line.text)], parser.around)
     dense = dense_sizes(lines)
     if not dense.any():
         return ""
-    mass: dict[tuple[int, str], float] = {}
-    for (line, _), size in zip(lines, dense, strict=True):
-        for element in line.path:
-            mass[element] = mass.get(element, 0.0) + size
-    # Elements are numbered in the order they open, so the last that holds enough is the innermost.
+    mass = masses([line.inside for line, _ in lines], dense, parser.around)
+    # The last to open that holds enough is the innermost.
     holding = sorted(element for element, size in mass.items() if size >= HOLDS * dense.sum())
-    marked = [element for kind in ("article", "main") for element in holding if element[1] == kind]
-    article = (marked or holding[-1:] or [None])[0]
-    return "\n".join(text for line, text in lines if article is None or article in line.path)
+    marked = [element for kind in ("article", "main") for element in holding if parser.tags[element] == kind]
+    article = (marked or holding[-1:] or [0])[0]
+    within = {article}
+    for element in sorted(mass):
+        if parser.around[element] in within:
+            within.add(element)
+    return "\n".join(text for line, text in lines if not article or line.inside in within)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

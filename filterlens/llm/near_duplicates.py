@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filterlens.llm.common import blank_words, hashed, own_name, read, store
@@ -208,7 +208,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     marked = docs.withColumn(own_name(docs, "row_key"), key)
     key = marked.columns[-1]
     out = marked.join(classes, marked[key] == classes["key_"], "left")
-    first = F.col("key_").isNull() | (row_id.eqNullSafe(F.col("first_.id")) & (F.col("key_") == F.col("first_.text_key")))
+    first = row_id.eqNullSafe(F.col("first_.id")) & (F.col("key_") == F.col("first_.text_key"))
+    if not slim.groupBy("text_key", "id").count().filter("count > 1").isEmpty():
+        same_row = Window.partitionBy(row_id, marked[key]).orderBy(F.col("key_"))
+        first = first & (F.row_number().over(same_row) == 1)
+    first = F.col("key_").isNull() | first
     return out.select(*[marked[c] for c in docs.columns], F.when(F.col("key_").isNull(), row_id).otherwise(F.col("first_.id")).alias(class_id), F.coalesce("links_", F.lit(0)).cast("long").alias(links), first.alias(kept))
 
 

@@ -31,6 +31,7 @@ RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.jsonl"
 LEAST_REVISIT = 1000
 PACKAGE_BYTES = 64 << 20
+STRETCH_BYTES = 1 << 18
 DATE = "2000-01-01T00:00:00Z"
 READ_SCHEMA = "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -177,18 +178,34 @@ def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str = "u
     return store(records.mapInArrow(_writer(folder, package_bytes), "path string, records long"), "packages")
 
 
+def indexed_records(file: BinaryIO, found: dict[str, tuple[int, int]]) -> list[tuple[int, int]]:
+    """Offset and length of every record, from all indexes of a package.
+
+    An index line ends in a JSON object with the record's place and, if there are several
+    archives, the name of the one that it is in. Indexes may be compressed.
+    """
+    archives = {name.removeprefix("archive/"): start for name, (start, _) in found.items() if name.startswith("archive/")}
+    places = []
+    for name, (start, size) in sorted(found.items()):
+        if name.startswith("indexes/"):
+            file.seek(start)
+            data = file.read(size)
+            for line in (gzip.decompress(data) if name.endswith(".gz") else data).decode().splitlines():
+                if "{" in line:
+                    entry = json.loads(line[line.index("{") :])
+                    if "offset" in entry:
+                        archive = archives[entry["filename"]] if "filename" in entry else min(archives.values())
+                        places.append((archive + int(entry["offset"]), int(entry["length"])))
+    return places
+
+
 def _read_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch.column("path").to_pylist():
             system, name = _open(path)
             with system.open_input_file(name) as file:
-                found = members(file, file.size())
-                start, size = found[INDEX]
-                file.seek(start)
-                rows = [json.loads(line) for line in file.read(size).decode().splitlines()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path] * len(rows)), pa.array([found[RECORDS][0] + r["offset"] for r in rows], pa.int64()), pa.array([r["length"] for r in rows], pa.int64())], ["path", "offset", "length"]
-            )
+                places = indexed_records(file, members(file, file.size()))
+            yield pa.RecordBatch.from_arrays([pa.array([path] * len(places)), *[pa.array([p[k] for p in places], pa.int64()) for k in (0, 1)]], ["path", "offset", "length"])
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +234,11 @@ def read_archives(packages: DataFrame) -> DataFrame:
     Length and digest are those of the full payload, also for revisits, whose payload is
     null. Records are spread over tasks by their place, so one large package is read by many.
     """
-    places = packages.select("path").mapInArrow(_read_index, "path string, offset long, length long")
-    spread = places.repartition(F.col("path"), F.floor(F.col("offset") / (4 << 20))).sortWithinPartitions("path", "offset")
+    places = store(packages.select("path").mapInArrow(_read_index, "path string, offset long, length long"), "record_places")
+    # The list of places is small, so the number of tasks must follow what they will read.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(size // PACKAGE_BYTES, packages.sparkSession.sparkContext.defaultParallelism)
+    spread = places.repartition(tasks, F.col("path"), F.floor(F.col("offset") / STRETCH_BYTES)).sortWithinPartitions("path", "offset")
     return spread.mapInArrow(_read_records, READ_SCHEMA)
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import random
+import time
 import zipfile
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from filterlens.llm import html_text, licences, sharding, web_archives
 
 
@@ -64,6 +69,25 @@ def test_archives_round_trip(spark, scratch):
         assert row["payload"] == (None if revisit else data)
 
 
+def test_packages_of_other_tools_are_read_by_many_tasks(spark, scratch):
+    # Two archives in one package, with a compressed index as other tools write it.
+    path, index = f"{scratch}/other.wacz", []
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_STORED) as package:
+        for name in ("one.warc.gz", "two.warc.gz"):
+            data = b""
+            for i in range(200):
+                body = random.Random(i).randbytes(3000).hex().encode()
+                packed = gzip.compress(web_archives.record(f"{name}-{i}", "http://a.example/", body, hashlib.sha1(body).hexdigest(), None))
+                index.append(f'example,a)/ 20200101000000 {{"offset": "{len(data)}", "length": "{len(packed)}", "filename": "{name}"}}')
+                data += packed
+            package.writestr(f"archive/{name}", data)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(index).encode()))
+        package.writestr("datapackage.json", "{}")
+    rows = web_archives.read_archives(spark.createDataFrame([(path,)], "path string")).withColumn("task", F.spark_partition_id()).collect()
+    assert {r["record_id"] for r in rows} == {f"{name}-{i}" for name in ("one.warc.gz", "two.warc.gz") for i in range(200)}
+    assert all(hashlib.sha1(r["payload"]).hexdigest() == r["payload_digest"] for r in rows) and len({r["task"] for r in rows}) > 1
+
+
 def test_members_of_zip64_archives():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as archive:
@@ -87,6 +111,22 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert html_text.main_text("<p>open <b>and <i>unclosed") == "open and unclosed"
 
 
+def test_an_article_keeps_the_title_in_its_own_header():
+    text = "A sentence of the article that is long enough to count as text."
+    page = f"<body><header>Our site</header><article><header><h1>Its title</h1><nav>Back</nav></header><p>{text}</article></body>"
+    assert html_text.main_text(page) == f"Its title\n{text}"
+
+
+@pytest.mark.parametrize("page", ["<div>", "<b>", "<div class=widget>a b ", "<div>word</i>"])
+def test_deeply_nested_pages_take_time_by_their_length(page):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        html_text.main_text(page * n + "text")
+        return time.process_time() - start
+
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.05)
+
+
 def test_names_and_links_do_not_cost_an_article_its_text():
     text = "A sentence of the article that is long enough to count as text."
     for name in ("site has-sidebar", "content no-sidebar", "elementor-widget elementor-widget-theme-post-content"):

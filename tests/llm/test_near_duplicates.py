@@ -45,6 +45,12 @@ def test_classes_and_links_equal_brute_force(spark):
     assert len(kept) == len(ids) == len({root[t] for t in kept})
 
 
+def test_of_repeated_rows_one_is_kept(spark):
+    rows = [(1, "one two three four five six", "a")] * 3 + [(2, "one two three four five six", "b"), (3, None, "c"), (3, None, "c"), (None, "x y", "d"), (None, "x y", "d")]
+    got = [(r["doc_id"], r["kept"]) for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    assert sorted(got, key=str) == [(1, False), (1, False), (1, True), (2, False), (3, True), (3, True), (None, False), (None, True)]
+
+
 def test_empty_table_and_band_count(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert 1 - (1 - 0.8**5) ** bands_for(0.8, 0.999) >= 0.999
