@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ MARK = "▁"
 UNIGRAM, BYTE_PAIR = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 MOST_PIECES = 1 << 20
+BEGINNING = 3
 UNKNOWN_PENALTY = 10.0
 
 
@@ -100,6 +102,26 @@ class Model:
         rows = [(t, i, s) for i, (t, s, k) in enumerate(zip(self.texts, self.scores, self.kinds, strict=True)) if k == NORMAL]
         return spark.createDataFrame(rows, "piece string, id int, score double")
 
+    def out_of_order(self) -> list[int]:
+        """The ids of pieces that tie in score with others, or that need a merge worse than their own.
+
+        In a word without these, no merge makes a better one possible, so one pass over its
+        ranked merges does what merging the best neighbours again and again does.
+        """
+        ids = {t: i for i, (t, k) in enumerate(zip(self.texts, self.kinds, strict=True)) if k == NORMAL and len(t) > 1}
+        alike = Counter(self.scores[i] for i in ids.values())
+
+        def whole(text: str) -> bool:
+            cuts = set(range(len(text) + 1))
+            spans = [(a, b) for a in range(len(text)) for b in range(a + 2, len(text) + 1) if text[a:b] in ids]
+            for a, b in sorted(spans, key=lambda span: (-self.scores[ids[text[span[0] : span[1]]]], span)):
+                inner = cuts.intersection(range(a + 1, b))
+                if a in cuts and b in cuts and len(inner) == 1:
+                    cuts -= inner
+            return len(cuts) == 2
+
+        return [i for t, i in ids.items() if alike[self.scores[i]] > 1 or not whole(t)]
+
     def apart(self) -> str:
         """ASCII characters that no piece puts together with any character but these and the mark.
 
@@ -131,46 +153,50 @@ def lattice(words: DataFrame, model: Model) -> DataFrame:
     """``words`` with their ``edges``: ``start``, ``end``, ``id`` and ``score`` of every piece that fits.
 
     Single characters always have an edge; its id is null where the model has no such piece.
+    Only substrings as long as some piece that begins with the same characters are cut.
     """
-    longest = max(len(t) for t, k in zip(model.texts, model.kinds, strict=True) if k == NORMAL)
+    # The piece table is part of the model and holds at most MOST_PIECES rows, so both tables made from it are broadcast.
+    pieces = model.pieces(words.sparkSession)
+    longer = pieces.filter(F.length("piece") >= BEGINNING).groupBy(F.xxhash64(F.substring("piece", 1, BEGINNING)).alias("beginning")).agg(F.collect_set(F.length("piece")).alias("sizes"))
     starts = words.withColumn("marked", F.translate("word", " ", MARK)).withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-    cuts = starts.withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("word")))))
-    cuts = cuts.select(*words.columns, "start", "end", F.substring(F.col("marked"), F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
-    # The piece table is part of the model and holds at most MOST_PIECES rows. Numbers are looked up faster than strings.
-    table = F.broadcast(model.pieces(words.sparkSession).select(F.xxhash64("piece").alias("key"), F.col("piece").alias("text"), "id", "score"))
-    edges = cuts.join(table, (F.xxhash64("piece") == F.col("key")) & (F.col("piece") == F.col("text")), "left").filter("id is not null or end = start + 1")
+    starts = starts.join(F.broadcast(longer), F.xxhash64(F.substring(F.col("marked"), F.col("start") + 1, F.lit(BEGINNING))) == F.col("beginning"), "left")
+    short = F.array(*[F.lit(size) for size in range(1, BEGINNING)])
+    cuts = starts.withColumn("size", F.explode(F.when(F.col("sizes").isNull(), short).otherwise(F.concat(short, "sizes")))).filter(F.col("start") + F.col("size") <= F.length("word"))
+    cuts = cuts.select(*words.columns, "start", (F.col("start") + F.col("size")).alias("end"), F.substring(F.col("marked"), F.col("start") + 1, F.col("size")).alias("piece"))
+    # Numbers are looked up faster than strings; the text is compared afterwards.
+    table = F.broadcast(pieces.select(F.xxhash64("piece").alias("key"), F.col("piece").alias("text"), "id", "score"))
+    found = cuts.join(table, F.xxhash64("piece") == F.col("key"), "left")
+    edges = found.select(*words.columns, "start", "end", *[F.when(F.col("piece") == F.col("text"), F.col(c)).alias(c) for c in ("id", "score")]).filter("id is not null or end = start + 1")
     return edges.groupBy(*words.columns).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
 
 
-def _merged(edges: Column, length: Column) -> Column:
+def _merged(edges: Column, length: Column, out_of_order: list[int]) -> Column:
     """The edges left after merging neighbours, best score first and leftmost among equals."""
-    return F.when(length < 62, _merged_in_bits(edges, length)).otherwise(_merged_in_list(edges, length))
-
+    ordered = ~F.exists(edges, lambda e: F.coalesce(e["id"].isin(out_of_order), F.lit(False))) if out_of_order else F.lit(True)
+    return F.when((length < 62) & ordered, _merged_in_one_pass(edges, length)).otherwise(_merged_in_list(edges, length))
 
-def _merged_in_bits(edges: Column, length: Column) -> Column:
-    """The merging for words of fewer than 62 characters: the ends of the current pieces are the bits of a number."""
 
-    def bit(value: int, place: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(value).cast("long"), place)
+def _merged_in_one_pass(edges: Column, length: Column) -> Column:
+    """The merging for words of fewer than 62 characters: the ends of the current pieces are the bits of a number.
 
-    def held(ends: Column, e: Column, count: int) -> Column:
-        return (ends.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(ends.bitwiseAND(e["span"])) == count)
+    It goes through the merges once, so no piece may be out of order.
+    """
 
-    def with_bits(e: Column) -> Column:
-        ends, span = bit(1, e["start"]) + bit(1, e["end"]), bit(2, e["end"]) - bit(1, e["start"])
-        return F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), ends.alias("ends"), span.alias("span"), e.alias("edge"))
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
-    def fold(ranked: Column) -> Column:
-        merges = F.filter(ranked, lambda e: e["cost"].isNotNull() & (F.bit_count(e["span"]) > 2))
+    def ranked(e: Column) -> Column:
+        return F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), (bit(e["start"]) + bit(e["end"])).alias("ends"), (bit(e["end"]) - bit(e["start"]) * 2).alias("inner"))
 
-        def step(ends: Column, merges: Column) -> Column:
-            best = F.get(F.filter(merges, lambda e: held(ends, e, 3)), F.lit(0))
-            return F.coalesce(ends.bitwiseAND(F.bitwise_not(best["span"]).bitwiseOR(best["ends"])), ends)
+    def step(ends: Column, e: Column) -> Column:
+        fits = (ends.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(ends.bitwiseAND(e["inner"])) == 1)
+        return F.when(fits, ends.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(ends)
 
-        rounds = let(merges, lambda m: F.aggregate(F.slice(F.sequence(F.lit(0), length), 1, F.least(length - 1, F.size(m))), bit(2, length) - 1, lambda ends, _: step(ends, m)))
-        return let(rounds, lambda ends: F.transform(F.filter(ranked, lambda e: held(ends, e, 2)), lambda e: e["edge"]))
+    def stays(ends: Column, e: Column) -> Column:
+        return ends.bitwiseAND(bit(e["end"] + 1) - bit(e["start"])) == bit(e["start"]) + bit(e["end"])
 
-    return let(F.sort_array(F.transform(edges, with_bits)), fold)
+    merges = F.sort_array(F.transform(F.filter(edges, lambda e: e["end"] > e["start"] + 1), ranked))
+    return let(F.aggregate(merges, bit(length + 1) - 1, step), lambda ends: F.filter(edges, lambda e: stays(ends, e)))
 
 
 def _merged_in_list(edges: Column, length: Column) -> Column:
@@ -210,7 +236,7 @@ def encode_words(words: DataFrame, model: Model) -> DataFrame:
     """``words`` with their piece ``ids``; the column ``word`` is unique and keeps leading spaces."""
     length = F.length("word")
     unknown = min(s for s, k in zip(model.scores, model.kinds, strict=True) if k == NORMAL) - UNKNOWN_PENALTY
-    path = _merged(F.col("edges"), length) if model.kind == BYTE_PAIR else _likeliest(F.col("edges"), length, unknown)
+    path = _merged(F.col("edges"), length, model.out_of_order()) if model.kind == BYTE_PAIR else _likeliest(F.col("edges"), length, unknown)
     in_order = F.sort_array(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     byte_ids = model.byte_ids()
 
