@@ -1,12 +1,12 @@
-"""Removal of lines that repeat, exactly or within a few edits, an earlier line of the corpus.
-
-Distinct lines meet through a segment-partition join: a line cut into ``max_edits`` + 1
-segments keeps at least one of them unchanged under ``max_edits`` edits, so it is indexed
-by its segments, and every line probes the index with the few substrings that could be
-such a segment for each length in reach. Pairs that meet are verified with a banded
-bit-parallel edit distance. With one edit allowed, pairs meet only if short hashes show
-that their differences lie close together; this spares large groups of lines that share
-much but differ in several places. Everything is a DataFrame expression.
+"""Removal of lines that repeat, exactly or but for a few words, an earlier line of the corpus.
+
+Distinct lines meet through a segment-partition join over their words: a line cut into one
+segment more than the edits allowed keeps at least one of them unchanged, so it is indexed
+by its segments, and every line probes the index with the few runs of words that could be
+such a segment for each length in reach. Longer lines may differ in more words. Pairs that
+meet are sifted by a signature of their words, which spares large groups of lines that
+share much but differ in several places, and verified with a banded bit-parallel edit
+distance. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -18,84 +18,78 @@ from pyspark.sql import functions as F
 
 from filterlens.llm.common import let, maybe_among, own_name, read, store
 
-MAX_EDITS = 1
-CHARS_PER_EDIT = 20
+MAX_EDITS = 2
+WORDS_PER_EDIT = 10
 MIN_WORDS = 5
+# Thai, kana and Chinese characters, which are written without spaces.
+UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
+WORD = rf"(?:[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)"
 
 
-def _entries(line: Column, length: Column, places: list[tuple[int, int, int]], edits: int) -> Column:
-    """A ``key`` and ``traits`` for each place: how much shorter the indexed line is, the segment's number and its shift.
+def line_words(line: Column) -> Column:
+    """The words of a line; characters of scripts without spaces are words of their own."""
+    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
 
-    The places are data and not separate expressions, which keeps the generated code small.
-    """
-
-    def segment(p: Column) -> Column:
-        other = length - p["shorter"]
-        first = F.floor(other * p["k"] / (edits + 1)).cast("int")
-        end = F.floor(other * (p["k"] + 1) / (edits + 1)).cast("int")
-        return F.struct(other.alias("other"), p["k"].alias("k"), (first + p["shift"]).alias("start"), (end - first).alias("size"))
-
-    def entry(g: Column) -> Column:
-        key = F.xxhash64(F.substring(line, g["start"] + 1, g["size"]), g["k"], g["other"])
-        rest = F.struct(F.when(g["k"] == 0, g["size"]).otherwise(0).alias("start"), (length - g["size"]).alias("size"), (g["other"] - g["size"]).alias("other"))
-        traits = let(rest, lambda r: _traits(line, r)) if edits == 1 else F.lit(0).cast("long")
-        return F.when((g["start"] >= 0) & (g["start"] + g["size"] <= length), F.struct(key.alias("key"), traits.alias("traits")))
-
-    table = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("shorter", "k", "shift"), p, strict=True)]) for p in places])
-    return F.filter(F.transform(F.transform(table, segment), entry), lambda e: e.isNotNull())
 
+def edits_allowed(n_words: Column, max_edits: int, words_per_edit: int) -> Column:
+    """How many edits the shorter of two lines allows."""
+    return F.least(F.floor(n_words / words_per_edit), F.lit(max_edits)).cast("int")
 
-def _traits(line: Column, rest: Column) -> Column:
-    """Short hashes of the first one, two and three quarters of a part of the line, and of the last three, two and one."""
 
-    def quarter(total: Column, q: Column) -> Column:
-        cut = F.floor(rest["other"] * q / 4).cast("int")
-        head = F.substring(line, rest["start"] + 1, cut)
-        tail = F.substring(line, rest["start"] + rest["size"] - rest["other"] + cut + 1, rest["other"] - cut)
-        return total * (1 << 20) + F.pmod(F.hash(head), F.lit(1024)) * 1024 + F.pmod(F.hash(tail), F.lit(1024))
+def probe_places(edits: int) -> list[tuple[int, int, int, int]]:
+    """Where a line may hold a segment of another within ``edits``: the edits, how much shorter the other is, the segment's number and its shift.
 
-    return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), F.lit(0).cast("long"), quarter)
+    With k segments before it, a segment is shifted by at most k words, seen from the
+    left, and by at most ``edits`` - k seen from the right end. The line's own segments
+    come first.
+    """
+    places = []
+    for shorter in range(edits + 1):
+        for k in range(edits + 1):
+            shifts = range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
+            places += [(edits, shorter, k, shift) for shift in shifts]
+    return sorted(places, key=lambda p: (p[1], p[3] != 0, p[2]))
 
 
-def one_quarter_apart(a: Column, b: Column) -> Column:
-    """Whether traits allow that all differences lie in one quarter, as those of a single edit do."""
-    unlike = a.bitwiseXOR(b)
-    head, tail = ([1023 << (20 * (3 - quarter) + shift) for quarter in (1, 2, 3)] for shift in (10, 0))
-    around = (tail[0], head[0] | tail[1], head[1] | tail[2], head[2])
-    return reduce(lambda x, y: x | y, [unlike.bitwiseAND(F.lit(mask).cast("long")) == 0 for mask in around])
+def line_keys(words: Column, max_edits: int, words_per_edit: int) -> Column:
+    """The keys by which a line probes the index, from the hashes of its words.
 
+    The first ones, one more than the edits it allows, are those of its own segments.
+    The places are data and not separate expressions, which keeps the generated code small.
+    """
+    names = ("edits", "shorter", "k", "shift")
+    rows = sorted((p for edits in range(max_edits, 0, -1) for p in probe_places(edits)), key=lambda p: p[1])
+    table = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row, strict=True)]) for row in rows])
+    n = F.size(words)
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """The index entries of a line, one for each of its ``edits`` + 1 segments."""
-    return _entries(line, length, [(0, k, 0) for k in range(edits + 1)], edits)
+    def key(p: Column) -> Column:
+        other, parts = n - p["shorter"], p["edits"] + 1
+        first, end = F.floor(other * p["k"] / parts).cast("int"), F.floor(other * (p["k"] + 1) / parts).cast("int")
+        start = first + p["shift"]
+        return F.when((start >= 0) & (start + end - first <= n), F.xxhash64(F.slice(words, start + 1, end - first), p["k"], other))
 
+    fitting = F.filter(table, lambda p: edits_allowed(n - p["shorter"], max_edits, words_per_edit) == p["edits"])
+    return F.filter(F.transform(fitting, key), lambda k: k.isNotNull())
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Entries that meet those of lines of the same or a smaller length within ``edits``.
 
-    With k segments before it, a segment is shifted by at most k characters, seen from
-    the left, and by at most ``edits`` - k seen from the right end.
-    """
-    places = []
-    for shorter in range(edits + 1):
-        for k in range(edits + 1):
-            shifts = range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
-            places += [(shorter, k, shift) for shift in shifts]
-    return _entries(line, length, places, edits)
+def signature(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the hashed words fell to it. An edit turns two at most."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63))))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
+    """Whether two arrays of words are at most ``edits`` insertions, deletions or substitutions apart.
 
     Bit d of state e says that the current prefix of ``a`` and the prefix of ``b`` that is
-    d - ``edits`` characters longer are at most e edits apart. One character of ``a`` moves
-    all diagonals of the band at once.
+    d - ``edits`` words longer are at most e edits apart. One word of ``a`` moves all
+    diagonals of the band at once.
     """
     width = 2 * edits + 1
     full = (1 << width) - 1
 
-    def distance(chars: Column) -> Column:
-        left, right = chars["a"], chars["b"]
+    def distance(words: Column) -> Column:
+        left, right = words["a"], words["b"]
         masks = F.transform(
             left,
             lambda c, i: reduce(
@@ -117,17 +111,18 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         final = F.element_at(F.array(*[F.lit(1 << d) for d in range(width)]), F.size(right) - F.size(left) + edits + 1)
         return last.bitwiseAND(final) != 0
 
-    chars = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
-    return F.when(F.abs(F.length(a) - F.length(b)) > edits, F.lit(False)).when(a == b, F.lit(True)).otherwise(let(chars, distance))
+    words = F.struct(a.alias("a"), b.alias("b"))
+    return F.when(F.abs(F.size(a) - F.size(b)) > edits, F.lit(False)).when(a == b, F.lit(True)).otherwise(let(words, distance))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, words_per_edit: int = WORDS_PER_EDIT, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line.
 
     Lines are separated by \\n and ordered by id, then by place in the text. A line of at
-    least ``min_words`` words goes if an earlier line equals it, or is at most
-    ``max_edits`` edits away and neither is shorter than ``chars_per_edit`` characters
-    per edit allowed. Shorter lines and blank lines stay.
+    least ``min_words`` words goes if an earlier line equals it, or becomes it when a few
+    words are inserted, removed or replaced: one for every ``words_per_edit`` words of the
+    shorter line, ``max_edits`` at most. Shorter lines and blank lines stay. Characters of
+    scripts without spaces count as words.
 
     The text column is replaced; ``lines`` and ``lines_dropped`` count the lines of the
     text and those dropped (with a trailing underscore where ``docs`` has such a column).
@@ -137,32 +132,35 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.col(f"`{text_col}`")
 
     def has_words(line: Column) -> Column:
-        return line.rlike(rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{min_words - 1}}}[^\x20\x09-\x0D]")
+        return line.rlike(rf"^(?:[\x20\x09-\x0D]*+{WORD}){{{min_words}}}")
 
     row_key = F.xxhash64(F.col(f"`{id_col}`"), text)
     occurrences = docs.select(F.col(f"`{id_col}`").alias("id"), row_key.alias("row_key"), F.posexplode(F.split(text, "\n")).alias("pos", "line")).filter(has_words(F.col("line")))
-    occurrences = occurrences.withColumn("length", F.length("line"))
-    line, length = F.col("line"), F.col("length")
-    long_enough = length >= chars_per_edit * max_edits
     order = [F.col("id").isNull().alias("none"), F.col("id"), F.col("row_key"), F.col("pos")]
-    sketched = occurrences.select(
-        F.xxhash64("line").alias("line_key"),
-        F.struct(*order, F.when(long_enough, segment_keys(line, length, max_edits)).alias("segments"), F.when(long_enough, probe_keys(line, length, max_edits)).alias("probes")).alias("first"),
-    )
-    owners = store(sketched.groupBy("line_key").agg(F.min("first").alias("first")).select("line_key", "first.*"), "lines")
+
+    def sketch(words: Column) -> Column:
+        edits = edits_allowed(F.size(words), max_edits, words_per_edit)
+        return F.struct(edits.alias("edits"), signature(words).alias("signature"), line_keys(words, max_edits, words_per_edit).alias("keys"))
+
+    hashes = F.transform(line_words(F.col("line")), lambda w: F.hash(w))
+    sketched = occurrences.select(F.xxhash64("line").alias("line_key"), F.struct(*order, let(hashes, sketch).alias("sketch")).alias("first"))
+    owners = store(sketched.groupBy("line_key").agg(F.min("first").alias("first")).select("line_key", "first.*").select("*", "sketch.*").drop("sketch"), "lines")
 
     place = F.struct("none", "id", "row_key", "pos")
-    indexed = owners.select(F.explode("segments").alias("s"), F.col("line_key").alias("a")).select("s.key", "a", F.col("s.traits").alias("a_traits"))
-    probing = owners.select(F.explode("probes").alias("s"), F.col("line_key").alias("b")).select(F.col("s.key").alias("probe"), "b", F.col("s.traits").alias("b_traits"))
-    alike = one_quarter_apart(F.col("a_traits"), F.col("b_traits")) if max_edits == 1 else F.lit(True)
-    pairs = store(indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line_pairs")
+    own = F.when(F.col("edits") > 0, F.slice("keys", 1, F.col("edits") + 1))
+    indexed = owners.select(F.explode(own).alias("key"), F.col("line_key").alias("a"), F.col("signature").alias("a_signature"), "edits")
+    probing = owners.select(F.explode("keys").alias("probe"), F.col("line_key").alias("b"), F.col("signature").alias("b_signature"))
+    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 2 * F.col("edits")
+    met = indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike)
+    pairs = store(met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("edits").alias("edits")), "line_pairs")
     wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
     wanted = store(owners.join(wanted, "line_key").select("line_key", place.alias("place")), "line_owners")
     candidates = maybe_among(occurrences, F.xxhash64("line"), wanted.select("line_key"))
     found = candidates.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
     texts = store(found.select("line_key", "place", "line").dropDuplicates(["line_key"]), "line_texts")
     left, right = (texts.select(F.col("line_key").alias(x), F.struct("place", "line").alias(f"{x}_")) for x in "ab")
-    near = pairs.join(left, "a").join(right, "b").filter(within_edits(F.col("a_.line"), F.col("b_.line"), max_edits))
+    met = pairs.join(left, "a").join(right, "b").select("*", line_words(F.col("a_.line")).alias("a_words"), line_words(F.col("b_.line")).alias("b_words"))
+    near = met.filter(reduce(lambda rest, e: F.when(F.col("edits") == e, within_edits(F.col("a_words"), F.col("b_words"), e)).otherwise(rest), range(1, max_edits + 1), F.lit(False)))
     later = near.select(F.when(F.col("a_.place") > F.col("b_.place"), F.col("a")).otherwise(F.col("b")).alias("line_key")).distinct()
 
     kept = owners.join(later, "line_key", "left_anti").groupBy("row_key").agg(F.collect_list("pos").alias("kept"))
