@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filterlens.llm.common import let, maybe_among, own_name, read, store
+from filterlens.llm.common import blank_words, let, maybe_among, own_name, read, store
 
 MAX_EDITS = 2
 WORDS_PER_EDIT = 10
@@ -28,7 +28,8 @@ WORD = rf"(?:[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)"
 
 def line_words(line: Column) -> Column:
     """The words of a line; characters of scripts without spaces are words of their own."""
-    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
+    spaced = F.regexp_replace(line, f"([{UNSPACED}])", " $1 ")
+    return blank_words(F.when(line.rlike(f"[{UNSPACED}]"), spaced).otherwise(line))
 
 
 def edits_allowed(n_words: Column, max_edits: int, words_per_edit: int) -> Column:
