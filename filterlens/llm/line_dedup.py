@@ -3,10 +3,11 @@
 Distinct lines meet through a segment-partition join over their words: a line cut into one
 segment more than the edits allowed keeps at least one of them unchanged, so it is indexed
 by its segments, and every line probes the index with the few runs of words that could be
-such a segment for each length in reach. Longer lines may differ in more words. Pairs that
-meet are sifted by a signature of their words, which spares large groups of lines that
-share much but differ in several places, and verified with a banded bit-parallel edit
-distance. Everything is a DataFrame expression.
+such a segment for each length in reach. Longer lines may differ in more words. Only lines
+that share such a run with another one are read again: their pairs are sifted by a
+signature of their words, which spares large groups of lines that share much but differ in
+several places, and verified with a banded bit-parallel edit distance. Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -23,13 +24,24 @@ WORDS_PER_EDIT = 10
 MIN_WORDS = 5
 # Thai, kana and Chinese characters, which are written without spaces.
 UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
-WORD = rf"(?:[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)"
+
+
+def spaced(line: Column) -> Column:
+    """The words of a line with one space between them; characters of scripts without spaces are words of their own."""
+    tidy = F.trim(F.regexp_replace(F.regexp_replace(line, f"([{UNSPACED}])", " $1 "), r"[\x20\x09-\x0D]+", " "))
+    untidy = line.contains("  ") | line.startswith(" ") | line.endswith(" ") | line.rlike(rf"[\x09-\x0D{UNSPACED}]")
+    return F.when(untidy, tidy).otherwise(line)
+
+
+def word_count(words: Column) -> Column:
+    """How many words a line has that keeps one space between them."""
+    spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))
+    return F.when(words == "", 0).otherwise(spaces + 1)
 
 
 def line_words(line: Column) -> Column:
-    """The words of a line; characters of scripts without spaces are words of their own."""
-    spaced = F.regexp_replace(line, f"([{UNSPACED}])", " $1 ")
-    return blank_words(F.when(line.rlike(f"[{UNSPACED}]"), spaced).otherwise(line))
+    """The words of a line as an array."""
+    return F.array_remove(F.split(spaced(line), " "), "")
 
 
 def edits_allowed(n_words: Column, max_edits: int, words_per_edit: int) -> Column:
@@ -52,25 +64,25 @@ def probe_places(edits: int) -> list[tuple[int, int, int, int]]:
     return sorted(places, key=lambda p: (p[1], p[3] != 0, p[2]))
 
 
-def line_keys(words: Column, max_edits: int, words_per_edit: int) -> Column:
-    """The keys by which a line probes the index, from the hashes of its words.
+def with_line_keys(lines: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
+    """``lines`` with their ``keys`` to probe the index; ``words`` has ``n`` words with one space between them.
 
-    The first ones, one more than the edits it allows, are those of its own segments.
-    The places are data and not separate expressions, which keeps the generated code small.
+    The first keys, one more than the edits that a line allows, are those of its own
+    segments. Every key is an expression of its own and the limits of segments are columns,
+    which lets all of them be compiled.
     """
-    names = ("edits", "shorter", "k", "shift")
-    rows = sorted((p for edits in range(max_edits, 0, -1) for p in probe_places(edits)), key=lambda p: p[1])
-    table = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row, strict=True)]) for row in rows])
-    n = F.size(words)
+    places = sorted((p for edits in range(max_edits, 0, -1) for p in probe_places(edits)), key=lambda p: p[1])
+    limits = {f"limit_{edits}_{shorter}_{k}": F.call_function("div", (F.col("n") - shorter) * k, F.lit(edits + 1)).cast("int") for edits, shorter, k, _ in places for k in range(edits + 2)}
+    allowed = {f"allowed_{shorter}": edits_allowed(F.col("n") - shorter, max_edits, words_per_edit) for _, shorter, _, _ in places}
 
-    def key(p: Column) -> Column:
-        other, parts = n - p["shorter"], p["edits"] + 1
-        first, end = F.floor(other * p["k"] / parts).cast("int"), F.floor(other * (p["k"] + 1) / parts).cast("int")
-        start = first + p["shift"]
-        return F.when((start >= 0) & (start + end - first <= n), F.xxhash64(F.slice(words, start + 1, end - first), p["k"], other))
+    def key(edits: int, shorter: int, k: int, shift: int) -> Column:
+        first, end = (F.col(f"limit_{edits}_{shorter}_{i}") for i in (k, k + 1))
+        before = F.call_function("substring_index", "words", F.lit(" "), end + shift)
+        segment = F.call_function("substring_index", before, F.lit(" "), first - end)
+        fits = (F.col(f"allowed_{shorter}") == edits) & (first >= -shift) & (end <= F.col("n") - shift)
+        return F.when(fits, F.xxhash64(segment, F.lit(k), F.col("n") - shorter))
 
-    fitting = F.filter(table, lambda p: edits_allowed(n - p["shorter"], max_edits, words_per_edit) == p["edits"])
-    return F.filter(F.transform(fitting, key), lambda k: k.isNotNull())
+    return lines.withColumns(limits | allowed).select(*lines.columns, F.array_compact(F.array(*[key(*p) for p in places])).alias("keys"))
 
 
 def signature(words: Column) -> Column:
@@ -131,34 +143,32 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and text count as one document and get the same result.
     """
     text = F.col(f"`{text_col}`")
-
-    def has_words(line: Column) -> Column:
-        return line.rlike(rf"^(?:[\x20\x09-\x0D]*+{WORD}){{{min_words}}}")
-
     row_key = F.xxhash64(F.col(f"`{id_col}`"), text)
-    occurrences = docs.select(F.col(f"`{id_col}`").alias("id"), row_key.alias("row_key"), F.posexplode(F.split(text, "\n")).alias("pos", "line")).filter(has_words(F.col("line")))
+    lines = docs.select(F.col(f"`{id_col}`").alias("id"), row_key.alias("row_key"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    counted = lines.withColumn("words", spaced(F.col("line"))).withColumn("n", word_count(F.col("words")))
     order = [F.col("id").isNull().alias("none"), F.col("id"), F.col("row_key"), F.col("pos")]
-
-    def sketch(words: Column) -> Column:
-        edits = edits_allowed(F.size(words), max_edits, words_per_edit)
-        return F.struct(edits.alias("edits"), signature(words).alias("signature"), line_keys(words, max_edits, words_per_edit).alias("keys"))
-
-    hashes = F.transform(line_words(F.col("line")), lambda w: F.hash(w))
-    sketched = occurrences.select(F.xxhash64("line").alias("line_key"), F.struct(*order, let(hashes, sketch).alias("sketch")).alias("first"))
-    owners = store(sketched.groupBy("line_key").agg(F.min("first").alias("first")).select("line_key", "first.*").select("*", "sketch.*").drop("sketch"), "lines")
+    keyed = with_line_keys(counted, max_edits, words_per_edit).select(F.xxhash64("line").alias("line_key"), F.struct(*order, "n", "keys").alias("first"))
+    firsts = keyed.groupBy("line_key").agg(F.min("first").alias("first")).select("line_key", "first.*").filter(F.col("n") >= min_words)
+    owners = store(firsts.withColumn("edits", edits_allowed(F.col("n"), max_edits, words_per_edit)), "lines")
 
     place = F.struct("none", "id", "row_key", "pos")
-    own = F.when(F.col("edits") > 0, F.slice("keys", 1, F.col("edits") + 1))
-    indexed = owners.select(F.explode(own).alias("key"), F.col("line_key").alias("a"), F.col("signature").alias("a_signature"), "edits")
-    probing = owners.select(F.explode("keys").alias("probe"), F.col("line_key").alias("b"), F.col("signature").alias("b_signature"))
-    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 2 * F.col("edits")
-    met = indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike)
-    pairs = store(met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("edits").alias("edits")), "line_pairs")
-    wanted = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    wanted = store(owners.join(wanted, "line_key").select("line_key", place.alias("place")), "line_owners")
-    candidates = maybe_among(occurrences, F.xxhash64("line"), wanted.select("line_key"))
+    probing = owners.select("line_key", "edits", place.alias("place"), F.posexplode("keys").alias("at", "key"))
+    # The first keys of a line, one more than its edits, are its own segments.
+    own = F.col("at") <= F.col("edits")
+    met = probing.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.bool_or(own).alias("indexed"))
+    shared = store(met.filter("a != b and indexed").select("key"), "shared_keys")
+    near = store(maybe_among(probing, F.col("key"), shared), "line_probes")
+    wanted = near.select("line_key", "place").dropDuplicates(["line_key"])
+    candidates = maybe_among(lines, F.xxhash64("line"), wanted.select("line_key"))
     found = candidates.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
-    texts = store(found.select("line_key", "place", "line").dropDuplicates(["line_key"]), "line_texts")
+    texts = store(found.select("line_key", "place", "line", signature(F.transform(line_words(F.col("line")), lambda w: F.hash(w))).alias("signature")).dropDuplicates(["line_key"]), "line_texts")
+
+    signed = near.join(texts.select("line_key", "signature"), "line_key")
+    indexed = signed.filter(own).select("key", "edits", F.col("line_key").alias("a"), F.col("signature").alias("a_signature"))
+    others = signed.select(F.col("key").alias("probe"), F.col("line_key").alias("b"), F.col("signature").alias("b_signature"))
+    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 2 * F.col("edits")
+    pairs = indexed.join(others, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike)
+    pairs = store(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("edits").alias("edits")), "line_pairs")
     left, right = (texts.select(F.col("line_key").alias(x), F.struct("place", "line").alias(f"{x}_")) for x in "ab")
     met = pairs.join(left, "a").join(right, "b").select("*", line_words(F.col("a_.line")).alias("a_words"), line_words(F.col("b_.line")).alias("b_words"))
     near = met.filter(reduce(lambda rest, e: F.when(F.col("edits") == e, within_edits(F.col("a_words"), F.col("b_words"), e)).otherwise(rest), range(1, max_edits + 1), F.lit(False)))
@@ -167,12 +177,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = owners.join(later, "line_key", "left_anti").groupBy("row_key").agg(F.collect_list("pos").alias("kept"))
     names = [own_name(docs, n) for n in ("lines", "lines_dropped")]
     joined = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), row_key.alias("row_key")).join(kept, "row_key", "left")
-    lines = F.split(F.col(f"doc.`{text_col}`"), "\n")
+    parts = F.split(F.col(f"doc.`{text_col}`"), "\n")
 
     def stays(line: Column, i: Column) -> Column:
-        return ~has_words(line) | F.coalesce(F.array_contains("kept", i), F.lit(False))
+        return F.coalesce(F.array_contains("kept", i), F.lit(False)) | (word_count(spaced(line)) < min_words)
 
-    cut = joined.select("doc", F.size(lines).alias("n"), F.filter(lines, stays).alias("left"))
+    cut = joined.select("doc", F.size(parts).alias("n"), F.filter(parts, stays).alias("left"))
     columns = [F.when(F.col(f"doc.`{c}`").isNotNull(), F.array_join("left", "\n")).alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
     n = F.when(F.col(f"doc.`{text_col}`").isNull(), 0).otherwise(F.col("n"))
     return cut.select(*columns, n.cast("long").alias(names[0]), (n - F.coalesce(F.size("left"), F.lit(0))).cast("long").alias(names[1]))
