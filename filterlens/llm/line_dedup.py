@@ -6,8 +6,9 @@ by its segments, and every line probes the index with the few runs of words that
 such a segment for each length in reach. Longer lines may differ in more words. Only lines
 that share such a run with another one are read again: their pairs are sifted by a
 signature of their words, which spares large groups of lines that share much but differ in
-several places, and verified with a banded bit-parallel edit distance. Everything is a
-DataFrame expression.
+several places, and verified with a banded bit-parallel edit distance. Every line is first
+compared with the earliest one that shares a key; only those not near it meet the others.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -128,6 +129,23 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(F.abs(F.size(a) - F.size(b)) > edits, F.lit(False)).when(a == b, F.lit(True)).otherwise(let(words, distance))
 
 
+def repeats(earlier: DataFrame, later: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The ``line_key`` of every line of ``later`` that is within its edits of a preceding line of ``earlier``.
+
+    Both hold the keys of lines, with the line's place, edits and signature.
+    """
+    left, right = (side.select("key", F.struct("line_key", "place", "edits", "own", "signature").alias(x)) for side, x in ((earlier, "a"), (later, "b")))
+    # The shorter line of a pair is met by its own segment, and its length sets the edits.
+    edits = F.when(F.col("a.own"), F.col("a.edits")).otherwise(F.col("b.edits"))
+    alike = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature"))) <= 2 * edits
+    met = left.join(right, "key").filter((F.col("a.place") < F.col("b.place")) & (F.col("a.own") | F.col("b.own")) & alike)
+    pairs = store(met.groupBy(F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b")).agg(F.max(edits).alias("edits")), "line_pairs")
+    lines = [texts.select(F.col("line_key").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab"]
+    read_again = pairs.join(lines[0], "a").join(lines[1], "b").select("b", "edits", *[line_words(F.col(f"{x}_line")).alias(f"{x}_words") for x in "ab"])
+    near = reduce(lambda rest, e: F.when(F.col("edits") == e, within_edits(F.col("a_words"), F.col("b_words"), e)).otherwise(rest), range(1, max_edits + 1), F.lit(False))
+    return read_again.filter(near).select(F.col("b").alias("line_key")).distinct()
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, words_per_edit: int = WORDS_PER_EDIT, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line.
 
@@ -163,16 +181,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = candidates.join(wanted, (F.xxhash64("line") == F.col("line_key")) & (F.col("row_key") == F.col("place.row_key")) & (F.col("pos") == F.col("place.pos")))
     texts = store(found.select("line_key", "place", "line", signature(F.transform(line_words(F.col("line")), lambda w: F.hash(w))).alias("signature")).dropDuplicates(["line_key"]), "line_texts")
 
-    signed = near.join(texts.select("line_key", "signature"), "line_key")
-    indexed = signed.filter(own).select("key", "edits", F.col("line_key").alias("a"), F.col("signature").alias("a_signature"))
-    others = signed.select(F.col("key").alias("probe"), F.col("line_key").alias("b"), F.col("signature").alias("b_signature"))
-    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 2 * F.col("edits")
-    pairs = indexed.join(others, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & alike)
-    pairs = store(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("edits").alias("edits")), "line_pairs")
-    left, right = (texts.select(F.col("line_key").alias(x), F.struct("place", "line").alias(f"{x}_")) for x in "ab")
-    met = pairs.join(left, "a").join(right, "b").select("*", line_words(F.col("a_.line")).alias("a_words"), line_words(F.col("b_.line")).alias("b_words"))
-    near = met.filter(reduce(lambda rest, e: F.when(F.col("edits") == e, within_edits(F.col("a_words"), F.col("b_words"), e)).otherwise(rest), range(1, max_edits + 1), F.lit(False)))
-    later = near.select(F.when(F.col("a_.place") > F.col("b_.place"), F.col("a")).otherwise(F.col("b")).alias("line_key")).distinct()
+    signed = store(near.join(texts.select("line_key", "signature"), "line_key").withColumn("own", own), "signed_probes")
+    # In a large group of near copies most lines are near the first one that shares a key, so only the others need all pairs.
+    heads = signed.groupBy("key").agg(F.min(F.struct("place", *[c for c in signed.columns if c not in ("key", "place")])).alias("head")).select("key", "head.*")
+    settled = store(repeats(heads, signed, texts, max_edits), "near_first_lines")
+    later = settled.union(repeats(signed, signed.join(settled, "line_key", "left_anti"), texts, max_edits))
 
     kept = owners.join(later, "line_key", "left_anti").groupBy("row_key").agg(F.collect_list("pos").alias("kept"))
     names = [own_name(docs, n) for n in ("lines", "lines_dropped")]
