@@ -95,8 +95,9 @@ def _counted(lang: str, texts: list[bytes], size: int, maps: np.ndarray | None)
     if maps is not None and len(first):
         hashes = _hashes(names)
         parts = [hashes[codes[first + k]] for k in range(size)]
-        start, end = (_slot(_joined_hash(p, _lang_hash(lang))) for p in (parts[:-1], parts[1:]))
-        first = first[_among(maps[0], start) & _among(maps[0], end) & (_among(maps[1], start) | _among(maps[2], end))]
+        edge = min(size - 1, 2)
+        head, tail, start, end = (_slot(_joined_hash(p, _lang_hash(lang))) for p in (parts[:edge], parts[-edge:], parts[:-1], parts[1:]))
+        first = first[_among(maps[0], head) & _among(maps[0], tail) & (_among(maps[1], start) | _among(maps[2], end))]
     key = codes[first].astype(np.int64)
     for k in range(1, size):
         # Numbering what was found so far keeps the keys small, whatever the length.
@@ -111,7 +112,11 @@ def _counted(lang: str, texts: list[bytes], size: int, maps: np.ndarray | None)
 
 
 def count_phrases(texts: DataFrame, size: int, maps: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of ``size`` words occurs per ``lang``, for phrases with parts in ``maps``."""
+    """How often each phrase of ``size`` words occurs per ``lang``, for phrases with parts in ``maps``.
+
+    The first map holds the frequent words or word pairs that a phrase must begin and end with.
+    One of the other two must hold the phrase without its last or without its first word.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(maps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +208,13 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     while True:
         floors = store(score_floors(pairs, wanted), "score_floors")
         grown, known = pairs, words.unionByName(pairs.select(*words.columns))
-        found = pairs
+        found, maps = pairs, None
         for size in range(3, longest + 1):
             marked = grown.join(floors, "lang").withColumns({"grows": F.col("grow_bound") >= F.col("floor"), "ends": F.col("end_bound") >= F.col("floor")})
-            counted = store(count_phrases(texts, size, bit_maps(marked)).filter(F.col("a") >= least), "phrase_counts")
+            # Not all phrases of three words or more are counted, so only pairs can rule out a longer one.
+            marked_maps = bit_maps(marked)
+            maps = marked_maps if maps is None else np.stack([maps[0], *marked_maps[1:]])
+            counted = store(count_phrases(texts, size, maps).filter(F.col("a") >= least), "phrase_counts")
             grown = store(score_phrases(counted, size, known), "phrases")
             known, found = known.unionByName(grown.select(*words.columns)), found.unionByName(grown)
         settled = store(surviving(found).join(floors, "lang").filter(F.col("score") >= F.col("floor")), "settled_phrases")

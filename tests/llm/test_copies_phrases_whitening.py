@@ -83,6 +83,13 @@ def test_phrases_equal_brute_force(spark, best):
     assert got == phrases_by_hand([r[:2] for r in rows], 4, 4, best)
 
 
+def test_phrase_goes_if_it_mostly_occurs_in_a_longer_one_of_common_words(spark):
+    fixed = ["alpha the beta of", "of gamma the delta"] + [f"left{i} right{i}" for i in range(30)]
+    rows = [("en", ". ".join([*fixed, *["the. of"] * 50])) for _ in range(10)]
+    got = sorted(tuple(r) for r in mine_phrases(spark.createDataFrame(rows, "lang string, text string"), least=4, best=12).collect())
+    assert got == phrases_by_hand(rows, 4, 4, 12)
+
+
 @pytest.mark.parametrize("weigh_copies", [False, True])
 def test_whitening_equals_direct_calculation(spark, weigh_copies):
     rng = np.random.default_rng(2)
