@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,26 @@ def test_near_duplicates_against_brute_force(spark, scratch):
     assert members <= linked
 
 
+@pytest.mark.parametrize("large", [2, 1024])
+def test_near_copies_of_any_length_equal_brute_force(spark, large):
+    # Made-up words; every text has one near copy, and none of the others is like it.
+    rng = random.Random(3)
+    texts = []
+    for size in [1, 2, 3, 5, 8, 20, 60, 150] * 4:
+        words = [f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(size)]
+        texts += [" ".join(words), " ".join([*words[:-1], words[-1] + "x"])]
+    found = near_copies.near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "source_id long, text string"), block=4, large=large)
+    truth = {(a, b): _jaccard(texts[a], texts[b]) for a, b in itertools.combinations(range(len(texts)), 2) if texts[a] != texts[b]}
+    assert {(r[0], r[1]): round(r[2], 5) for r in found.collect()} == {p: round(j, 5) for p, j in truth.items() if j >= 0.8}
+
+
+def test_near_copies_meet_by_their_rare_parts_only(spark):
+    # Made-up texts that share most of their wording, and are not alike.
+    rows = [(i, f"this is the usual start of all {i * 7919 % 1000003} {i * 104729 % 1000003} {i * 1299709 % 1000003}") for i in range(1, 301)]
+    texts = spark.createDataFrame(rows, "text_id long, text string").selectExpr("text_id", "array_distinct(transform(sequence(1, length(text) - 3), i -> xxhash64(substring(text, i, 4)))) as shingles")
+    assert near_copies.rare_runs(texts, 0.8).groupBy("bucket").count().agg({"count": "max"}).first()[0] < 60
+
+
 def test_chains_of_edits_are_connected_and_every_near_copy_is_listed(spark):
     # Made-up words; each text changes one more word of the one before.
     words = [f"wort{i}" for i in range(40)]
