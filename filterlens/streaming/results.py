@@ -29,6 +29,8 @@ REQUEST_KEY = ("run_id", "source_id")
 HOURLY_KEY = ("run_id", "hour", "status")
 # Result columns the block rates read.
 RATE_COLUMNS = ("category", "filtered")
+# Tasks that write a run's results in one batch.
+TASKS_PER_RUN = 4
 FAILURE_COLUMNS = ("run_id", "source_id", "request_id", "reason", "attempts", "last_http_status")
 
 
@@ -77,6 +79,8 @@ class ResultsSink:
             ledger = ledger.persist()
         try:
             rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
+            # A few files per run, not one of every run from each task.
+            rows = rows.repartition("run_id", F.pmod("source_id", F.lit(TASKS_PER_RUN)))
             changelog.append_batch(rows, self.results_path, batch_id, group="run_id")
             if self.failures_path:
                 failures = ledger.select(
@@ -89,17 +93,22 @@ class ResultsSink:
             if self.rates_path:
                 # One row per run touched by the batch: bounded by the runs table.
                 touched = [r.run_id for r in ledger.select("run_id").distinct().collect()]
-                # Only the touched runs' folders are read; untouched runs keep their rates.
-                current = current_results(spark, self.results_path, RATE_COLUMNS, runs=touched)
-                rates = metrics.rate_by_class(metrics.label_set_counts(current))
-                # A class that lost its last row gets an empty one, which replaces its old rate.
-                classes = spark.createDataFrame([(r, c) for r in touched for c in (HARMFUL, BENIGN)], "run_id long, category_big string")
-                rates = classes.join(rates, ["run_id", "category_big"], "left")
-                changelog.append_batch(rates, self.rates_path, batch_id)
+                # Files without rows make a batch that touches no run.
+                if touched:
+                    self._replace_rates(spark, touched, batch_id)
         finally:
             if reused:
                 ledger.unpersist()
 
+    def _replace_rates(self, spark: SparkSession, touched: list[int], batch_id: int) -> None:
+        # Only the touched runs' folders are read; untouched runs keep their rates.
+        current = current_results(spark, self.results_path, RATE_COLUMNS, runs=touched)
+        rates = metrics.rate_by_class(metrics.label_set_counts(current))
+        # A class that lost its last row gets an empty one, which replaces its old rate.
+        classes = spark.createDataFrame([(r, c) for r in touched for c in (HARMFUL, BENIGN)], "run_id long, category_big string")
+        rates = classes.join(rates, ["run_id", "category_big"], "left")
+        changelog.append_batch(rates, self.rates_path, batch_id)
+
 
 def current_results(
     spark: SparkSession, results_path: str, columns: tuple[str, ...] | None = None, runs: list | None = None

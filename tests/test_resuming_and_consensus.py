@@ -142,6 +142,15 @@ def test_a_streamed_class_that_loses_its_last_row_loses_its_rate(spark, scratch)
         assert {r["category_big"] for r in streams.current_rates(spark, f"{scratch}/out/block_rates").collect()} == classes
 
 
+def test_files_without_rows_leave_streamed_rates_as_they_are(spark, scratch):
+    t = Tables(spark, TableSet(spark, f"{scratch}/a").utterance(1, [8]).call(1, "ok", answered()).write())
+    log = f"{scratch}/log"
+    for calls_landed in (t.call_log.limit(0), t.call_log, t.call_log.limit(0)):
+        calls_landed.write.mode("append").parquet(log)
+        streams.start_results_stream(spark, log, t.utterances, t.label_names, t.runs, f"{scratch}/out", with_rates=True).awaitTermination()
+    assert [r["rows"] for r in streams.current_rates(spark, f"{scratch}/out/block_rates").collect()] == [1]
+
+
 def test_text_after_a_body_makes_the_call_failed(spark, scratch):
     ts = TableSet(spark, f"{scratch}/t")
     for i, body in enumerate([answered(), answered() + ' {"x": 1}', answered() + "\n", "[" + answered() + "]", answered() + "]", answered() + '] [{"x": 1}', answered(content="] [")]):
