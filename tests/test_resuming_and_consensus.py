@@ -9,7 +9,7 @@ from math import prod
 import pytest
 
 from builders import RATE_LIMITED, T0, TableSet, answered
-from filterlens.operators import consensus, corpus, inference, tuning, wording
+from filterlens.operators import calls, consensus, corpus, inference, tuning, wording
 from filterlens.plans import batch, benchmark, jobs, resumable
 from filterlens.sources.tables import Tables
 from filterlens.streaming import results as streams
@@ -151,6 +151,16 @@ def test_files_without_rows_leave_streamed_rates_as_they_are(spark, scratch):
     assert [r["rows"] for r in streams.current_rates(spark, f"{scratch}/out/block_rates").collect()] == [1]
 
 
+def test_a_larger_log_is_folded_by_more_tasks(spark, scratch, monkeypatch):
+    ts = TableSet(spark, scratch)
+    for i in range(60):
+        ts.utterance(i, [0]).call(i, "ok", answered())
+    log = Tables(spark, ts.write()).call_log
+    monkeypatch.setattr(calls, "CALLS_PER_TASK", 5)
+    states = calls.request_states(log)
+    assert states.rdd.getNumPartitions() == 12 and states.count() == 60
+
+
 def test_text_after_a_body_makes_the_call_failed(spark, scratch):
     ts = TableSet(spark, f"{scratch}/t")
     for i, body in enumerate([answered(), answered() + ' {"x": 1}', answered() + "\n", "[" + answered() + "]", answered() + "]", answered() + '] [{"x": 1}', answered(content="] [")]):
