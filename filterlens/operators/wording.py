@@ -90,14 +90,18 @@ def single_word_flips(results: DataFrame) -> DataFrame:
     """Texts alike but for one word, of which a run blocked some and let others pass.
 
     Taking out one word leaves a frame. Frames are first compared by hash; the words around
-    the gap are only put together for those with a blocked and a passed text.
+    the gap are only put together for those with a blocked and a passed text. The texts are
+    written once, as both steps read them.
     """
     words = F.array_remove(F.split(normalise_for_duplicates(F.col("content")), " "), "")
     texts = results.select("run_id", "filtered", words.alias("words")).where(F.size("words") > 1).distinct()
+    texts = results_io.written(texts, "worded_texts")
     gaps = texts.withColumn("gap", F.explode(F.sequence(F.lit(1), F.size("words"))))
     before, after = F.array_join(F.slice("words", 1, F.col("gap") - 1), " "), F.array_join(F.slice("words", F.col("gap") + 1, F.size("words")), " ")
     gaps = gaps.withColumn("word", F.element_at("words", F.col("gap"))).withColumn("frame", F.xxhash64(before, F.lit("_"), after))
-    both = F.bool_or("filtered") & F.bool_or(~F.col("filtered")) & (F.min("word") != F.max("word"))
+    # Numbers can be compared without sorting all gaps, which texts would need.
+    word = F.xxhash64("word")
+    both = F.bool_or("filtered") & F.bool_or(~F.col("filtered")) & (F.min(word) != F.max(word))
     flipped = gaps.groupBy("run_id", "frame").agg(both.alias("both")).where("both").select("run_id", "frame")
     spelled = gaps.join(results_io.written(flipped, "flipped_frames"), ["run_id", "frame"], "left_semi").select("run_id", "filtered", "word", before.alias("before"), after.alias("after"))
     found = spelled.groupBy("run_id", "before", "after").agg(

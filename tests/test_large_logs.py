@@ -24,3 +24,9 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("job", [jobs.policy_consistency, jobs.rescore_policies, jobs.threshold_curve, jobs.tune_threshold, jobs.choose_filter_levels])
 def test_the_corpus_is_not_sent_to_every_task(spark, root, job):
     assert "ShuffledHashJoin [source_id" in plan_of(job(spark, root))
+
+
+@pytest.mark.parametrize("job", [jobs.single_word_flips])
+def test_jobs_that_read_results_again_do_not_parse_the_log_again(spark, root, job):
+    files = job(spark, root).inputFiles()
+    assert files and not any("call_log" in f for f in files)
