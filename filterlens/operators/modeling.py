@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from filterlens.functions.formatting import normalised_model, ratio, run_name
 from filterlens.operators.lookups import join_lookup
+from filterlens.sources import results_io
 
 # Share of utterances held out for testing, in fifths of the hash space.
 HOLDOUT_FIFTHS = 1
@@ -69,9 +70,10 @@ def block_predictor(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Train on four fifths of the utterances, report held-out quality per run.
 
     Per run: held-out rows, blocked share, accuracy, the accuracy of always
-    predicting the run's majority verdict, and AUC from binned probabilities.
+    predicting the run's majority verdict, and AUC from binned probabilities. The rows are
+    written first, since every stage of the model reads them again.
     """
-    frame = training_frame(results, runs)
+    frame = results_io.written(training_frame(results, runs), "training_rows")
     model = block_predictor_pipeline().fit(frame.where(~F.col("held_out")))
     scored = model.transform(frame.where(F.col("held_out"))).select(
         "run_id", "label", "prediction", vector_to_array("probability")[1].alias("p")

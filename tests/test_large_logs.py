@@ -26,7 +26,7 @@ def test_the_corpus_is_not_sent_to_every_task(spark, root, job):
     assert "ShuffledHashJoin [source_id" in plan_of(job(spark, root))
 
 
-@pytest.mark.parametrize("job", [jobs.single_word_flips])
+@pytest.mark.parametrize("job", [jobs.single_word_flips, jobs.block_predictor])
 def test_jobs_that_read_results_again_do_not_parse_the_log_again(spark, root, job):
     files = job(spark, root).inputFiles()
     assert files and not any("call_log" in f for f in files)
