@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from builders import TableSet, answered
+from filterlens.operators import calls
 from filterlens.plans import jobs
+from filterlens.sources.tables import Tables
 
 
 @pytest.fixture
@@ -26,6 +28,11 @@ def test_the_corpus_is_not_sent_to_every_task(spark, root, job):
     assert "ShuffledHashJoin [source_id" in plan_of(job(spark, root))
 
 
+def test_a_body_is_checked_once(spark, root):
+    parsed = calls.parsed_calls(Tables(spark, root).call_log)
+    assert plan_of(parsed).count("lengthOfJsonArray") == 1
+
+
 @pytest.mark.parametrize("job", [jobs.single_word_flips, jobs.block_predictor])
 def test_jobs_that_read_results_again_do_not_parse_the_log_again(spark, root, job):
     files = job(spark, root).inputFiles()
