@@ -1,22 +1,23 @@
 """Encoding and decoding of texts with a SentencePiece model.
 
-A model's pieces never reach over the end of a word, so every distinct word of the corpus
-is encoded once. Its substrings, up to the length of the longest piece, are joined to the
-piece table; the matches are the edges of the word's lattice, and a fold over them picks
-the path: the likeliest one for a unigram model, the one that merging in order of rank
-leaves for a byte-pair model. The results are those of the model's own library.
+A model's pieces never reach over the end of a word, so words are encoded on their own, the
+frequent ones once for the whole corpus. For a byte-pair model, the characters of many words
+are merged side by side, in order of rank. For a unigram model, a word's substrings, up to
+the length of the longest piece, are joined to the piece table; the matches are the edges of
+the word's lattice, and a fold over them picks the likeliest path. The results are those of
+the model's own library.
 """
 
 from __future__ import annotations
 
 import os
 import struct
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ NORMAL, UNKNOWN, BYTE = 1, 2, 6
 MOST_PIECES = 1 << 20
 BEGINNING = 3
 UNKNOWN_PENALTY = 10.0
+SYMBOL_BITS = 22
+NO_MERGE = 1 << 30
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -102,26 +105,6 @@ class Model:
         rows = [(t, i, s) for i, (t, s, k) in enumerate(zip(self.texts, self.scores, self.kinds, strict=True)) if k == NORMAL]
         return spark.createDataFrame(rows, "piece string, id int, score double")
 
-    def out_of_order(self) -> list[int]:
-        """The ids of pieces that tie in score with others, or that need a merge worse than their own.
-
-        In a word without these, no merge makes a better one possible, so one pass over its
-        ranked merges does what merging the best neighbours again and again does.
-        """
-        ids = {t: i for i, (t, k) in enumerate(zip(self.texts, self.kinds, strict=True)) if k == NORMAL and len(t) > 1}
-        alike = Counter(self.scores[i] for i in ids.values())
-
-        def whole(text: str) -> bool:
-            cuts = set(range(len(text) + 1))
-            spans = [(a, b) for a in range(len(text)) for b in range(a + 2, len(text) + 1) if text[a:b] in ids]
-            for a, b in sorted(spans, key=lambda span: (-self.scores[ids[text[span[0] : span[1]]]], span)):
-                inner = cuts.intersection(range(a + 1, b))
-                if a in cuts and b in cuts and len(inner) == 1:
-                    cuts -= inner
-            return len(cuts) == 2
-
-        return [i for t, i in ids.items() if alike[self.scores[i]] > 1 or not whole(t)]
-
     def apart(self) -> str:
         """ASCII characters that no piece puts together with any character but these and the mark.
 
@@ -139,6 +122,87 @@ class Model:
         return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
+@dataclass(frozen=True)
+class Merges:
+    """The merges of a byte-pair model as sorted arrays, which encode many words at once.
+
+    A symbol is the id of a piece, or a number beyond all ids for a character that occurs in
+    pieces only. A pair of symbols is one number, its left one shifted by SYMBOL_BITS.
+    """
+
+    characters: np.ndarray
+    symbols: np.ndarray
+    pairs: np.ndarray
+    made: np.ndarray
+    ranks: np.ndarray
+    n_pieces: int
+    byte_ids: list[int]
+
+    @classmethod
+    def of(cls, model: Model) -> Merges:
+        ids = {t: i for i, (t, k) in enumerate(zip(model.texts, model.kinds, strict=True)) if k == NORMAL}
+        symbols = dict(ids)
+        for character in sorted(set("".join(ids))):
+            symbols.setdefault(character, len(model.texts) + len(symbols))
+        ranks = {score: rank for rank, score in enumerate(sorted(set(model.scores), reverse=True))}
+        halves = [(t, t[:k], t[k:]) for t in ids for k in range(1, len(t)) if t[:k] in symbols and t[k:] in symbols]
+        merges = np.array(sorted((symbols[x] << SYMBOL_BITS | symbols[y], ids[t], ranks[model.scores[ids[t]]]) for t, x, y in halves), np.int64).reshape(-1, 3)
+        characters = np.array(sorted((ord(t), n) for t, n in symbols.items() if len(t) == 1), np.int64).reshape(-1, 2)
+        return cls(*characters.T.copy(), *merges.T.copy(), len(model.texts), model.byte_ids())
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        at = find(self.pairs, np.where((left < 0) | (right < 0), -1, left << SYMBOL_BITS | right))
+        return np.where(at >= 0, self.ranks[at] if len(self.ranks) else NO_MERGE, NO_MERGE)
+
+    def _merged(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols left of words of these ``sizes``, with the word and the first character of each.
+
+        Every round makes the best merge of each word, the leftmost among equals, and lets
+        the words go that have none left.
+        """
+        word, place, done = np.arange(len(sizes)), np.arange(len(symbols)), []
+        ends = np.cumsum(sizes)
+        ranks = np.append(self._ranks(symbols[:-1], symbols[1:]), NO_MERGE)
+        ranks[ends - 1] = NO_MERGE
+        while len(word):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), ends - sizes)
+            merges = best >> 32 < NO_MERGE
+            kept = np.repeat(merges, sizes)
+            done.append((np.repeat(word, sizes)[~kept], symbols[~kept], place[~kept]))
+            at = best[merges] & 0xFFFFFFFF
+            symbols[at] = self.made[find(self.pairs, symbols[at] << SYMBOL_BITS | symbols[at + 1])]
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            symbols, place, ranks, word, sizes = symbols[kept], place[kept], ranks[kept], word[merges], sizes[merges] - 1
+            ends = np.cumsum(sizes)
+            before, after = at[at > ends - sizes], at[at < ends - 1]
+            ranks[at] = NO_MERGE
+            ranks[before - 1] = self._ranks(symbols[before - 1], symbols[before])
+            ranks[after] = self._ranks(symbols[after], symbols[after + 1])
+        word, symbols, place = (np.concatenate(x) for x in zip(*done, strict=True))
+        order = np.argsort(word, kind="stable")
+        return word[order], symbols[order], place[order]
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin, with the end of the last, and the ids. No word may be empty."""
+        if not len(words):
+            return np.zeros(1, np.int64), np.zeros(0, np.int32)
+        codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+        at = find(self.characters, np.where(codes == ord(" "), ord(MARK), codes))
+        word, symbols, place = self._merged(np.where(at >= 0, self.symbols[at], -1), pc.utf8_length(words).to_numpy().astype(np.int64))
+        spelled = (symbols < 0) | (symbols >= self.n_pieces)
+        others, which = np.unique(codes[place[spelled]], return_inverse=True)
+        spellings = [[self.byte_ids[b] for b in chr(c).encode()] if len(self.byte_ids) > 1 else self.byte_ids for c in others]
+        lengths = np.array([len(x) for x in spellings], np.int64)
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[spelled] = lengths[which]
+        to = np.concatenate([[0], np.cumsum(sizes)])
+        ids = np.zeros(to[-1], np.int32)
+        ids[to[:-1][~spelled]] = symbols[~spelled]
+        ids[ragged(to[:-1][spelled], sizes[spelled])] = np.array([i for x in spellings for i in x], np.int32)[ragged((np.cumsum(lengths) - lengths)[which], sizes[spelled])]
+        return to[np.searchsorted(word, np.arange(len(words) + 1))], ids
+
+
 def marked_words(text: Column, apart: str = "") -> Column:
     """The words of a text, each with the spaces before it; one space is put before the text.
 
@@ -170,53 +234,6 @@ def lattice(words: DataFrame, model: Model) -> DataFrame:
     return edges.groupBy(*words.columns).agg(F.collect_list(F.struct("start", "end", "id", "score")).alias("edges"))
 
 
-def _merged(edges: Column, length: Column, out_of_order: list[int]) -> Column:
-    """The edges left after merging neighbours, best score first and leftmost among equals."""
-    ordered = ~F.exists(edges, lambda e: F.coalesce(e["id"].isin(out_of_order), F.lit(False))) if out_of_order else F.lit(True)
-    return F.when((length < 62) & ordered, _merged_in_one_pass(edges, length)).otherwise(_merged_in_list(edges, length))
-
-
-def _merged_in_one_pass(edges: Column, length: Column) -> Column:
-    """The merging for words of fewer than 62 characters: the ends of the current pieces are the bits of a number.
-
-    It goes through the merges once, so no piece may be out of order.
-    """
-
-    def bit(place: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    def ranked(e: Column) -> Column:
-        return F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), (bit(e["start"]) + bit(e["end"])).alias("ends"), (bit(e["end"]) - bit(e["start"]) * 2).alias("inner"))
-
-    def step(ends: Column, e: Column) -> Column:
-        fits = (ends.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(ends.bitwiseAND(e["inner"])) == 1)
-        return F.when(fits, ends.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(ends)
-
-    def stays(ends: Column, e: Column) -> Column:
-        return ends.bitwiseAND(bit(e["end"] + 1) - bit(e["start"])) == bit(e["start"]) + bit(e["end"])
-
-    merges = F.sort_array(F.transform(F.filter(edges, lambda e: e["end"] > e["start"] + 1), ranked))
-    return let(F.aggregate(merges, bit(length + 1) - 1, step), lambda ends: F.filter(edges, lambda e: stays(ends, e)))
-
-
-def _merged_in_list(edges: Column, length: Column) -> Column:
-    """The merging for words of any length.
-
-    The state numbers the ends of the current pieces by position and has -1 elsewhere, so
-    an edge can be merged if the numbers of its two ends differ by 2.
-    """
-    ranked = F.transform(F.sort_array(F.transform(F.filter(edges, lambda e: e["id"].isNotNull() & (e["end"] > e["start"] + 1)), lambda e: F.struct((-e["score"]).alias("cost"), e["start"].alias("start"), e["end"].alias("end")))), lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end")))
-
-    def fold(merges: Column) -> Column:
-        def step(ends: Column, _: Column) -> Column:
-            fits = F.filter(merges, lambda e: (F.get(ends, e["start"]) >= 0) & (F.get(ends, e["end"]) == F.get(ends, e["start"]) + 2))
-            return let(F.get(fits, F.lit(0)), lambda m: F.when(m.isNull(), ends).otherwise(F.transform(ends, lambda x, i: F.when((i > m["start"]) & (i < m["end"]), F.lit(-1)).when((i >= m["end"]) & (x >= 0), x - 1).otherwise(x))))
-
-        return F.aggregate(F.slice(F.sequence(F.lit(0), length), 1, F.least(length - 1, F.size(merges))), F.sequence(F.lit(0), length), step)
-
-    return let(let(ranked, fold), lambda ends: F.filter(edges, lambda e: (F.get(ends, e["start"]) >= 0) & (F.get(ends, e["end"]) == F.get(ends, e["start"]) + 1)))
-
-
 def _likeliest(edges: Column, length: Column, unknown: float) -> Column:
     """The edges of the path with the greatest sum of scores; of equal ones, that with the longest last piece."""
     none = F.array().cast("array<struct<start:int,end:int,id:int,score:double>>")
@@ -234,9 +251,18 @@ def _likeliest(edges: Column, length: Column, unknown: float) -> Column:
 
 def encode_words(words: DataFrame, model: Model) -> DataFrame:
     """``words`` with their piece ``ids``; the column ``word`` is unique and keeps leading spaces."""
+    if model.kind == BYTE_PAIR:
+        merges = words.sparkSession.sparkContext.broadcast(Merges.of(model))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                starts, ids = merges.value.encode(batch.column("word"))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))], [*batch.schema.names, "ids"])
+
+        return words.mapInArrow(run, T.StructType([*words.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     length = F.length("word")
     unknown = min(s for s, k in zip(model.scores, model.kinds, strict=True) if k == NORMAL) - UNKNOWN_PENALTY
-    path = _merged(F.col("edges"), length, model.out_of_order()) if model.kind == BYTE_PAIR else _likeliest(F.col("edges"), length, unknown)
+    path = _likeliest(F.col("edges"), length, unknown)
     in_order = F.sort_array(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     byte_ids = model.byte_ids()
 
@@ -266,7 +292,9 @@ def _rare_places(table):
     return run
 
 
-def _assembled(table, width: int, names: list[str]):
+def _assembled(table, width: int, names: list[str], merges=None):
+    """Puts the ids of each text together; words that aren't in ``table`` are merged here or, without ``merges``, listed in the last column."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, firsts, pieces = table.value
         for whole in batches:
@@ -274,26 +302,41 @@ def _assembled(table, width: int, names: list[str]):
             for a, b in slices(limits):
                 batch = whole.slice(a, b - a)
                 words, rare = batch.column(width), batch.column(width + 1)
-                starts = words.offsets.to_numpy()
+                starts, ends = words.offsets.to_numpy(), rare.offsets.to_numpy()
                 flat, starts = words.values.to_numpy(zero_copy_only=False)[starts[0] : starts[-1]], starts - starts[0]
                 at = find(keys, flat)
-                sizes = np.where(at >= 0, np.diff(firsts)[at] if len(keys) else 0, 0)
-                ends = rare.offsets.to_numpy()
+                known = at >= 0
                 others = rare.values.slice(ends[0], ends[-1] - ends[0])
-                place = np.repeat(starts[:-1], np.diff(ends)) + others.field("place").to_numpy(zero_copy_only=False)
-                lists = others.field("ids")
-                begins = lists.offsets.to_numpy()
-                sizes[place] = np.diff(begins)
+                if merges:
+                    place = np.flatnonzero(~known)
+                    _, first, which = np.unique(flat[place], return_index=True, return_inverse=True)
+                    begins, values = merges.value.encode(others.take(pa.array(place[first])))
+                    begins, lengths = begins[:-1][which], np.diff(begins)[which]
+                else:
+                    place = np.repeat(starts[:-1], np.diff(ends)) + others.field("place").to_numpy(zero_copy_only=False)
+                    lists = others.field("ids")
+                    begins, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+                    begins, lengths = begins[:-1], np.diff(begins)
+                sizes = np.where(known, np.diff(firsts)[at] if len(keys) else 0, 0)
+                sizes[place] = lengths
                 to = np.concatenate([[0], np.cumsum(sizes)])
                 ids = np.zeros(to[-1], np.int32)
-                known = at >= 0
                 ids[ragged(to[:-1][known], sizes[known])] = pieces[ragged(firsts[at[known]], sizes[known])]
-                ids[ragged(to[place], sizes[place])] = lists.values.to_numpy(zero_copy_only=False)[ragged(begins[:-1], sizes[place])]
+                ids[ragged(to[place], sizes[place])] = values[ragged(begins, sizes[place])]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.ListArray.from_arrays(pa.array(to[starts].astype(np.int32)), pa.array(ids))], names)
 
     return run
 
 
+def _with_rare_ids(docs: DataFrame, row_key: Column, words: Column, encoded: DataFrame, table) -> DataFrame:
+    """A struct ``doc`` of each row, and the places and ids of its words that aren't in ``table``, from ``encoded``."""
+    places = docs.select(row_key.alias("row_key"), hashed(words).alias("words")).mapInArrow(_rare_places(table), "row_key long, place int, key long")
+    rare = places.join(encoded, "key").groupBy("row_key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    none = F.array().cast("array<struct<place:int,ids:array<int>>>")
+    return docs.select(doc, row_key.alias("row_key")).join(rare, "row_key", "left").select("doc", F.coalesce("rare", none).alias("rare"))
+
+
 def encode_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each text (a taken name gets a trailing underscore).
 
@@ -301,24 +344,27 @@ def encode_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col
     Characters without a piece are spelled in bytes, or are unknown in a model that has no
     byte pieces. Rows that repeat are encoded alike. Texts are never cut.
     """
-    text, apart = F.col(f"`{text_col}`"), model.apart()
+    text, apart, merging = F.col(f"`{text_col}`"), model.apart(), model.kind == BYTE_PAIR
     words = docs.select(F.explode(marked_words(text, apart)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    encoded = store(encode_words(words, model).select(F.xxhash64("word").alias("key"), "n", "ids"), "encoded_words")
-    floor = frequency_floor(encoded)
-    frequent = encoded.filter(F.col("n") >= floor).select("key", "ids").toArrow().sort_by("key").combine_chunks()
+    # Merging a word where it stands costs less than a join, so only words that repeat are looked up.
+    counted = store(words.filter("n > 1") if merging else encode_words(words, model), "word_counts")
+    floor = frequency_floor(counted)
+    frequent = counted.filter(F.col("n") >= floor)
+    frequent = (encode_words(frequent, model) if merging else frequent).select(F.xxhash64("word").alias("key"), "ids").toArrow().sort_by("key").combine_chunks()
     ids = frequent["ids"].combine_chunks() if len(frequent) else pa.array([], pa.list_(pa.int32()))
     ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-    table = docs.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy().astype(np.int64), ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype(np.int32)))
-
-    row_key = F.xxhash64(F.col(f"`{id_col}`"), text)
-    places = docs.select(row_key.alias("row_key"), hashed(marked_words(text, apart)).alias("words")).mapInArrow(_rare_places(table), "row_key long, place int, key long")
-    rare = places.join(encoded.filter(F.col("n") < floor), "key").groupBy("row_key").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
-    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    joined = docs.select(doc, row_key.alias("row_key")).join(rare, "row_key", "left")
-    none = F.array().cast("array<struct<place:int,ids:array<int>>>")
-    ready = joined.select(*[F.col(f"doc.`{c}`") for c in docs.columns], hashed(marked_words(F.col(f"doc.`{text_col}`"), apart)).alias(own_name(docs, "words")), F.coalesce("rare", none).alias(own_name(docs, "rare")))
+    context = docs.sparkSession.sparkContext
+    table = context.broadcast((frequent["key"].to_numpy().astype(np.int64), ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype(np.int32)))
+
+    hashes, rare = own_name(docs, "words"), own_name(docs, "rare")
+    if merging:
+        ready = docs.withColumn(rare, marked_words(text, apart)).select(*[F.col(f"`{c}`") for c in docs.columns], hashed(F.col(rare)).alias(hashes), rare)
+    else:
+        others = counted.filter(F.col("n") < floor).select(F.xxhash64("word").alias("key"), "ids")
+        joined = _with_rare_ids(docs, F.xxhash64(F.col(f"`{id_col}`"), text), marked_words(text, apart), others, table)
+        ready = joined.select(*[F.col(f"doc.`{c}`") for c in docs.columns], hashed(marked_words(F.col(f"doc.`{text_col}`"), apart)).alias(hashes), F.col("rare").alias(rare))
     schema = T.StructType([*docs.schema.fields, T.StructField(own_name(docs, "ids"), T.ArrayType(T.IntegerType()))])
-    return ready.mapInArrow(_assembled(table, len(docs.columns), schema.names), schema)
+    return ready.mapInArrow(_assembled(table, len(docs.columns), schema.names, context.broadcast(Merges.of(model)) if merging else None), schema)
 
 
 def decode_ids(df: DataFrame, model: Model, ids_col: str = "ids") -> DataFrame:

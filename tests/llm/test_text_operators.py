@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from math import comb
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,19 @@ def test_pieces_equal_the_library_and_decode_back(spark, monkeypatch):
         for row in pieces.decode_ids(pieces.encode_texts(df, model), model).collect():
             text = texts[row["doc_id"]] or ""
             assert row["ids"] == library.encode(text) and row["decoded"] == text
+
+
+def test_random_words_are_merged_as_in_the_library():
+    """The words are made up, so that many of their merges compete."""
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    library, rng = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlé語", k=rng.randint(1, 90))) for _ in range(3000)]
+    starts, ids = pieces.Merges.of(pieces.Model.load(path)).encode(pa.array([" " + w for w in words]))
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == library.encode(words)
+
+
+def test_encoding_shuffles_no_texts(spark):
+    model = pieces.Model.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    df = spark.createDataFrame([(1, "one two one")], "doc_id long, text string")
+    assert "Exchange" not in pieces.encode_texts(df, model)._jdf.queryExecution().executedPlan().toString()
