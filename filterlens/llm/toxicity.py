@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filterlens.llm.common import hashed, maybe_among, own_name, plain_words, read, store
-from filterlens.llm.lexicon import find, frequency_floor
+from filterlens.llm.lexicon import find, frequency_floor, slices
 
 CUTOFF = 0.7
 #: Labelled texts to learn from, at most: enough for the expressions in use, whatever the size of the corpus.
@@ -74,7 +74,8 @@ def word_ratios(training: DataFrame) -> DataFrame:
 def _frequent_ratios(table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ratios = table.value
-        for batch in batches:
+        # A batch is gone through in slices, so that memory doesn't follow the length of its texts.
+        for batch in (whole.slice(a, b - a) for whole in batches for a, b in slices(whole.column("words").offsets.to_numpy())):
             words = batch.column("words")
             starts, flat = words.offsets.to_numpy(), words.values.to_numpy(zero_copy_only=False)
             flat, starts = flat[starts[0] : starts[-1]], starts - starts[0]

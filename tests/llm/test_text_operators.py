@@ -8,7 +8,9 @@ import re
 import zlib
 from collections import Counter
 from math import comb
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +125,11 @@ def test_encoding_shuffles_no_texts(spark):
     model = pieces.Model.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     df = spark.createDataFrame([(1, "one two one")], "doc_id long, text string")
     assert "Exchange" not in pieces.encode_texts(df, model)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_texts_are_scored_in_slices():
+    words = pa.array([np.arange(200_000)] * 3, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array([0, 1, 2], pa.int32()), words], ["row_key", "part", "words"])
+    table = SimpleNamespace(value=(np.arange(10), np.ones((10, toxicity.PARTS + 1))))
+    scored = list(toxicity._frequent_ratios(table)(iter([batch])))
+    assert len(scored) == 3 and [x["total"].to_pylist() for x in scored] == [[10.0]] * 3
