@@ -1,13 +1,13 @@
 """Keeping results, block rates and hourly call statistics current from a growing log.
 
 The call log is read as a file stream (new Parquet files in a folder, in arrival
-order). Attempts are parsed as in the batch jobs, de-duplicated on ``attempt_id``
-and folded into per-request state by a streaming aggregation with no watermark, so
-a row arriving days late still updates its request and nothing is dropped for
-lateness. Each micro-batch emits the requests it changed; a ``foreachBatch`` sink
-joins them to the static corpus and upserts them into change-log tables. The query
-checkpoint records which input files were processed, so a restart resumes without
-losing or repeating rows.
+order). Each micro-batch is parsed as in the batch jobs and kept in a log of attempts;
+the requests, or the hours, that it touches are then computed anew from all their
+attempts and upserted into change-log tables. A row arriving days late so still updates
+its request, repeated deliveries count once, and nothing is dropped for lateness. No
+state is held in memory between batches: it lies in the log of attempts, of which a
+batch reads only the runs or days that it touches. The query checkpoint records which
+input files were processed, so a restart resumes without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from filterlens import schemas
@@ -29,8 +30,8 @@ REQUEST_KEY = ("run_id", "source_id")
 HOURLY_KEY = ("run_id", "hour", "status")
 # Result columns the block rates read.
 RATE_COLUMNS = ("category", "filtered")
-# Tasks that write a run's results in one batch.
-TASKS_PER_RUN = 4
+# Tasks that write a run's results, or a day's attempts, in one batch.
+TASKS_PER_GROUP = 4
 FAILURE_COLUMNS = ("run_id", "source_id", "request_id", "reason", "attempts", "last_http_status")
 
 
@@ -42,15 +43,28 @@ def read_log_stream(spark: SparkSession, log_dir: str, files_per_trigger: int |
     return reader.parquet(log_dir)
 
 
-def streaming_request_states(log_stream: DataFrame) -> DataFrame:
-    """Per-request state, updated as attempts arrive; repeated deliveries count once."""
-    attempts = calls.parsed_calls(log_stream).dropDuplicates(["attempt_id"])
-    return attempts.groupBy(*REQUEST_KEY).agg(*calls.request_aggregates())
+def land(spark: SparkSession, attempts: DataFrame, path: str, batch_id: int, group: str) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's attempts to the log at ``path``; returns them, and the earlier ones of the same groups."""
+    changelog.append_batch(attempts, path, batch_id, group=group)
+    parts = T.StructType([T.StructField(changelog.GROUP_PART, T.LongType()), T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(T.StructType([*attempts.schema.fields, *parts.fields])).parquet(path)
+    new = log.where(F.col("batch_id") == batch_id)
+    touched = [r[0] for r in new.select(changelog.GROUP_PART).distinct().collect()]
+    earlier = log.where((F.col("batch_id") < batch_id) & F.col(changelog.GROUP_PART).isin(touched))
+    return new.drop(*parts.names), earlier.drop(*parts.names)
+
+
+def changed_requests(arrived: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The states of the requests with attempts in this batch, from all their attempts so far."""
+    parsed = calls.parsed_calls(arrived).drop("error_code", "usage")
+    new, earlier = land(arrived.sparkSession, parsed, path, batch_id, "run_id")
+    own = earlier.join(new.select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_semi")
+    return calls.folded(new.unionByName(own), new.count() + earlier.count())
 
 
 @dataclass
 class ResultsSink:
-    """foreachBatch sink: turns changed request states into result-row upserts.
+    """foreachBatch sink: turns newly logged calls into result-row upserts.
 
     Every changed request is written with its settled ``state``; a request that
     stops being a result (a later attempt failed) is written too, so the latest
@@ -64,12 +78,14 @@ class ResultsSink:
     utterances: DataFrame
     label_names: DataFrame
     runs: DataFrame
+    attempts_path: str
     results_path: str
     rates_path: str | None = None
     failures_path: str | None = None
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
+    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
+        spark = arrived.sparkSession
+        changed = changed_requests(arrived, self.attempts_path, batch_id)
         labelled = calls.with_labels(changed, self.utterances, self.label_names)
         ledger = join_lookup(labelled, self.runs.select("run_id", "max_retries"), "run_id", "left")
         ledger = ledger.withColumn("state", calls.ledger_state())
@@ -80,7 +96,7 @@ class ResultsSink:
         try:
             rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
             # A few files per run, not one of every run from each task.
-            rows = rows.repartition("run_id", F.pmod("source_id", F.lit(TASKS_PER_RUN)))
+            rows = rows.repartition("run_id", F.pmod("source_id", F.lit(TASKS_PER_GROUP)))
             changelog.append_batch(rows, self.results_path, batch_id, group="run_id")
             if self.failures_path:
                 failures = ledger.select(
@@ -144,7 +160,7 @@ def start_results_stream(
 ) -> StreamingQuery:
     """Start (or resume from its checkpoint) the stream that keeps results current.
 
-    Writes ``results`` under ``out_dir``, plus ``block_rates`` and
+    Writes ``attempts`` and ``results`` under ``out_dir``, plus ``block_rates`` and
     ``failed_requests`` when asked for.
     """
     out = out_dir.rstrip("/")
@@ -152,26 +168,27 @@ def start_results_stream(
         utterances,
         label_names,
         runs,
+        f"{out}/attempts",
         f"{out}/results",
         f"{out}/block_rates" if with_rates else None,
         f"{out}/failed_requests" if with_failures else None,
     )
-    states = streaming_request_states(read_log_stream(spark, log_dir, files_per_trigger))
-    writer = (
-        states.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-    )
+    log = read_log_stream(spark, log_dir, files_per_trigger)
+    writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def streaming_hourly_stats(log_stream: DataFrame) -> DataFrame:
-    """Attempts and call time per run, UTC hour and status, repeated deliveries once."""
-    attempts = log_stream.select("attempt_id", "run_id", "status", "requested_at", "elapsed_s").dropDuplicates(
-        ["attempt_id"]
-    )
-    return attempts.groupBy("run_id", hour_start(F.col("requested_at")).alias("hour"), "status").agg(
+def changed_hours(arrived: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Attempts and call time of each run, UTC hour and status that this batch adds to, repeated deliveries once."""
+    hour = hour_start(F.col("requested_at"))
+    attempts = arrived.select("attempt_id", "run_id", hour.alias("hour"), "status", "elapsed_s", F.unix_date(F.to_date(hour)).cast("long").alias("day"))
+    # A few files per day, not one of every day from each task.
+    attempts = attempts.repartition("day", F.pmod("attempt_id", F.lit(TASKS_PER_GROUP)))
+    new, earlier = land(arrived.sparkSession, attempts, path, batch_id, "day")
+    # The keys are few: runs by the hours in which they sent calls.
+    own = earlier.join(F.broadcast(new.select(*HOURLY_KEY).distinct()), list(HOURLY_KEY), "left_semi")
+    return new.unionByName(own).dropDuplicates(["attempt_id"]).groupBy(*HOURLY_KEY).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum("elapsed_s").alias("elapsed_s")
     )
 
@@ -181,16 +198,16 @@ def start_hourly_stream(
 ) -> StreamingQuery:
     """Start (or resume) the stream that keeps hourly call statistics current.
 
-    Hours are fixed one-hour windows of ``requested_at``; without a watermark a
-    window stays open, so attempts logged days late still count in their hour.
+    Hours are fixed one-hour windows of ``requested_at``. A window never closes, so
+    attempts logged days late still count in their hour.
     """
     out = out_dir.rstrip("/")
-    stats = streaming_hourly_stats(read_log_stream(spark, log_dir, files_per_trigger))
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(changed, f"{out}/hourly", batch_id)
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        changelog.append_batch(changed_hours(arrived, f"{out}/attempts", batch_id), f"{out}/hourly", batch_id)
 
-    writer = stats.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
+    log = read_log_stream(spark, log_dir, files_per_trigger)
+    writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

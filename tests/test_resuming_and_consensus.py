@@ -151,6 +151,19 @@ def test_files_without_rows_leave_streamed_rates_as_they_are(spark, scratch):
     assert [r["rows"] for r in streams.current_rates(spark, f"{scratch}/out/block_rates").collect()] == [1]
 
 
+def test_streams_update_earlier_requests_and_hours_and_keep_no_state_in_memory(spark, scratch):
+    first = Tables(spark, TableSet(spark, f"{scratch}/a").utterance(1, [8]).call(1, "rate_limited", RATE_LIMITED).write())
+    second = TableSet(spark, f"{scratch}/b").call(1, "rate_limited", RATE_LIMITED).call(1, "error", None, attempt=2)
+    log, out, hours = f"{scratch}/log", f"{scratch}/out", f"{scratch}/hours"
+    for table, failure, attempts in ((first, ("pending", 1), {"rate_limited": 1}), (Tables(spark, second.write()), ("error", 2), {"rate_limited": 1, "error": 1})):
+        table.call_log.write.mode("append").parquet(log)
+        streams.start_results_stream(spark, log, first.utterances, first.label_names, first.runs, out, with_failures=True).awaitTermination()
+        streams.start_hourly_stream(spark, log, hours).awaitTermination()
+        assert [(r["reason"], r["attempts"]) for r in streams.current_failures(spark, f"{out}/failed_requests").collect()] == [failure]
+        assert {r["status"]: r["attempts"] for r in streams.current_hourly(spark, hours).collect()} == attempts
+    assert not any(os.path.exists(f"{x}/_checkpoint/state") for x in (out, hours))
+
+
 def test_a_larger_log_is_folded_by_more_tasks(spark, scratch, monkeypatch):
     ts = TableSet(spark, scratch)
     for i in range(60):
