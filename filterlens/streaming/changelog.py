@@ -21,15 +21,25 @@ from filterlens.sources import results_io
 GROUP_PART = "_group"
 
 
-def append_batch(changes: DataFrame, path: str, batch_id: int, group: str | None = None) -> None:
-    """Write one batch's changes; with ``group``, one folder per value of that column too."""
+def append_batch(changes: DataFrame, path: str, batch_id: int, group: str | None = None, order: str | None = None) -> None:
+    """Write one batch's changes; with ``group``, one folder per value of that column too; with ``order``, files sorted by it."""
     changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if order is not None:
+        changes = changes.sortWithinPartitions("batch_id", order)
     if group is None:
         results_io.overwrite_partitions(changes, path, ["batch_id"])
     else:
         results_io.overwrite_partitions(changes.withColumn(GROUP_PART, F.col(group)), path, [GROUP_PART, "batch_id"])
 
 
+def spans(values: Sequence[int], most: int = 16) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all ``values``, parted at their widest gaps."""
+    values = sorted(values)
+    widest = sorted(range(1, len(values)), key=lambda i: values[i - 1] - values[i])[: most - 1]
+    edges = [0, *sorted(widest), len(values)]
+    return [(values[a], values[b - 1]) for a, b in zip(edges, edges[1:]) if a < b]
+
+
 def latest(
     spark: SparkSession,
     path: str,

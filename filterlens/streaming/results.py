@@ -6,13 +6,15 @@ the requests, or the hours, that it touches are then computed anew from all thei
 attempts and upserted into change-log tables. A row arriving days late so still updates
 its request, repeated deliveries count once, and nothing is dropped for lateness. No
 state is held in memory between batches: it lies in the log of attempts, of which a
-batch reads only the runs or days that it touches. The query checkpoint records which
+batch skips what lies far from the runs or days that it touches. The query checkpoint records which
 input files were processed, so a restart resumes without losing or repeating rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ REQUEST_KEY = ("run_id", "source_id")
 HOURLY_KEY = ("run_id", "hour", "status")
 # Result columns the block rates read.
 RATE_COLUMNS = ("category", "filtered")
-# Tasks that write a run's results, or a day's attempts, in one batch.
-TASKS_PER_GROUP = 4
+# Tasks that write a run's results in one batch.
+TASKS_PER_RUN = 4
 FAILURE_COLUMNS = ("run_id", "source_id", "request_id", "reason", "attempts", "last_http_status")
 
 
@@ -43,15 +45,19 @@ def read_log_stream(spark: SparkSession, log_dir: str, files_per_trigger: int |
     return reader.parquet(log_dir)
 
 
-def land(spark: SparkSession, attempts: DataFrame, path: str, batch_id: int, group: str) -> tuple[DataFrame, DataFrame]:
-    """Add a batch's attempts to the log at ``path``; returns them, and the earlier ones of the same groups."""
-    changelog.append_batch(attempts, path, batch_id, group=group)
-    parts = T.StructType([T.StructField(changelog.GROUP_PART, T.LongType()), T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(T.StructType([*attempts.schema.fields, *parts.fields])).parquet(path)
+def land(spark: SparkSession, attempts: DataFrame, path: str, batch_id: int, near: str) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's attempts to the log at ``path``; returns them, and the earlier ones that may share a value of ``near``.
+
+    A batch is a few files sorted by ``near``, a long column, whose statistics let readers skip the rest. Folders by
+    value would grow with the days and runs of the log, and every batch would have to list them all.
+    """
+    changelog.append_batch(attempts, path, batch_id, order=near)
+    log = spark.read.schema(T.StructType([*attempts.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
     new = log.where(F.col("batch_id") == batch_id)
-    touched = [r[0] for r in new.select(changelog.GROUP_PART).distinct().collect()]
-    earlier = log.where((F.col("batch_id") < batch_id) & F.col(changelog.GROUP_PART).isin(touched))
-    return new.drop(*parts.names), earlier.drop(*parts.names)
+    touched = [r[0] for r in new.select(near).where(F.col(near).isNotNull()).distinct().collect()]
+    within = reduce(or_, [F.col(near).between(*span) for span in changelog.spans(touched)], F.lit(False))
+    earlier = log.where((F.col("batch_id") < batch_id) & within)
+    return new.drop("batch_id"), earlier.drop("batch_id")
 
 
 def changed_requests(arrived: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -96,7 +102,7 @@ class ResultsSink:
         try:
             rows = calls.result_columns(ledger).withColumn("is_result", F.col("state") == "result").drop("state")
             # A few files per run, not one of every run from each task.
-            rows = rows.repartition("run_id", F.pmod("source_id", F.lit(TASKS_PER_GROUP)))
+            rows = rows.repartition("run_id", F.pmod("source_id", F.lit(TASKS_PER_RUN)))
             changelog.append_batch(rows, self.results_path, batch_id, group="run_id")
             if self.failures_path:
                 failures = ledger.select(
@@ -183,11 +189,8 @@ def changed_hours(arrived: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Attempts and call time of each run, UTC hour and status that this batch adds to, repeated deliveries once."""
     hour = hour_start(F.col("requested_at"))
     attempts = arrived.select("attempt_id", "run_id", hour.alias("hour"), "status", "elapsed_s", F.unix_date(F.to_date(hour)).cast("long").alias("day"))
-    # A few files per day, not one of every day from each task.
-    attempts = attempts.repartition("day", F.pmod("attempt_id", F.lit(TASKS_PER_GROUP)))
     new, earlier = land(arrived.sparkSession, attempts, path, batch_id, "day")
-    # The keys are few: runs by the hours in which they sent calls.
-    own = earlier.join(F.broadcast(new.select(*HOURLY_KEY).distinct()), list(HOURLY_KEY), "left_semi")
+    own = earlier.join(new.select(*HOURLY_KEY).distinct(), list(HOURLY_KEY), "left_semi")
     return new.unionByName(own).dropDuplicates(["attempt_id"]).groupBy(*HOURLY_KEY).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum("elapsed_s").alias("elapsed_s")
     )

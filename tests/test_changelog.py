@@ -27,3 +27,9 @@ def test_latest_takes_newest_batch_per_key_and_reads_only_asked_groups(spark, sc
     assert sorted(map(tuple, narrow.collect())) == [(1, 1, True), (1, 2, True)]
 
     assert changelog.latest(spark, path, keys, columns=("filtered",), groups=[99]).count() == 0
+
+
+def test_ranges_hold_all_values_and_part_at_the_widest_gaps():
+    assert changelog.spans([]) == []
+    assert changelog.spans([5]) == [(5, 5)]
+    assert changelog.spans([31, 1, 2, 4, 30, 90], most=3) == [(1, 4), (30, 31), (90, 90)]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from math import prod
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import RATE_LIMITED, T0, TableSet, answered
 from filterlens.operators import calls, consensus, corpus, inference, tuning, wording
@@ -164,6 +166,25 @@ def test_streams_update_earlier_requests_and_hours_and_keep_no_state_in_memory(s
     assert not any(os.path.exists(f"{x}/_checkpoint/state") for x in (out, hours))
 
 
+def test_a_log_over_many_days_is_kept_in_few_sorted_files(spark, scratch):
+    one = Tables(spark, TableSet(spark, f"{scratch}/a").call(1, "error", None).write()).call_log
+    sent = F.timestamp_micros(F.unix_micros("requested_at") + F.col("n") * F.lit(86_400_000_000))
+    days = one.crossJoin(spark.range(300).select(F.col("id").alias("n"))).withColumn("requested_at", sent)
+    days = days.withColumn("attempt_id", F.col("attempt_id") + F.col("n"))
+    # The second file brings a repeated delivery and a late call for each of ten days.
+    again = days.where("n % 30 = 7")
+    late = again.withColumn("attempt_id", F.col("attempt_id") + 1000)
+    for landed in (days, again.unionByName(late)):
+        landed.drop("n").coalesce(1).orderBy(F.xxhash64("attempt_id")).write.mode("append").parquet(f"{scratch}/log")
+        streams.start_hourly_stream(spark, f"{scratch}/log", f"{scratch}/out").awaitTermination()
+    assert sorted(r["attempts"] for r in streams.current_hourly(spark, f"{scratch}/out").collect()) == [1] * 290 + [2] * 10
+    files = glob.glob(f"{scratch}/out/attempts/**/*.parquet", recursive=True)
+    assert len(files) <= 8
+    for file in files:
+        order = [r["day"] for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert order == sorted(order)
+
+
 def test_a_larger_log_is_folded_by_more_tasks(spark, scratch, monkeypatch):
     ts = TableSet(spark, scratch)
     for i in range(60):
